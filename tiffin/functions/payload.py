@@ -55,15 +55,16 @@ def parse_order(text: Column, schema: StructType = ORDER_SCHEMA) -> Column:
     field is null. Names match case-sensitively, missing fields are null and
     extra fields are ignored. A value of the wrong type (a quoted or
     fractional number, an integer beyond the field's range) nulls that field
-    alone, inside array elements too. The result is never null itself.
+    alone, inside array elements too. The struct itself is null where the
+    text does not parse, so each of its fields reads as null.
 
     Without the guard, ``from_json`` keeps the fields read before a cut in
     the text, so whether a cut-off message kept its id would depend on where
-    it was cut and on how the optimizer split the parse.
+    it was cut and on how the optimizer split the parse. The guard tokenizes
+    the text once more, the price of a result that does not depend on the plan.
+    Reading a single field lets Spark prune the parse to that field.
     """
-    parsed = F.from_json(F.when(is_single_json_object(text), text), schema, STRICT_JSON_OPTIONS)
-    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.coalesce(parsed, empty)
+    return F.from_json(F.when(is_single_json_object(text), text), schema, STRICT_JSON_OPTIONS)
 
 
 def encode_order(order: Column) -> Column:
