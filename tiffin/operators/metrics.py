@@ -70,7 +70,9 @@ def payment_split(wide: DataFrame) -> DataFrame:
 
 
 def latest_orders(
-    wide: DataFrame, item_columns: tuple[str, ...] = ("Masala_Dosa_Q", "Coffee_Q")
+    wide: DataFrame,
+    item_columns: tuple[str, ...] = ("Masala_Dosa_Q", "Coffee_Q"),
+    materialize: bool = False,
 ) -> DataFrame:
     """Time, payment mode, amount and two item quantities of every order,
     newest first by ``timestamp_standard`` compared as text, nulls last.
@@ -79,15 +81,19 @@ def latest_orders(
     joins the sort key so that a time shared by very many rows (nulls, or
     one busy second) is spread across range partitions instead of landing
     in one task.
+
+    A global sort reads its input twice: once to sample range boundaries,
+    once to shuffle. With ``materialize`` the few sorted columns are first
+    checkpointed to the session's checkpoint folder, so expensive upstream
+    work (parsing messages) runs once instead of twice.
     """
-    return (
-        wide.select(
-            "timestamp_standard",
-            "payment_mode",
-            "amount",
-            *item_columns,
-            F.monotonically_increasing_id().alias("__tie"),
-        )
-        .orderBy(F.desc_nulls_last("timestamp_standard"), F.asc("__tie"))
-        .drop("__tie")
+    selected = wide.select(
+        "timestamp_standard",
+        "payment_mode",
+        "amount",
+        *item_columns,
+        F.monotonically_increasing_id().alias("__tie"),
     )
+    if materialize:
+        selected = selected.checkpoint(eager=True)
+    return selected.orderBy(F.desc_nulls_last("timestamp_standard"), F.asc("__tie")).drop("__tie")

@@ -9,14 +9,23 @@ from tiffin.operators import audits, metrics
 from tiffin.operators import parse as parsing
 from tiffin.operators.quality import VALID_JSON_PARSE, rule_counts
 from tiffin.operators.widen import item_quantities_long, wide_orders
-from tiffin.sources.tables import ORDER_FEED, OrderTables, new_run_dir, read_table, register_table
+from tiffin.sources.tables import (
+    ORDER_FEED,
+    OrderTables,
+    new_run_dir,
+    read_table,
+    register_table,
+    shared_root,
+    spread,
+)
 
 # The restaurant's local time zone.
 LOCAL_ZONE = "Asia/Kolkata"
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, ORDER_FEED)
+    """order_feed, spread over all cores when its scan yields too few tasks."""
+    return spread(read_table(spark, tables_dir, ORDER_FEED))
 
 
 def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,4 +98,5 @@ def feed_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 def verify_latest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The verification query answered from topic records: every order's
     time, payment mode, amount and two item quantities, newest first."""
-    return metrics.latest_orders(feed_wide(spark, tables_dir))
+    shared_root(spark)  # the sort's input is checkpointed there
+    return metrics.latest_orders(feed_wide(spark, tables_dir), materialize=True)

@@ -34,6 +34,11 @@ def feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_record_stream(spark, table_path(tables_dir, ORDER_FEED))
 
 
+def cores(spark: SparkSession) -> int:
+    """Tasks to spread each micro-batch of the file-backed topic over."""
+    return spark.sparkContext.defaultParallelism
+
+
 def land_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every topic record unchanged in the raw table; return the table."""
     tables = OrderTables(new_run_dir(spark, "land_raw_records"))
@@ -46,7 +51,7 @@ def parse_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse topic records and append those with an order id to the parsed
     table; return the table."""
     tables = OrderTables(new_run_dir(spark, "parse_order_records"))
-    jobs.await_all([jobs.append_parsed(feed_stream(spark, tables_dir), tables)])
+    jobs.await_all([jobs.append_parsed(feed_stream(spark, tables_dir), tables, spread_to=cores(spark))])
     register_table(spark, "sales_raw_delta", tables.parsed)
     return tables.read_parsed(spark)
 
@@ -55,7 +60,7 @@ def raw_to_wide_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole chain from topic records: land, parse and validate, widen.
     Returns the wide table."""
     tables = OrderTables(new_run_dir(spark, "raw_to_wide_orders"))
-    jobs.run_chain(spark, feed_stream(spark, tables_dir), tables, DEFAULT_MENU)
+    jobs.run_chain(spark, feed_stream(spark, tables_dir), tables, DEFAULT_MENU, spread_to=cores(spark))
     for name, path in [
         ("kafka_raw_bronze", tables.raw),
         ("sales_raw_delta", tables.parsed),
@@ -65,7 +70,9 @@ def raw_to_wide_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_wide(spark)
 
 
-def full_refresh(spark: SparkSession, tables: OrderTables) -> tuple[OrderTables, dict]:
+def full_refresh(
+    spark: SparkSession, tables: OrderTables, spread_to: int | None = None
+) -> tuple[OrderTables, dict]:
     """Rebuild the parsed and wide tables from scratch out of the raw table.
 
     A new generation of both tables is written with fresh stream
@@ -76,7 +83,8 @@ def full_refresh(spark: SparkSession, tables: OrderTables) -> tuple[OrderTables,
     Returns the new layout and the kept and dropped counts per rule.
     """
     fresh = tables.next_generation()
-    parse = jobs.append_parsed(jobs.read_table_stream(spark, fresh.raw, RAW_SCHEMA), fresh)
+    raw = jobs.read_table_stream(spark, fresh.raw, RAW_SCHEMA)
+    parse = jobs.append_parsed(raw, fresh, spread_to=spread_to)
     jobs.await_all([parse])
     counts = {jobs.VALID_JSON_PARSE.name: jobs.rule_totals([parse], jobs.VALID_JSON_PARSE)}
     wide_counts = jobs.refresh_wide(spark, fresh, DEFAULT_MENU)
@@ -95,7 +103,7 @@ def full_refresh_order_tables(spark: SparkSession, tables_dir: str) -> DataFrame
     tables = OrderTables(
         new_run_dir(spark, "full_refresh_order_tables"), raw_path=table_path(tables_dir, ORDER_FEED)
     )
-    fresh, _ = full_refresh(spark, tables)
+    fresh, _ = full_refresh(spark, tables, spread_to=cores(spark))
     return fresh.read_wide(spark)
 
 
@@ -112,7 +120,7 @@ def stream_wide_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _live(spark: SparkSession, tables_dir: str, job: str, build) -> DataFrame:
     root = new_run_dir(spark, job)
     name = f"{job}_{uuid.uuid4().hex[:8]}"
-    records = feed_stream(spark, tables_dir)
+    records = jobs.spread_batches(feed_stream(spark, tables_dir), cores(spark))
     query = live.start_live_metric(build(records), name, f"{root}/checkpoints/{job}")
     jobs.await_all([query])
     return live.read_live(spark, name)

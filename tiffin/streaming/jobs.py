@@ -55,13 +55,26 @@ def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trig
     return read_parquet_stream(spark, path, schema, max_files_per_trigger)
 
 
+def spread_batches(records: DataFrame, spread_to: int | None) -> DataFrame:
+    """Redistribute each micro-batch over ``spread_to`` tasks before parsing.
+
+    For sources that deliver few tasks per batch, such as a file-backed
+    topic with one file per batch. A Kafka source is better split at the
+    source with its ``minPartitions`` option, which needs no shuffle.
+    """
+    return records.repartition(spread_to) if spread_to else records
+
+
 def append_parsed(
-    records: DataFrame, tables: OrderTables, trigger: dict = CATCH_UP
+    records: DataFrame,
+    tables: OrderTables,
+    trigger: dict = CATCH_UP,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Parse topic records and append those with an order id to the parsed
     table. Kept and dropped counts of rule valid_json_parse appear in every
     micro-batch's progress report under ``valid_json_parse``."""
-    parsed = parse_order_records(records, observation=VALID_JSON_PARSE.name)
+    parsed = parse_order_records(spread_batches(records, spread_to), observation=VALID_JSON_PARSE.name)
     return _start(parsed, tables.parsed, tables.checkpoint("parse"), trigger)
 
 
@@ -137,6 +150,7 @@ def run_chain(
     trigger: dict = CATCH_UP,
     wide_as_stream: bool = False,
     quarantine: bool = False,
+    spread_to: int | None = None,
 ) -> ChainRun:
     """Land, parse and widen: the whole chain from topic records.
 
@@ -144,7 +158,8 @@ def run_chain(
     the next starts, and the wide table is refreshed from the parsed table
     (or appended to by a third stream with ``wide_as_stream``). With a
     continuous trigger, pass ``wide_as_stream=True``; all stages then run
-    concurrently and the call returns at once.
+    concurrently and the call returns at once. ``spread_to`` is passed to
+    the parsing stage (see :func:`spread_batches`).
     """
     run = ChainRun()
     continuous = "availableNow" not in trigger and "once" not in trigger
@@ -153,7 +168,7 @@ def run_chain(
     if not continuous:
         await_all([land])
     raw_stream = read_table_stream(spark, tables.raw, RAW_SCHEMA)
-    parse = append_parsed(raw_stream, tables, trigger)
+    parse = append_parsed(raw_stream, tables, trigger, spread_to)
     run.queries.append(parse)
     if quarantine:
         run.queries.append(append_quarantine(read_table_stream(spark, tables.raw, RAW_SCHEMA), tables, trigger))
