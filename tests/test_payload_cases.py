@@ -32,6 +32,10 @@ CASES = [
     ("﻿{\"order_id\":18}", False, None, None, None),
     ('{"order_id":19} trailing', False, None, None, None),
     ('{"order_id":20}{"order_id":21}', False, None, None, None),
+    ('{"order_id":25}]}', False, None, None, None),
+    ('{"order_id":26},0]}', False, None, None, None),
+    ('{"order_id":27}}', False, None, None, None),
+    ('{"order_id":28},{}', False, None, None, None),
     ("{'order_id':22}", False, None, None, None),
     (' \r\n\t{"order_id":23}\n ', True, 0, 0, None),
     ('{"order_id":24,"amount":NaN}', False, None, None, None),

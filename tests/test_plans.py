@@ -41,7 +41,7 @@ def test_each_message_is_parsed_once(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/order_feed.parquet")
     optimized = _optimized(wide_orders(parse_order_records(raw)))
     assert optimized.count("from_json(") == 1
-    assert optimized.count("lengthOfJsonArray") == 1
+    assert optimized.count("lengthOfJsonArray") == 2  # the validity guard's two bracket checks
 
 
 def test_metrics_read_only_needed_columns(spark, sf001):

@@ -33,19 +33,17 @@ def is_single_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one complete JSON object, with optional
     surrounding JSON white space; false for anything else, null included.
 
-    Wrapping the text in brackets makes it a one-element JSON array exactly
-    when it holds one complete JSON value and nothing after it, so one
-    tokenizing pass rejects cut-off text and trailing content. The first and
-    last non-blank characters then pin that value to an object.
+    Write the text as ``V R``: its first JSON value ``V`` and the rest
+    ``R``. Wrapped as ``[V R]`` it is a one-element array only when ``R`` is
+    blank or starts with ``]``; wrapped as ``[V R,0]`` it is a two-element
+    array only when ``R`` is blank or starts with ``,``. Both hold exactly
+    when ``R`` is blank, so the two counts reject cut-off text and any
+    trailing content. The first non-blank character pins ``V`` to an object.
     """
-    stripped_left = F.ltrim(text, F.lit(JSON_WHITESPACE))
-    stripped_right = F.rtrim(text, F.lit(JSON_WHITESPACE))
-    return F.coalesce(
-        stripped_left.startswith("{")
-        & stripped_right.endswith("}")
-        & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1),
-        F.lit(False),
-    )
+    first_is_brace = F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    nothing_after = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(first_is_brace & alone & nothing_after, F.lit(False))
 
 
 def parse_order(text: Column, schema: StructType = ORDER_SCHEMA) -> Column:
