@@ -144,3 +144,17 @@ def test_decode_payloads(spark, tables_dir, records):
         except UnicodeDecodeError:
             continue
         assert (r["topic"], r["partition"], r["offset"], text) in got
+
+
+def test_late_arrivals(spark, tables_dir, kept):
+    per_day = {}
+    for r, order in kept:
+        day = r["timestamp"].strftime("%Y-%m-%d")
+        records, late, worst = per_day.get(day, (0, 0, None))
+        delay = None if order[6] is None else int(r["timestamp"].timestamp()) - order[6]
+        if delay is not None and delay > 3600:
+            late += 1
+            worst = delay if worst is None else max(worst, delay)
+        per_day[day] = (records + 1, late, worst)
+    want = [(d, *v) for d, v in per_day.items()]
+    assert multiset(rows(feed.late_arrivals(spark, tables_dir))) == multiset(want)

@@ -24,6 +24,8 @@ UNORDERED = [
     ("check_draft_domains", drafts.check_draft_domains, drafts_sql.CHECK_DRAFT_DOMAINS_SQL),
     ("reject_reason_counts", drafts.reject_reason_counts, drafts_sql.REJECT_REASON_COUNTS_SQL),
     ("draft_payment_split", drafts.draft_payment_split, drafts_sql.DRAFT_PAYMENT_SPLIT_SQL),
+    ("hourly_sales", history.hourly_sales, history_sql.HOURLY_SALES_SQL),
+    ("revenue_by_table", history.revenue_by_table, history_sql.REVENUE_BY_TABLE_SQL),
 ]
 
 ORDERED = [

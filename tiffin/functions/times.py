@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+HOUR_FORMAT = "yyyy-MM-dd HH:00:00"
 
 
-def format_epoch(seconds: Column, zone: str = "UTC") -> Column:
+def format_epoch(seconds: Column, zone: str = "UTC", pattern: str = TIME_FORMAT) -> Column:
     """Format epoch seconds as ``yyyy-MM-dd HH:mm:ss`` wall-clock time in ``zone``.
 
     The zone is explicit, so the result does not depend on the session time
@@ -16,4 +17,4 @@ def format_epoch(seconds: Column, zone: str = "UTC") -> Column:
     as seconds) give five-digit years written with a leading ``+``.
     """
     wall_clock = F.convert_timezone(None, F.lit(zone), F.timestamp_seconds(seconds))
-    return F.date_format(wall_clock, TIME_FORMAT)
+    return F.date_format(wall_clock, pattern)

@@ -122,3 +122,22 @@ def format_order_times(kept: DataFrame, zone: str, keep: list[str] | None = None
         format_epoch(F.col("timestamp"), "UTC").alias("time_utc"),
         format_epoch(F.col("timestamp"), zone).alias("time_local"),
     )
+
+
+LATE_AFTER_SECONDS = 3600
+
+
+def late_arrivals(kept: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per UTC day of broker time: records, how many reached the topic more
+    than ``late_after`` seconds after the order's own time, and the largest
+    such delay in seconds. Records without an order time count as records
+    only. ``kept`` has the raw ``timestamp`` (broker time) as ``broker_time``
+    and the order's epoch seconds as ``timestamp``.
+    """
+    delay = F.unix_seconds(F.col("broker_time")) - F.col("timestamp")
+    late = delay > F.lit(late_after)
+    return kept.groupBy(F.date_format(F.col("broker_time"), "yyyy-MM-dd").alias("day")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(late).alias("late"),
+        F.max(F.when(late, delay)).alias("max_delay_seconds"),
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.times import HOUR_FORMAT, format_epoch
 from tiffin.menu import DEFAULT_MENU, Menu
 
 
@@ -97,3 +98,26 @@ def latest_orders(
     if materialize:
         selected = selected.checkpoint(eager=True)
     return selected.orderBy(F.desc_nulls_last("timestamp_standard"), F.asc("__tie")).drop("__tie")
+
+
+def hourly_sales(parsed: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Orders and revenue per hour of the order's own clock (``hour`` as
+    ``yyyy-MM-dd HH:00:00`` in ``zone``; null times form their own group).
+
+    Takes parsed orders, since the wide table keeps only the rendered time.
+    """
+    hour = format_epoch(F.col("timestamp"), zone, HOUR_FORMAT)
+    return parsed.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.col("amount").cast("bigint")).alias("revenue"),
+    )
+
+
+def table_split(wide: DataFrame) -> DataFrame:
+    """Orders, revenue and guests (sum of party sizes) per dining table,
+    compared exactly; null is its own group."""
+    return wide.groupBy("table_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.col("amount").cast("bigint")).alias("revenue"),
+        F.sum(F.col("customer_per_order").cast("bigint")).alias("guests"),
+    )

@@ -90,6 +90,15 @@ def approx_distinct_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame
     return audits.approx_distinct_order_ids(kept_records(spark, tables_dir, []))
 
 
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per broker day, kept records that reached the topic over an hour after
+    the order's own time, and the longest such delay."""
+    kept = parsing.parse_order_records(
+        feed(spark, tables_dir).withColumnRenamed("timestamp", "broker_time"), keep=["broker_time"]
+    )
+    return audits.late_arrivals(kept)
+
+
 def feed_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide rows of every kept record, as the streaming chain would write them."""
     return wide_orders(parsing.parse_order_records(feed(spark, tables_dir)), DEFAULT_MENU)

@@ -77,6 +77,17 @@ def latest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.latest_orders(history_wide(spark, tables_dir))
 
 
+def hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per hour of the orders' own clock, in UTC."""
+    parsed = expect_or_drop(read_table(spark, tables_dir, ORDER_HISTORY), [VALID_ORDER_ID])
+    return metrics.hourly_sales(parsed)
+
+
+def revenue_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, revenue and guests per dining table."""
+    return metrics.table_split(history_wide(spark, tables_dir))
+
+
 def amount_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide rows whose amount differs from their items at menu prices."""
     return audits.amount_mismatches(history_wide(spark, tables_dir))

@@ -128,3 +128,15 @@ VALID_ORDER_ID_RULE_COUNTS_SQL = """SELECT 'valid_order_id' AS rule,
   CAST(count(*) FILTER (WHERE order_id IS NOT NULL) AS BIGINT) AS kept,
   CAST(count(*) FILTER (WHERE order_id IS NULL) AS BIGINT) AS dropped
 FROM order_history"""
+
+HOURLY_SALES_SQL = f"""SELECT
+  CASE WHEN timestamp IS NULL THEN NULL
+       WHEN timestamp >= {_YEAR_10000} THEN '+' || strftime(make_timestamp(timestamp * 1000000), '%Y-%m-%d %H:00:00')
+       ELSE strftime(make_timestamp(timestamp * 1000000), '%Y-%m-%d %H:00:00') END AS hour,
+  CAST(count(*) AS BIGINT) AS orders, CAST(sum(amount) AS BIGINT) AS revenue
+FROM order_history WHERE order_id IS NOT NULL GROUP BY 1"""
+
+REVENUE_BY_TABLE_SQL = f"""WITH {wide_ctes()}
+SELECT table_id, CAST(count(*) AS BIGINT) AS orders, CAST(sum(amount) AS BIGINT) AS revenue,
+  CAST(sum(customer_per_order) AS BIGINT) AS guests
+FROM wide GROUP BY table_id"""
