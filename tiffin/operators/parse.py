@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -43,17 +45,19 @@ def parse_order_records(
     ``keep`` names raw columns to carry next to the seven order fields (for
     example ``partition`` and ``offset``); the parsed table itself has none.
 
-    The rule's kept and dropped counts are always observed (under the rule's
-    name unless ``observation`` is given). Observing also keeps the rule's
-    filter above the parse: pushed below it, the filter would make Spark
-    parse every message twice.
+    The rule's kept and dropped counts are always observed, under
+    ``observation`` when given (a streaming query reports them in its
+    progress under that name) and otherwise under a name unique to this
+    call. Observing also keeps the rule's filter above the parse: pushed
+    below it, the filter would make Spark parse every message twice.
     """
     keep = keep or []
     rules = rules or [VALID_JSON_PARSE]
     parsed = with_parsed_order(raw).select(
         *keep, *[F.col("order").getField(f).alias(f) for f in ORDER_FIELDS]
     )
-    return expect_or_drop(parsed, rules, observation or "_".join(r.name for r in rules))
+    name = observation or "_".join([r.name for r in rules] + [uuid.uuid4().hex[:8]])
+    return expect_or_drop(parsed, rules, name)
 
 
 def invalid_records(raw: DataFrame) -> DataFrame:

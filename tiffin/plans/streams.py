@@ -83,7 +83,8 @@ def full_refresh(
     Returns the new layout and the kept and dropped counts per rule.
     """
     fresh = tables.next_generation()
-    raw = jobs.read_table_stream(spark, fresh.raw, RAW_SCHEMA)
+    raw_format = "parquet" if tables.raw_path else fresh.format
+    raw = jobs.read_table_stream(spark, fresh.raw, RAW_SCHEMA, fmt=raw_format)
     parse = jobs.append_parsed(raw, fresh, spread_to=spread_to)
     jobs.await_all([parse])
     counts = {jobs.VALID_JSON_PARSE.name: jobs.rule_totals([parse], jobs.VALID_JSON_PARSE)}

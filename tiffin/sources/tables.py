@@ -65,21 +65,21 @@ def shared_root(spark: SparkSession) -> str:
     Only a local-mode session, where every task runs on this machine, may
     lack one; it then gets a fresh private folder for this application.
     """
-    jsc = spark.sparkContext._jsc.sc()
-    current = jsc.getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext._jsc.sc().getCheckpointDir().get()
-    if not spark.sparkContext.master.startswith("local"):
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tiffin-"))
+    else:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by the cluster; "
             "jobs keep their tables and checkpoints there"
         )
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tiffin-"))
-    return spark.sparkContext._jsc.sc().getCheckpointDir().get()
+    return sc.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -99,11 +99,17 @@ class OrderTables:
     writes a new generation with fresh stream checkpoints beside the old
     one instead of deleting anything, and the registered tables are pointed
     at the new one. ``raw_path`` may name an existing raw table elsewhere.
+
+    ``format`` is the table format, Parquet by default. The Parquet file
+    sink keeps a commit log listing every file it wrote, which grows with
+    the table; for very large, long-running tables pass a table format
+    with its own transaction log (such as ``delta``) where it is installed.
     """
 
     root: str
     generation: str = "g0"
     raw_path: str | None = None
+    format: str = "parquet"
 
     @property
     def raw(self) -> str:
@@ -127,19 +133,25 @@ class OrderTables:
         return os.path.join(self.root, "checkpoints", self.generation, stream)
 
     def next_generation(self) -> "OrderTables":
-        return OrderTables(self.root, f"g{uuid.uuid4().hex[:8]}", self.raw_path)
+        return OrderTables(self.root, f"g{uuid.uuid4().hex[:8]}", self.raw_path, self.format)
+
+    def read(self, spark: SparkSession, path: str, schema=None) -> DataFrame:
+        reader = spark.read.format(self.format)
+        if schema is not None and self.format == "parquet":
+            reader = reader.schema(schema)
+        return reader.load(path)
 
     def read_raw(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(RAW_SCHEMA).parquet(self.raw)
+        return self.read(spark, self.raw, RAW_SCHEMA)
 
     def read_parsed(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(ORDER_SCHEMA).parquet(self.parsed)
+        return self.read(spark, self.parsed, ORDER_SCHEMA)
 
     def read_wide(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.wide)
+        return self.read(spark, self.wide)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(RAW_SCHEMA).parquet(self.quarantine)
+        return self.read(spark, self.quarantine, RAW_SCHEMA)
 
 
 # Descriptions registered with each table.

@@ -28,10 +28,15 @@ CATCH_UP = {"availableNow": True}
 
 
 def _start(
-    df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str | None = None
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict,
+    name: str | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     writer = (
-        df.writeStream.format("parquet")
+        df.writeStream.format(fmt)
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
@@ -47,12 +52,16 @@ def land_raw(records: DataFrame, tables: OrderTables, trigger: dict = CATCH_UP)
     Nothing is parsed, filtered, deduplicated or reordered: malformed,
     empty and null values are kept.
     """
-    return _start(records, tables.raw, tables.checkpoint("land_raw"), trigger)
+    return _start(records, tables.raw, tables.checkpoint("land_raw"), trigger, fmt=tables.format)
 
 
-def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger=None) -> DataFrame:
+def read_table_stream(
+    spark: SparkSession, path: str, schema, max_files_per_trigger=None, fmt: str = "parquet"
+) -> DataFrame:
     """Rows appended to the table at ``path`` since this stream last read it."""
-    return read_parquet_stream(spark, path, schema, max_files_per_trigger)
+    if fmt == "parquet":
+        return read_parquet_stream(spark, path, schema, max_files_per_trigger)
+    return spark.readStream.format(fmt).load(path)
 
 
 def spread_batches(records: DataFrame, spread_to: int | None) -> DataFrame:
@@ -75,14 +84,16 @@ def append_parsed(
     table. Kept and dropped counts of rule valid_json_parse appear in every
     micro-batch's progress report under ``valid_json_parse``."""
     parsed = parse_order_records(spread_batches(records, spread_to), observation=VALID_JSON_PARSE.name)
-    return _start(parsed, tables.parsed, tables.checkpoint("parse"), trigger)
+    return _start(parsed, tables.parsed, tables.checkpoint("parse"), trigger, fmt=tables.format)
 
 
 def append_quarantine(
     records: DataFrame, tables: OrderTables, trigger: dict = CATCH_UP
 ) -> StreamingQuery:
     """Set aside, unchanged, the records the parsing stage drops."""
-    return _start(invalid_records(records), tables.quarantine, tables.checkpoint("quarantine"), trigger)
+    return _start(
+        invalid_records(records), tables.quarantine, tables.checkpoint("quarantine"), trigger, fmt=tables.format
+    )
 
 
 def append_wide(
@@ -95,7 +106,7 @@ def append_wide(
     in progress reports under ``valid_order_id``.
     """
     wide = wide_orders(parsed, menu, observation=VALID_ORDER_ID.name)
-    return _start(wide, tables.wide, tables.checkpoint("widen"), trigger)
+    return _start(wide, tables.wide, tables.checkpoint("widen"), trigger, fmt=tables.format)
 
 
 def refresh_wide(
@@ -109,7 +120,7 @@ def refresh_wide(
 
     observation = Observation(VALID_ORDER_ID.name)
     wide = wide_orders(tables.read_parsed(spark), menu, observation=observation)
-    wide.write.mode("overwrite").parquet(tables.wide)
+    wide.write.mode("overwrite").format(tables.format).save(tables.wide)
     return dict(observation.get)
 
 
@@ -167,16 +178,18 @@ def run_chain(
     run.queries.append(land)
     if not continuous:
         await_all([land])
-    raw_stream = read_table_stream(spark, tables.raw, RAW_SCHEMA)
+    raw_stream = read_table_stream(spark, tables.raw, RAW_SCHEMA, fmt=tables.format)
     parse = append_parsed(raw_stream, tables, trigger, spread_to)
     run.queries.append(parse)
     if quarantine:
-        run.queries.append(append_quarantine(read_table_stream(spark, tables.raw, RAW_SCHEMA), tables, trigger))
+        raw_again = read_table_stream(spark, tables.raw, RAW_SCHEMA, fmt=tables.format)
+        run.queries.append(append_quarantine(raw_again, tables, trigger))
     if not continuous:
         await_all(run.queries[1:])
         run.rule_counts[VALID_JSON_PARSE.name] = rule_totals([parse], VALID_JSON_PARSE)
     if wide_as_stream:
-        widen = append_wide(read_table_stream(spark, tables.parsed, ORDER_SCHEMA), tables, menu, trigger)
+        parsed_stream = read_table_stream(spark, tables.parsed, ORDER_SCHEMA, fmt=tables.format)
+        widen = append_wide(parsed_stream, tables, menu, trigger)
         run.queries.append(widen)
         if not continuous:
             await_all([widen])
