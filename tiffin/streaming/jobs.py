@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.menu import DEFAULT_MENU, Menu
@@ -116,8 +116,6 @@ def refresh_wide(
 
     Returns the kept and dropped counts of rule valid_order_id.
     """
-    from pyspark.sql import Observation
-
     observation = Observation(VALID_ORDER_ID.name)
     wide = wide_orders(tables.read_parsed(spark), menu, observation=observation)
     wide.write.mode("overwrite").format(tables.format).save(tables.wide)
@@ -168,8 +166,8 @@ def run_chain(
     With a catch-up trigger each stage runs to the end of its input before
     the next starts, and the wide table is refreshed from the parsed table
     (or appended to by a third stream with ``wide_as_stream``). With a
-    continuous trigger, pass ``wide_as_stream=True``; all stages then run
-    concurrently and the call returns at once. ``spread_to`` is passed to
+    continuous trigger all three stages run as concurrent streams, the wide
+    one appending as the parsed table grows, and the call returns at once. ``spread_to`` is passed to
     the parsing stage (see :func:`spread_batches`).
     """
     run = ChainRun()
@@ -187,7 +185,7 @@ def run_chain(
     if not continuous:
         await_all(run.queries[1:])
         run.rule_counts[VALID_JSON_PARSE.name] = rule_totals([parse], VALID_JSON_PARSE)
-    if wide_as_stream:
+    if wide_as_stream or continuous:
         parsed_stream = read_table_stream(spark, tables.parsed, ORDER_SCHEMA, fmt=tables.format)
         widen = append_wide(parsed_stream, tables, menu, trigger)
         run.queries.append(widen)
