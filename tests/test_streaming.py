@@ -68,11 +68,12 @@ def test_full_refresh_resumes_from_raw_end(spark, sf001, scratch):
     feed, first, second = _feed_in_two(spark, sf001, topic)
     first.write.parquet(topic)
     tables = OrderTables(os.path.join(scratch, "tables"))
-    jobs.run_chain(spark, read_record_stream(spark, topic), tables)
-    old_wide = rows(tables.read_wide(spark))
+    first_run = jobs.run_chain(spark, read_record_stream(spark, topic), tables)
+    old_wide = rows(tables.read_wide(spark, first_run.wide_path))
 
-    fresh, counts = full_refresh(spark, tables)
-    assert multiset(rows(fresh.read_wide(spark))) == multiset(old_wide)
+    fresh, wide_path, counts = full_refresh(spark, tables)
+    assert wide_path != first_run.wide_path
+    assert multiset(rows(fresh.read_wide(spark, wide_path))) == multiset(old_wide)
     assert counts["valid_json_parse"][0] == len(old_wide)
 
     second.write.mode("append").parquet(topic)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.menu import DEFAULT_MENU
 from tiffin.operators import drafts as forms
 from tiffin.operators.encode import as_topic_records, encode_orders
+from tiffin.plans.streams import register_chain_tables
 from tiffin.sources.files import append_records, read_record_stream
 from tiffin.sources.tables import (
     DRAFT_HEADERS,
@@ -16,7 +17,6 @@ from tiffin.sources.tables import (
     OrderTables,
     new_run_dir,
     read_table,
-    register_table,
 )
 from tiffin.streaming.jobs import run_chain
 
@@ -118,11 +118,6 @@ def drafts_to_wide_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     assembled = publish_assembled(spark, tables_dir, topic_dir)
     assembled.unpersist()
     tables = OrderTables(root)
-    run_chain(spark, read_record_stream(spark, topic_dir), tables, DEFAULT_MENU)
-    for name, path in [
-        ("kafka_raw_bronze", tables.raw),
-        ("sales_raw_delta", tables.parsed),
-        ("sales_transformed_mv", tables.wide),
-    ]:
-        register_table(spark, name, path)
-    return tables.read_wide(spark)
+    run = run_chain(spark, read_record_stream(spark, topic_dir), tables, DEFAULT_MENU)
+    register_chain_tables(spark, tables, run.wide_path)
+    return tables.read_wide(spark, run.wide_path)

@@ -47,7 +47,7 @@ def valid_json_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_invalid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the records parsing drops, unchanged, to their own table; return it."""
     tables = OrderTables(new_run_dir(spark, "quarantine_invalid_records"))
-    parsing.invalid_records(feed(spark, tables_dir)).write.mode("overwrite").parquet(tables.quarantine)
+    parsing.invalid_records(feed(spark, tables_dir)).write.parquet(tables.quarantine)
     register_table(spark, "sales_quarantine", tables.quarantine)
     return tables.read_quarantine(spark)
 

@@ -34,7 +34,7 @@ def rebuild_wide_table(
     tables = OrderTables(new_run_dir(spark, job))
     observation = Observation(VALID_ORDER_ID.name)
     parsed = read_table(spark, tables_dir, ORDER_HISTORY)
-    wide_orders(parsed, menu, observation=observation).write.mode("overwrite").parquet(tables.wide)
+    wide_orders(parsed, menu, observation=observation).write.parquet(tables.wide)
     _ = observation.get  # counts are complete once the write has finished
     register_table(spark, "sales_transformed_mv", tables.wide)
     return tables.read_wide(spark)

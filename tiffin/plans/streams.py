@@ -60,19 +60,24 @@ def raw_to_wide_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole chain from topic records: land, parse and validate, widen.
     Returns the wide table."""
     tables = OrderTables(new_run_dir(spark, "raw_to_wide_orders"))
-    jobs.run_chain(spark, feed_stream(spark, tables_dir), tables, DEFAULT_MENU, spread_to=cores(spark))
+    run = jobs.run_chain(spark, feed_stream(spark, tables_dir), tables, DEFAULT_MENU, spread_to=cores(spark))
+    register_chain_tables(spark, tables, run.wide_path)
+    return tables.read_wide(spark, run.wide_path)
+
+
+def register_chain_tables(spark: SparkSession, tables: OrderTables, wide_path: str) -> None:
+    """Register the raw, parsed and wide tables with their descriptions."""
     for name, path in [
         ("kafka_raw_bronze", tables.raw),
         ("sales_raw_delta", tables.parsed),
-        ("sales_transformed_mv", tables.wide),
+        ("sales_transformed_mv", wide_path),
     ]:
-        register_table(spark, name, path)
-    return tables.read_wide(spark)
+        register_table(spark, name, path, source=tables.format)
 
 
 def full_refresh(
     spark: SparkSession, tables: OrderTables, spread_to: int | None = None
-) -> tuple[OrderTables, dict]:
+) -> tuple[OrderTables, str, dict]:
     """Rebuild the parsed and wide tables from scratch out of the raw table.
 
     A new generation of both tables is written with fresh stream
@@ -80,7 +85,8 @@ def full_refresh(
     afterwards it resumes from the raw table's end, and the wide table is
     rebuilt from the new parsed table. The registered tables are pointed at
     the new generation; the old one is left for its owner to remove.
-    Returns the new layout and the kept and dropped counts per rule.
+    Returns the new layout, the rebuilt wide table's path and the kept and
+    dropped counts per rule.
     """
     fresh = tables.next_generation()
     raw_format = "parquet" if tables.raw_path else fresh.format
@@ -88,14 +94,10 @@ def full_refresh(
     parse = jobs.append_parsed(raw, fresh, spread_to=spread_to)
     jobs.await_all([parse])
     counts = {jobs.VALID_JSON_PARSE.name: jobs.rule_totals([parse], jobs.VALID_JSON_PARSE)}
-    wide_counts = jobs.refresh_wide(spark, fresh, DEFAULT_MENU)
-    counts[jobs.VALID_ORDER_ID.name] = (
-        int(wide_counts.get(f"{jobs.VALID_ORDER_ID.name}_kept", 0)),
-        int(wide_counts.get(f"{jobs.VALID_ORDER_ID.name}_dropped", 0)),
-    )
-    register_table(spark, "sales_raw_delta", fresh.parsed)
-    register_table(spark, "sales_transformed_mv", fresh.wide)
-    return fresh, counts
+    wide_path, counts[jobs.VALID_ORDER_ID.name] = jobs.refresh_wide(spark, fresh, DEFAULT_MENU)
+    register_table(spark, "sales_raw_delta", fresh.parsed, source=fresh.format)
+    register_table(spark, "sales_transformed_mv", wide_path, source=fresh.format)
+    return fresh, wide_path, counts
 
 
 def full_refresh_order_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,8 +106,8 @@ def full_refresh_order_tables(spark: SparkSession, tables_dir: str) -> DataFrame
     tables = OrderTables(
         new_run_dir(spark, "full_refresh_order_tables"), raw_path=table_path(tables_dir, ORDER_FEED)
     )
-    fresh, _ = full_refresh(spark, tables, spread_to=cores(spark))
-    return fresh.read_wide(spark)
+    fresh, wide_path, _ = full_refresh(spark, tables, spread_to=cores(spark))
+    return fresh.read_wide(spark, wide_path)
 
 
 def stream_wide_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

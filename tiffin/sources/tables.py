@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tiffin.schemas import ORDER_SCHEMA, RAW_SCHEMA
 
@@ -49,13 +49,13 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def spread_evenly(df: DataFrame, tasks: int) -> DataFrame:
-    """Hash rows over ``tasks`` partitions by their position in the input.
+    """Deal rows out evenly over ``tasks`` partitions.
 
-    Positions are unique, so even a record copied very many times is spread
-    evenly, and unlike a round-robin split no sort of every row is needed
-    to keep task retries consistent.
+    Round-robin, so even a record copied very many times is spread evenly.
+    Spark sorts each task's rows before dealing them out, which keeps the
+    split identical when a lost task is rerun.
     """
-    return df.repartition(tasks, F.monotonically_increasing_id())
+    return df.repartition(tasks)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -123,6 +123,15 @@ class OrderTables:
     def wide(self) -> str:
         return os.path.join(self.root, "tables", self.generation, "wide")
 
+    def wide_version(self, version: str | None = None) -> str:
+        """A new folder for one full rebuild of the wide table.
+
+        Rebuilds never overwrite: each writes its own version and the
+        registered table is pointed at it, so readers switch atomically.
+        """
+        version = version or f"v{time.time_ns()}-{uuid.uuid4().hex[:6]}"
+        return os.path.join(self.root, "tables", self.generation, "wide_versions", version)
+
     @property
     def quarantine(self) -> str:
         return os.path.join(self.root, "tables", self.generation, "quarantine")
@@ -147,8 +156,9 @@ class OrderTables:
     def read_parsed(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, self.parsed, ORDER_SCHEMA)
 
-    def read_wide(self, spark: SparkSession) -> DataFrame:
-        return self.read(spark, self.wide)
+    def read_wide(self, spark: SparkSession, path: str | None = None) -> DataFrame:
+        """The streamed wide table, or the rebuilt version at ``path``."""
+        return self.read(spark, path or self.wide)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, self.quarantine, RAW_SCHEMA)
@@ -174,9 +184,11 @@ def register_table(
     """Expose the table at ``path`` to SQL as ``database.name`` with a description.
 
     The table is external: re-registering or dropping it never touches the
-    files. Returns the qualified name.
+    files. The database, when it has to be created, lives in the shared
+    checkpoint folder. Returns the qualified name.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    location = os.path.join(shared_root(spark), "catalog", f"{database}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     qualified = f"`{database}`.`{name}`"
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     spark.catalog.createTable(

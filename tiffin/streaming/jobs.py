@@ -111,15 +111,20 @@ def append_wide(
 
 def refresh_wide(
     spark: SparkSession, tables: OrderTables, menu: Menu = DEFAULT_MENU
-) -> dict[str, int]:
-    """Rebuild the wide table from the whole parsed table (overwrite).
-
-    Returns the kept and dropped counts of rule valid_order_id.
+) -> tuple[str, tuple[int, int]]:
+    """Rebuild the wide table from the whole parsed table into a new
+    version folder. Returns its path and the kept and dropped counts of
+    rule valid_order_id; point the registered table at the path to publish it.
     """
+    path = tables.wide_version()
     observation = Observation(VALID_ORDER_ID.name)
     wide = wide_orders(tables.read_parsed(spark), menu, observation=observation)
-    wide.write.mode("overwrite").format(tables.format).save(tables.wide)
-    return dict(observation.get)
+    wide.write.format(tables.format).save(path)
+    counts = observation.get
+    return path, (
+        int(counts.get(f"{VALID_ORDER_ID.name}_kept", 0)),
+        int(counts.get(f"{VALID_ORDER_ID.name}_dropped", 0)),
+    )
 
 
 def rule_totals(queries: list[StreamingQuery], rule: Expectation) -> tuple[int, int]:
@@ -145,10 +150,12 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 @dataclass
 class ChainRun:
-    """Outcome of one run of the chain: counts per rule and the queries."""
+    """Outcome of one run of the chain: counts per rule, the queries, and
+    the path of the wide table (a rebuilt version, or the streamed table)."""
 
     rule_counts: dict[str, tuple[int, int]] = field(default_factory=dict)
     queries: list[StreamingQuery] = field(default_factory=list)
+    wide_path: str = ""
 
 
 def run_chain(
@@ -170,7 +177,7 @@ def run_chain(
     one appending as the parsed table grows, and the call returns at once. ``spread_to`` is passed to
     the parsing stage (see :func:`spread_batches`).
     """
-    run = ChainRun()
+    run = ChainRun(wide_path=tables.wide)
     continuous = "availableNow" not in trigger and "once" not in trigger
     land = land_raw(records, tables, trigger)
     run.queries.append(land)
@@ -192,10 +199,6 @@ def run_chain(
         if not continuous:
             await_all([widen])
             run.rule_counts[VALID_ORDER_ID.name] = rule_totals([widen], VALID_ORDER_ID)
-    elif not continuous:
-        counts = refresh_wide(spark, tables, menu)
-        run.rule_counts[VALID_ORDER_ID.name] = (
-            int(counts.get(f"{VALID_ORDER_ID.name}_kept", 0)),
-            int(counts.get(f"{VALID_ORDER_ID.name}_dropped", 0)),
-        )
+    else:
+        run.wide_path, run.rule_counts[VALID_ORDER_ID.name] = refresh_wide(spark, tables, menu)
     return run
