@@ -158,3 +158,23 @@ def test_late_arrivals(spark, tables_dir, kept):
         per_day[day] = (records + 1, late, worst)
     want = [(d, *v) for d, v in per_day.items()]
     assert multiset(rows(feed.late_arrivals(spark, tables_dir))) == multiset(want)
+
+
+def test_live_metrics_equal_batch_metrics(spark, tables_dir):
+    from tiffin.operators import metrics
+
+    wide = feed.feed_wide(spark, tables_dir)
+    assert multiset(rows(streams.stream_payment_split(spark, tables_dir))) == multiset(
+        rows(metrics.payment_split(wide))
+    )
+    assert rows(streams.stream_popular_items(spark, tables_dir)) == rows(metrics.popular_items(wide))
+    assert rows(streams.stream_total_revenue(spark, tables_dir)) == rows(metrics.total_revenue(wide))
+
+
+def test_chain_jobs_keep_every_record(spark, tables_dir, records, kept):
+    landed = rows(streams.land_raw_records(spark, tables_dir))
+    assert len(landed) == len(records)
+    wide = rows(streams.raw_to_wide_orders(spark, tables_dir))
+    assert multiset(wide) == multiset([bf.wide_row(order) for _, order in kept])
+    rebuilt = rows(streams.full_refresh_order_tables(spark, tables_dir))
+    assert multiset(rebuilt) == multiset(wide)
