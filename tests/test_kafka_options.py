@@ -7,13 +7,14 @@ TLS = MutualTls("CA-PEM", "CHAIN-PEM", "KEY-PEM")
 
 
 def test_source_options():
-    opts = topic_source_options("broker:9093", "restaurant-sales", TLS, "earliest", 1000)
+    opts = topic_source_options("broker:9093", "restaurant-sales", TLS, "earliest", 1000, 64)
     assert opts == {
         "kafka.bootstrap.servers": "broker:9093",
         "subscribe": "restaurant-sales",
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "1000",
+        "minPartitions": "64",
         "kafka.security.protocol": "SSL",
         "kafka.ssl.truststore.type": "PEM",
         "kafka.ssl.keystore.type": "PEM",

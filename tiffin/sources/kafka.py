@@ -43,12 +43,17 @@ def topic_source_options(
     tls: MutualTls | None,
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Options of a Kafka stream subscribed to one topic.
 
     Offsets the broker has already deleted are skipped without failing the
     query (``failOnDataLoss=false``), as a continuously running landing job
-    must outlive the topic's retention.
+    must outlive the topic's retention. ``max_offsets_per_trigger`` bounds a
+    micro-batch (a backfill then runs as many bounded batches), and
+    ``min_partitions`` splits the topic's partitions into at least that many
+    tasks, so a topic with few or unevenly used partitions still keeps every
+    core busy without a shuffle.
     """
     opts = {
         "kafka.bootstrap.servers": servers,
@@ -58,6 +63,8 @@ def topic_source_options(
     }
     if max_offsets_per_trigger is not None:
         opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
+    if min_partitions is not None:
+        opts["minPartitions"] = str(int(min_partitions))
     if tls is not None:
         opts.update(tls.options())
     return opts
@@ -78,9 +85,12 @@ def read_order_topic(
     tls: MutualTls | None,
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """The order topic as a stream of raw records (Kafka's seven columns)."""
-    opts = topic_source_options(servers, topic, tls, starting_offsets, max_offsets_per_trigger)
+    opts = topic_source_options(
+        servers, topic, tls, starting_offsets, max_offsets_per_trigger, min_partitions
+    )
     return spark.readStream.format("kafka").options(**opts).load()
 
 
