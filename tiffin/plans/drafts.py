@@ -95,8 +95,10 @@ def draft_payment_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_assembled(spark: SparkSession, tables_dir: str, topic_dir: str) -> DataFrame:
     """Assemble drafts and publish the accepted ones as keyless JSON messages
     to the file-backed topic at ``topic_dir``. Returns the assembled drafts,
-    rejected ones with their reasons (they are not sent)."""
-    assembled = forms.assemble_orders(headers(spark, tables_dir), lines(spark, tables_dir)).cache()
+    rejected ones with their reasons (they are not sent). The run's send
+    time is fixed in the plan, so reading the result again gives the same
+    stamps as the published messages."""
+    assembled = forms.assemble_orders(headers(spark, tables_dir), lines(spark, tables_dir))
     messages = encode_orders(forms.accepted_orders(assembled))
     append_records(as_topic_records(messages, ORDER_TOPIC), topic_dir)
     return assembled
@@ -105,8 +107,7 @@ def publish_assembled(spark: SparkSession, tables_dir: str, topic_dir: str) -> D
 def publish_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every accepted draft as one message; return the messages sent."""
     topic_dir = os.path.join(new_run_dir(spark, "publish_orders"), "topic")
-    assembled = publish_assembled(spark, tables_dir, topic_dir)
-    assembled.unpersist()
+    publish_assembled(spark, tables_dir, topic_dir)
     return spark.read.parquet(topic_dir).select("value")
 
 
@@ -115,8 +116,7 @@ def drafts_to_wide_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     widen the published messages; return the wide table."""
     root = new_run_dir(spark, "drafts_to_wide_orders")
     topic_dir = os.path.join(root, "topic")
-    assembled = publish_assembled(spark, tables_dir, topic_dir)
-    assembled.unpersist()
+    publish_assembled(spark, tables_dir, topic_dir)
     tables = OrderTables(root)
     run = run_chain(spark, read_record_stream(spark, topic_dir), tables, DEFAULT_MENU)
     register_chain_tables(spark, tables, run.wide_path)
