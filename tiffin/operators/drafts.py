@@ -105,45 +105,36 @@ def _stamps(now: int) -> list[Column]:
     ]
 
 
-def summarize_draft_lines(lines: DataFrame, menu: Menu = DEFAULT_MENU) -> DataFrame:
-    """One row per draft_id that has lines.
-
-    Columns: ``any_bad`` (a quantity is not a number), ``any_off_menu`` (an
-    item is not exactly on the menu), ``any_quantity_out_of_range`` (a
-    numeric quantity outside the form's range), ``draft_total`` (what the
-    form displays: quantity × menu price over numeric menu lines, zero and
-    negative included, null as 0), ``items`` (lines above 0 as name,
-    quantity, price in menu order; null when none) and ``amount`` (their sum).
-
-    Lines repeated for the same (draft, item) are copies, so each menu item
-    contributes one value (the maximum) rather than a sum of copies.
-    """
+def _line_aggregates(menu: Menu, is_line: Column) -> list[Column]:
+    """Per-draft aggregates over typed line rows (rows where ``is_line``)."""
     q_low, q_high = QUANTITY_RANGE
-    typed = parse_typed_quantities(lines)
     quantity = F.col("quantity")
     bad = F.col("bad")
-    numeric_menu_line = (~bad) & menu.contains(F.col("item"))
-
+    numeric_menu_line = is_line & (~bad) & menu.contains(F.col("item"))
     aggs = [
-        F.bool_or(bad).alias("any_bad"),
-        F.bool_or(~F.coalesce(menu.contains(F.col("item")), F.lit(False))).alias("any_off_menu"),
-        F.bool_or((~bad) & ((quantity < q_low) | (quantity > q_high))).alias(
+        F.bool_or(F.when(is_line, bad)).alias("any_bad"),
+        F.bool_or(F.when(is_line, ~F.coalesce(menu.contains(F.col("item")), F.lit(False)))).alias(
+            "any_off_menu"
+        ),
+        F.bool_or(F.when(is_line, (~bad) & ((quantity < q_low) | (quantity > q_high)))).alias(
             "any_quantity_out_of_range"
         ),
     ]
     for pos, item in enumerate(menu):
         is_item = F.col("item") == F.lit(item.name)
         aggs.append(F.max(F.when(numeric_menu_line & is_item, quantity)).alias(f"__all_{pos}"))
-    summary = typed.groupBy("draft_id").agg(*aggs)
+    return aggs
+
 
+def _summary_columns(menu: Menu) -> list[Column]:
+    """draft_total, items and amount from the per-item ``__all_<pos>`` values."""
     kept_qty = [F.when(F.col(f"__all_{p}") > 0, F.col(f"__all_{p}")) for p in range(len(menu))]
-    draft_total: Column = F.lit(0).cast("bigint")
-    amount: Column = F.lit(0).cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    draft_total: Column = zero
+    amount: Column = zero
     for pos, item in enumerate(menu):
-        draft_total = draft_total + F.coalesce(
-            F.col(f"__all_{pos}").cast("bigint") * F.lit(item.price), F.lit(0).cast("bigint")
-        )
-        amount = amount + F.coalesce(kept_qty[pos].cast("bigint") * F.lit(item.price), F.lit(0).cast("bigint"))
+        draft_total = draft_total + F.coalesce(F.col(f"__all_{pos}").cast("bigint") * F.lit(item.price), zero)
+        amount = amount + F.coalesce(kept_qty[pos].cast("bigint") * F.lit(item.price), zero)
     elements = F.array(
         *[
             F.struct(
@@ -156,21 +147,39 @@ def summarize_draft_lines(lines: DataFrame, menu: Menu = DEFAULT_MENU) -> DataFr
     )
     items = F.filter(elements, lambda e: e.getField("quantity").isNotNull())
     has_items = F.size(items) > 0
-    return summary.select(
-        "draft_id",
+    return [
         "any_bad",
         "any_off_menu",
         "any_quantity_out_of_range",
         draft_total.alias("draft_total"),
         F.when(has_items, items).cast(T.ArrayType(ITEM_SCHEMA)).alias("items"),
         F.when(has_items, amount).alias("amount"),
-    )
+    ]
+
+
+def summarize_draft_lines(lines: DataFrame, menu: Menu = DEFAULT_MENU) -> DataFrame:
+    """One row per draft_id that has lines.
+
+    Columns: ``any_bad`` (a quantity is not a number), ``any_off_menu`` (an
+    item is not exactly on the menu), ``any_quantity_out_of_range`` (a
+    numeric quantity outside the form's range), ``draft_total`` (what the
+    form displays: quantity × menu price over numeric menu lines, zero and
+    negative included, null as 0), ``items`` (lines above 0 as name,
+    quantity, price in menu order; null when none) and ``amount`` (their sum).
+
+    Lines repeated for the same (draft, item) are copies, so each menu item
+    contributes one value (the maximum) rather than a sum of copies.
+    """
+    typed = parse_typed_quantities(lines)
+    summary = typed.groupBy("draft_id").agg(*_line_aggregates(menu, F.lit(True)))
+    return summary.select("draft_id", *_summary_columns(menu))
 
 
 def _headers_with_summary(headers: DataFrame, lines: DataFrame, menu: Menu) -> DataFrame:
-    return apply_draft_defaults(headers).join(
-        summarize_draft_lines(lines, menu), "draft_id", "left"
-    )
+    """Each header, after defaults, with its line summary (null when the
+    draft has no lines). Headers are unique per draft, so the join matches
+    at most one summary row per header and cannot fan out."""
+    return apply_draft_defaults(headers).join(summarize_draft_lines(lines, menu), "draft_id", "left")
 
 
 def draft_totals(headers: DataFrame, lines: DataFrame, menu: Menu = DEFAULT_MENU) -> DataFrame:
