@@ -31,19 +31,19 @@ def widen_orders(
     item's current menu price (the order's own prices are never used),
     ``amount`` passes through unchecked and ``timestamp_standard`` is the
     order's epoch seconds as text in ``zone``. ``keep`` names extra input
-    columns to carry in front.
+    columns to carry in front. Pass-through columns missing from the input
+    (parsed with only some fields) are left out of the result.
     """
     keep = keep or []
+    passed = [c for c in ["order_id", "table_id", "customer_per_order", "payment_mode"] if c in parsed.columns]
+    tail = [c for c in ["amount"] if c in parsed.columns]
     # The fold is computed once into a struct column; the next projection
     # only reads its fields, so the array is scanned once per row.
     with_totals = parsed.select(
         *keep,
-        "order_id",
-        "table_id",
-        "customer_per_order",
-        "payment_mode",
+        *passed,
         item_quantity_totals(F.col("items"), menu).alias(_TOTALS),
-        "amount",
+        *tail,
         "timestamp",
     )
     per_item = []
@@ -56,12 +56,9 @@ def widen_orders(
         per_item.append(F.lit(item.price).alias(item.price_column))
     return with_totals.select(
         *keep,
-        "order_id",
-        "table_id",
-        "customer_per_order",
-        "payment_mode",
+        *passed,
         *per_item,
-        "amount",
+        *tail,
         format_epoch(F.col("timestamp"), zone).alias("timestamp_standard"),
     )
 

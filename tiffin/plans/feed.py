@@ -8,7 +8,7 @@ from tiffin.menu import DEFAULT_MENU
 from tiffin.operators import audits, metrics
 from tiffin.operators import parse as parsing
 from tiffin.operators.quality import VALID_JSON_PARSE, rule_counts
-from tiffin.operators.widen import item_quantities_long, wide_orders
+from tiffin.operators.widen import item_quantities_long, wide_orders, widen_orders
 from tiffin.sources.tables import (
     ORDER_FEED,
     OrderTables,
@@ -40,8 +40,7 @@ def parse_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_json_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the valid_json_parse rule keeps and drops."""
-    parsed = parsing.parse_payloads(feed(spark, tables_dir)).select("order_id")
-    return rule_counts(parsed, VALID_JSON_PARSE)
+    return rule_counts(parsing.order_ids(feed(spark, tables_dir)), VALID_JSON_PARSE)
 
 
 def quarantine_invalid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,49 +51,54 @@ def quarantine_invalid_records(spark: SparkSession, tables_dir: str) -> DataFram
     return tables.read_quarantine(spark)
 
 
-def kept_records(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:
-    """Parsed orders of the records rule valid_json_parse keeps, with ``keep`` raw columns."""
-    return parsing.parse_order_records(feed(spark, tables_dir), keep=keep)
+def kept_records(
+    spark: SparkSession, tables_dir: str, keep: list[str], fields: list[str] | None = None
+) -> DataFrame:
+    """Parsed orders of the records rule valid_json_parse keeps, with ``keep``
+    raw columns and the order ``fields`` the job reads."""
+    return parsing.parse_order_records(feed(spark, tables_dir), keep=keep, fields=fields)
 
 
 def order_item_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per kept record and menu item, the item's quantity total, in long form."""
-    kept = kept_records(spark, tables_dir, ["partition", "offset"])
+    kept = kept_records(spark, tables_dir, ["partition", "offset"], ["items"])
     return item_quantities_long(kept, DEFAULT_MENU, keep=["partition", "offset"])
 
 
 def format_order_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each kept order's own time as text in UTC and in local time."""
-    kept = kept_records(spark, tables_dir, ["partition", "offset"])
+    kept = kept_records(spark, tables_dir, ["partition", "offset"], ["timestamp"])
     return audits.format_order_times(kept, LOCAL_ZONE, keep=["partition", "offset"])
 
 
 def off_menu_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item names in kept orders that match no menu item exactly."""
-    return audits.off_menu_items(kept_records(spark, tables_dir, []))
+    return audits.off_menu_items(kept_records(spark, tables_dir, [], ["items"]))
 
 
 def order_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order ids shared by different message bodies."""
-    return audits.order_id_collisions(kept_records(spark, tables_dir, ["value"]))
+    return audits.order_id_collisions(kept_records(spark, tables_dir, ["value"], ["order_id"]))
 
 
 def repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message bodies delivered at more than one topic position."""
-    kept = kept_records(spark, tables_dir, ["value", "topic", "partition", "offset"])
+    kept = kept_records(spark, tables_dir, ["value", "topic", "partition", "offset"], ["order_id"])
     return audits.repeated_deliveries(kept)
 
 
 def approx_distinct_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept records and an estimate of the distinct order ids among them."""
-    return audits.approx_distinct_order_ids(kept_records(spark, tables_dir, []))
+    return audits.approx_distinct_order_ids(kept_records(spark, tables_dir, [], ["order_id"]))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per broker day, kept records that reached the topic over an hour after
     the order's own time, and the longest such delay."""
     kept = parsing.parse_order_records(
-        feed(spark, tables_dir).withColumnRenamed("timestamp", "broker_time"), keep=["broker_time"]
+        feed(spark, tables_dir).withColumnRenamed("timestamp", "broker_time"),
+        keep=["broker_time"],
+        fields=["timestamp"],
     )
     return audits.late_arrivals(kept)
 
@@ -104,8 +108,12 @@ def feed_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide_orders(parsing.parse_order_records(feed(spark, tables_dir)), DEFAULT_MENU)
 
 
+
 def verify_latest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The verification query answered from topic records: every order's
     time, payment mode, amount and two item quantities, newest first."""
     shared_root(spark)  # the sort's input is checkpointed there
-    return metrics.latest_orders(feed_wide(spark, tables_dir), materialize=True)
+    kept = parsing.parse_order_records(
+        feed(spark, tables_dir), fields=["payment_mode", "items", "amount", "timestamp"]
+    )
+    return metrics.latest_orders(widen_orders(kept, DEFAULT_MENU), materialize=True)

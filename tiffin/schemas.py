@@ -32,6 +32,16 @@ ORDER_SCHEMA = T.StructType(
 )
 ORDER_FIELDS = [f.name for f in ORDER_SCHEMA.fields]
 
+
+def order_schema(fields: list[str] | None = None) -> T.StructType:
+    """The order schema restricted to ``fields`` (in schema order); all by default."""
+    if fields is None:
+        return ORDER_SCHEMA
+    unknown = set(fields) - set(ORDER_FIELDS)
+    if unknown:
+        raise ValueError(f"not order fields: {sorted(unknown)}")
+    return T.StructType([f for f in ORDER_SCHEMA.fields if f.name in fields])
+
 # A topic record: the envelope a Kafka source produces, and the raw table's schema.
 RAW_SCHEMA = T.StructType(
     [
