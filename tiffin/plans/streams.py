@@ -129,24 +129,38 @@ def _live(spark: SparkSession, tables_dir: str, job: str, build) -> DataFrame:
     return live.read_live(spark, name)
 
 
-def _wide_stream(records: DataFrame) -> DataFrame:
-    return wide_orders(parsing.parse_order_records(records), DEFAULT_MENU)
+def _wide_stream(records: DataFrame, fields: list[str]) -> DataFrame:
+    """Wide rows of a record stream, parsing only the order ``fields`` a metric reads."""
+    return wide_orders(parsing.parse_order_records(records, fields=fields), DEFAULT_MENU)
 
 
 def stream_total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live revenue and order count over the topic records read so far."""
-    return _live(spark, tables_dir, "stream_total_revenue", lambda r: live.live_total_revenue(_wide_stream(r)))
+    return _live(
+        spark,
+        tables_dir,
+        "stream_total_revenue",
+        lambda r: live.live_total_revenue(_wide_stream(r, ["amount", "timestamp"])),
+    )
 
 
 def stream_payment_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live orders and revenue per payment mode."""
-    return _live(spark, tables_dir, "stream_payment_split", lambda r: live.live_payment_split(_wide_stream(r)))
+    return _live(
+        spark,
+        tables_dir,
+        "stream_payment_split",
+        lambda r: live.live_payment_split(_wide_stream(r, ["payment_mode", "amount", "timestamp"])),
+    )
 
 
 def stream_popular_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live quantity sold per menu item, best sellers first."""
     result = _live(
-        spark, tables_dir, "stream_popular_items", lambda r: live.live_item_sales(_wide_stream(r))
+        spark,
+        tables_dir,
+        "stream_popular_items",
+        lambda r: live.live_item_sales(_wide_stream(r, ["items", "timestamp"])),
     )
     return result.orderBy(F.desc("quantity"), F.asc("item"))
 
