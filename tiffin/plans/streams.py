@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tiffin.menu import DEFAULT_MENU
 from tiffin.operators import parse as parsing
+from tiffin.operators.quality import VALID_ORDER_ID, expect_or_drop
 from tiffin.operators.widen import wide_orders
 from tiffin.schemas import ORDER_SCHEMA, RAW_SCHEMA
 from tiffin.sources.files import read_record_stream
@@ -130,8 +131,14 @@ def _live(spark: SparkSession, tables_dir: str, job: str, build) -> DataFrame:
 
 
 def _wide_stream(records: DataFrame, fields: list[str]) -> DataFrame:
-    """Wide rows of a record stream, parsing only the order ``fields`` a metric reads."""
-    return wide_orders(parsing.parse_order_records(records, fields=fields), DEFAULT_MENU)
+    """Wide rows of a record stream, parsing only the order ``fields`` a
+    metric reads. Without ``items`` no item column is needed, and the
+    columns wide rows pass through unchanged are read straight from the
+    parsed rows that the wide table's rule keeps."""
+    parsed = parsing.parse_order_records(records, fields=fields)
+    if "items" in fields:
+        return wide_orders(parsed, DEFAULT_MENU)
+    return expect_or_drop(parsed, [VALID_ORDER_ID])
 
 
 def stream_total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +147,7 @@ def stream_total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         tables_dir,
         "stream_total_revenue",
-        lambda r: live.live_total_revenue(_wide_stream(r, ["amount", "timestamp"])),
+        lambda r: live.live_total_revenue(_wide_stream(r, ["amount"])),
     )
 
 
@@ -150,7 +157,7 @@ def stream_payment_split(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         tables_dir,
         "stream_payment_split",
-        lambda r: live.live_payment_split(_wide_stream(r, ["payment_mode", "amount", "timestamp"])),
+        lambda r: live.live_payment_split(_wide_stream(r, ["payment_mode", "amount"])),
     )
 
 
