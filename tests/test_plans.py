@@ -54,3 +54,38 @@ def test_draft_assembly_shuffles_lines_once(spark, sf001):
     plan = _plan(drafts.assemble_orders(spark, sf001))
     # one exchange for the line summary and one for the headers' side of the join
     assert plan.count("Exchange hashpartitioning") <= 2
+
+
+AGGREGATING_JOBS = [
+    feed.order_id_collisions, feed.repeated_deliveries, feed.off_menu_items, feed.approx_distinct_order_ids,
+    history.payment_split, history.total_revenue, history.popular_items, drafts.reject_reason_counts,
+]
+
+
+@pytest.mark.parametrize("job", AGGREGATING_JOBS, ids=[j.__name__ for j in AGGREGATING_JOBS])
+def test_every_shuffle_of_an_aggregation_is_pre_aggregated(spark, sf001, job):
+    """A hot key (one order id, one payment mode) must reach the shuffle as
+    one partial row per task, never as all of its rows."""
+    plan = _plan(job(spark, sf001))
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line or "Exchange SinglePartition" in line:
+            below = "\n".join(lines[i + 1 : i + 3])
+            assert "HashAggregate" in below or "ObjectHashAggregate" in below, plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_hot_order_id_is_counted_exactly(spark):
+    from tiffin.operators.audits import order_id_collisions
+    from tiffin.operators.parse import parse_order_records
+    from tiffin.schemas import RAW_SCHEMA
+
+    # made-up records: a third of them share order id 123456 with different bodies
+    rows = []
+    for i in range(300):
+        order_id = 123456 if i % 3 == 0 else 200000 + i
+        body = f'{{"order_id":{order_id},"amount":{i}}}'.encode()
+        rows.append((None, body, "t", i % 6, i, None, 0))
+    raw = spark.createDataFrame(rows, RAW_SCHEMA).repartition(7)
+    got = order_id_collisions(parse_order_records(raw, keep=["value"], fields=["order_id"]))
+    assert [tuple(r) for r in got.collect()] == [(123456, 100, 100)]
