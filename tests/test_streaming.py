@@ -110,3 +110,22 @@ def test_published_messages_parse_back(spark, sf001):
     assert back.where(~F.col("valid")).count() == 0
     back = back.drop("topic", "partition", "offset", "valid", "order_id", "timestamp")
     assert back.exceptAll(accepted).count() == 0 and accepted.exceptAll(back).count() == 0
+
+
+def test_chain_quarantine_and_parsed_partition_the_raw_table(spark, sf001, scratch):
+    topic = os.path.join(scratch, "topic")
+    feed, first, second = _feed_in_two(spark, sf001, topic)
+    first.write.parquet(topic)
+    tables = OrderTables(os.path.join(scratch, "tables"))
+    jobs.run_chain(spark, read_record_stream(spark, topic), tables, quarantine=True, spread_to=4)
+    second.write.mode("append").parquet(topic)
+    run = jobs.run_chain(spark, read_record_stream(spark, topic), tables, quarantine=True, spread_to=4)
+
+    raw = tables.read_raw(spark)
+    quarantined = tables.read_quarantine(spark)
+    assert quarantined.count() + tables.read_parsed(spark).count() == feed.count()
+    assert raw.exceptAll(feed).count() == 0 and feed.exceptAll(raw).count() == 0
+    assert quarantined.exceptAll(raw).count() == 0
+    assert multiset(rows(tables.read_wide(spark, run.wide_path))) == multiset(
+        rows(wide_orders(parse_order_records(feed)))
+    )
