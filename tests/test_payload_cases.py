@@ -8,7 +8,7 @@ from tiffin.menu import DEFAULT_MENU, Menu
 from tiffin.operators.encode import encode_orders
 from tiffin.operators.parse import parse_order_records, parse_payloads
 from tiffin.operators.widen import wide_orders
-from tiffin.schemas import RAW_SCHEMA, wide_columns
+from tiffin.schemas import RAW_SCHEMA, wide_columns, wide_schema
 
 # (payload, kept, Tea_Q, Idli_Q, amount); payloads are made up for the test.
 CASES = [
@@ -81,6 +81,7 @@ def test_wide_columns_and_timestamps(spark):
     )
     wide = wide_orders(parse_order_records(raw))
     assert wide.columns == wide_columns(DEFAULT_MENU)
+    assert [(f.name, f.dataType) for f in wide.schema] == [(f.name, f.dataType) for f in wide_schema()]
     got = sorted(
         (r["timestamp_standard"] or "", r["payment_mode"], r["amount"], r["Masala_Dosa_Q"], r["Coffee_Q"])
         for r in wide.collect()

@@ -5,7 +5,7 @@ streaming plans share it and no row ever goes through Python.
 """
 
 from tiffin.functions.payload import decode_payload, encode_order, is_single_json_object, parse_order
-from tiffin.functions.items import item_quantity_columns, item_quantity_totals, menu_price_columns
+from tiffin.functions.items import item_quantity_totals, menu_price_columns
 from tiffin.functions.times import format_epoch
 from tiffin.functions.typed import parse_typed_quantity
 from tiffin.functions.ids import stable_order_id
@@ -15,7 +15,6 @@ __all__ = [
     "encode_order",
     "format_epoch",
     "is_single_json_object",
-    "item_quantity_columns",
     "item_quantity_totals",
     "menu_price_columns",
     "parse_order",

@@ -39,15 +39,6 @@ def item_quantity_totals(items: Column, menu: Menu = DEFAULT_MENU) -> Column:
     return F.aggregate(items, zero, step)
 
 
-def item_quantity_columns(items: Column, menu: Menu = DEFAULT_MENU) -> list[Column]:
-    """The ``<Item>_Q`` columns, one per menu item, in menu order, never null."""
-    totals = item_quantity_totals(items, menu)
-    return [
-        F.coalesce(totals.getField(i.quantity_column), F.lit(0)).alias(i.quantity_column)
-        for i in menu
-    ]
-
-
 def menu_price_columns(menu: Menu = DEFAULT_MENU) -> list[Column]:
     """The ``<Item>_P`` columns: each item's current menu price as a constant."""
     return [F.lit(i.price).alias(i.price_column) for i in menu]

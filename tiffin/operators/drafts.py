@@ -41,9 +41,6 @@ BAD_DOMAIN = "bad_domain"
 EMPTY_ORDER = "empty_order"
 TOTAL_MISMATCH = "total_mismatch"
 
-HEADER_COLUMNS = ["draft_id", "order_id", "table_id", "customer_per_order", "payment_mode", "timestamp"]
-
-
 def apply_draft_defaults(headers: DataFrame) -> DataFrame:
     """Fill only what was never chosen: table T1, one customer, CASH.
 

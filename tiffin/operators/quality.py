@@ -67,10 +67,3 @@ def rule_counts(df: DataFrame, rule: Expectation) -> DataFrame:
         F.count_if(~ok).alias("dropped"),
     ).select(F.lit(rule.name).alias("rule"), "kept", "dropped")
 
-
-def observed_counts(metrics: dict, rules: Sequence[Expectation]) -> list[tuple[str, int, int]]:
-    """(rule, kept, dropped) tuples from an observation's or a progress report's metrics."""
-    return [
-        (r.name, int(metrics.get(f"{r.name}_kept", 0) or 0), int(metrics.get(f"{r.name}_dropped", 0) or 0))
-        for r in rules
-    ]

@@ -7,8 +7,6 @@ instead of recounting. Every update re-emits the whole, small result.
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -74,5 +72,3 @@ def read_live(spark: SparkSession, name: str) -> DataFrame:
     """The latest complete result of a live metric."""
     return spark.table(name)
 
-
-MetricBuilder = Callable[[DataFrame], DataFrame]
