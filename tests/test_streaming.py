@@ -129,3 +129,22 @@ def test_chain_quarantine_and_parsed_partition_the_raw_table(spark, sf001, scrat
     assert multiset(rows(tables.read_wide(spark, run.wide_path))) == multiset(
         rows(wide_orders(parse_order_records(feed)))
     )
+
+
+def test_registered_tables_carry_descriptions_and_rule_counts(spark, sf001):
+    from tiffin.plans import streams
+
+    wide = streams.raw_to_wide_orders(spark, sf001)
+    parsed = spark.table("restaurant_sales.sales_raw_delta")
+    assert spark.table("restaurant_sales.sales_transformed_mv").count() == wide.count() == parsed.count()
+    for name in ["kafka_raw_bronze", "sales_raw_delta", "sales_transformed_mv"]:
+        assert spark.catalog.getTable(f"restaurant_sales.{name}").description
+    props = {r["key"]: r["value"] for r in spark.sql("SHOW TBLPROPERTIES restaurant_sales.sales_raw_delta").collect()}
+    feed = spark.read.parquet(f"{sf001}/order_feed.parquet")
+    assert int(props["tiffin.rule.valid_json_parse.kept"]) == parsed.count()
+    assert int(props["tiffin.rule.valid_json_parse.dropped"]) == feed.count() - parsed.count()
+
+    draft_jobs.publish_orders(spark, sf001)
+    drafts = spark.table("restaurant_sales.order_drafts")
+    assert drafts.count() == spark.read.parquet(f"{sf001}/draft_headers.parquet").count()
+    assert drafts.where(F.col("reject_reason").isNotNull()).count() > 0

@@ -17,6 +17,7 @@ from tiffin.sources.tables import (
     OrderTables,
     new_run_dir,
     read_table,
+    register_table,
 )
 from tiffin.streaming.jobs import run_chain
 
@@ -92,22 +93,29 @@ def draft_payment_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forms.draft_payment_split(assemble_orders(spark, tables_dir))
 
 
-def publish_assembled(spark: SparkSession, tables_dir: str, topic_dir: str) -> DataFrame:
-    """Assemble drafts and publish the accepted ones as keyless JSON messages
-    to the file-backed topic at ``topic_dir``. Returns the assembled drafts,
-    rejected ones with their reasons (they are not sent). The run's send
-    time is fixed in the plan, so reading the result again gives the same
-    stamps as the published messages."""
-    assembled = forms.assemble_orders(headers(spark, tables_dir), lines(spark, tables_dir))
+def publish_assembled(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, str]:
+    """Assemble drafts and publish the accepted ones as keyless JSON messages.
+
+    Every draft is first written with its outcome to ``<root>/drafts`` and
+    registered as ``restaurant_sales.order_drafts``, so rejected drafts are
+    reported with their reasons instead of being sent, and the assembly runs
+    once. The accepted rows are then encoded from that table and appended
+    to the file-backed topic at ``<root>/topic``. Returns the assembled
+    drafts and the topic folder.
+    """
+    drafts_path = os.path.join(root, "drafts")
+    topic_dir = os.path.join(root, "topic")
+    forms.assemble_orders(headers(spark, tables_dir), lines(spark, tables_dir)).write.parquet(drafts_path)
+    register_table(spark, "order_drafts", drafts_path)
+    assembled = spark.read.parquet(drafts_path)
     messages = encode_orders(forms.accepted_orders(assembled))
     append_records(as_topic_records(messages, ORDER_TOPIC), topic_dir)
-    return assembled
+    return assembled, topic_dir
 
 
 def publish_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every accepted draft as one message; return the messages sent."""
-    topic_dir = os.path.join(new_run_dir(spark, "publish_orders"), "topic")
-    publish_assembled(spark, tables_dir, topic_dir)
+    _, topic_dir = publish_assembled(spark, tables_dir, new_run_dir(spark, "publish_orders"))
     return spark.read.parquet(topic_dir).select("value")
 
 
@@ -115,9 +123,8 @@ def drafts_to_wide_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round trip: assemble and publish drafts, then land, parse, validate and
     widen the published messages; return the wide table."""
     root = new_run_dir(spark, "drafts_to_wide_orders")
-    topic_dir = os.path.join(root, "topic")
-    publish_assembled(spark, tables_dir, topic_dir)
+    _, topic_dir = publish_assembled(spark, tables_dir, root)
     tables = OrderTables(root)
     run = run_chain(spark, read_record_stream(spark, topic_dir), tables, DEFAULT_MENU)
-    register_chain_tables(spark, tables, run.wide_path)
+    register_chain_tables(spark, tables, run)
     return tables.read_wide(spark, run.wide_path)

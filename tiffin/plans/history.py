@@ -15,6 +15,7 @@ from tiffin.sources.tables import (
     new_run_dir,
     read_table,
     register_table,
+    rule_properties,
 )
 
 # The menu after the price change that reprice_wide_orders applies.
@@ -35,8 +36,9 @@ def rebuild_wide_table(
     observation = Observation(VALID_ORDER_ID.name)
     parsed = read_table(spark, tables_dir, ORDER_HISTORY)
     wide_orders(parsed, menu, observation=observation).write.parquet(tables.wide)
-    _ = observation.get  # counts are complete once the write has finished
-    register_table(spark, "sales_transformed_mv", tables.wide)
+    metrics = observation.get  # complete once the write has finished
+    counts = {VALID_ORDER_ID.name: (metrics[f"{VALID_ORDER_ID.name}_kept"], metrics[f"{VALID_ORDER_ID.name}_dropped"])}
+    register_table(spark, "sales_transformed_mv", tables.wide, properties=rule_properties(counts))
     return tables.read_wide(spark)
 
 

@@ -25,6 +25,7 @@ from tiffin.sources.tables import (
     OrderTables,
     new_run_dir,
     register_table,
+    rule_properties,
     table_path,
 )
 from tiffin.streaming import jobs, live
@@ -62,18 +63,22 @@ def raw_to_wide_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the wide table."""
     tables = OrderTables(new_run_dir(spark, "raw_to_wide_orders"))
     run = jobs.run_chain(spark, feed_stream(spark, tables_dir), tables, DEFAULT_MENU, spread_to=cores(spark))
-    register_chain_tables(spark, tables, run.wide_path)
+    register_chain_tables(spark, tables, run)
     return tables.read_wide(spark, run.wide_path)
 
 
-def register_chain_tables(spark: SparkSession, tables: OrderTables, wide_path: str) -> None:
-    """Register the raw, parsed and wide tables with their descriptions."""
-    for name, path in [
-        ("kafka_raw_bronze", tables.raw),
-        ("sales_raw_delta", tables.parsed),
-        ("sales_transformed_mv", wide_path),
-    ]:
-        register_table(spark, name, path, source=tables.format)
+def register_chain_tables(spark: SparkSession, tables: OrderTables, run: jobs.ChainRun) -> None:
+    """Register the raw, parsed and wide tables with their descriptions and
+    the rows each table's quality rule dropped in this run."""
+    parse_rule = {k: v for k, v in run.rule_counts.items() if k == jobs.VALID_JSON_PARSE.name}
+    wide_rule = {k: v for k, v in run.rule_counts.items() if k == jobs.VALID_ORDER_ID.name}
+    register_table(spark, "kafka_raw_bronze", tables.raw, source=tables.format)
+    register_table(
+        spark, "sales_raw_delta", tables.parsed, source=tables.format, properties=rule_properties(parse_rule)
+    )
+    register_table(
+        spark, "sales_transformed_mv", run.wide_path, source=tables.format, properties=rule_properties(wide_rule)
+    )
 
 
 def full_refresh(
@@ -96,8 +101,10 @@ def full_refresh(
     jobs.await_all([parse])
     counts = {jobs.VALID_JSON_PARSE.name: jobs.rule_totals([parse], jobs.VALID_JSON_PARSE)}
     wide_path, counts[jobs.VALID_ORDER_ID.name] = jobs.refresh_wide(spark, fresh, DEFAULT_MENU)
-    register_table(spark, "sales_raw_delta", fresh.parsed, source=fresh.format)
-    register_table(spark, "sales_transformed_mv", wide_path, source=fresh.format)
+    parse_rule = {jobs.VALID_JSON_PARSE.name: counts[jobs.VALID_JSON_PARSE.name]}
+    wide_rule = {jobs.VALID_ORDER_ID.name: counts[jobs.VALID_ORDER_ID.name]}
+    register_table(spark, "sales_raw_delta", fresh.parsed, source=fresh.format, properties=rule_properties(parse_rule))
+    register_table(spark, "sales_transformed_mv", wide_path, source=fresh.format, properties=rule_properties(wide_rule))
     return fresh, wide_path, counts
 
 

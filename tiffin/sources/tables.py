@@ -170,6 +170,7 @@ TABLE_DESCRIPTIONS = {
     "sales_raw_delta": "Parsed orders: one typed row per topic record that has an order id.",
     "sales_transformed_mv": "Wide orders: one flat row per parsed order with a quantity and a price column per menu item.",
     "sales_quarantine": "Topic records the parsing stage drops, unchanged.",
+    "order_drafts": "Assembled order-form drafts with their outcome: accepted ones were published, rejected ones carry a reason and were not sent.",
 }
 
 
@@ -180,12 +181,15 @@ def register_table(
     description: str | None = None,
     database: str = "restaurant_sales",
     source: str = "parquet",
+    properties: dict[str, str] | None = None,
 ) -> str:
     """Expose the table at ``path`` to SQL as ``database.name`` with a description.
 
     The table is external: re-registering or dropping it never touches the
     files. The database, when it has to be created, lives in the shared
-    checkpoint folder. Returns the qualified name.
+    checkpoint folder. ``properties`` become table properties, for example
+    how many rows each quality rule dropped while building the table.
+    Returns the qualified name.
     """
     location = os.path.join(shared_root(spark), "catalog", f"{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
@@ -197,4 +201,16 @@ def register_table(
         source=source,
         description=description or TABLE_DESCRIPTIONS.get(name, ""),
     )
+    if properties:
+        pairs = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({pairs})")
     return f"{database}.{name}"
+
+
+def rule_properties(counts: dict[str, tuple[int, int]]) -> dict[str, str]:
+    """Table properties recording kept and dropped rows per quality rule."""
+    props = {}
+    for rule, (kept, dropped) in counts.items():
+        props[f"tiffin.rule.{rule}.kept"] = str(kept)
+        props[f"tiffin.rule.{rule}.dropped"] = str(dropped)
+    return props
