@@ -21,6 +21,24 @@ from tiffin.sources.tables import (
 )
 from tiffin.streaming.jobs import run_chain
 
+
+__all__ = [
+    "apply_draft_defaults",
+    "parse_typed_quantities",
+    "check_draft_domains",
+    "price_draft_lines",
+    "draft_totals",
+    "nest_order_items",
+    "reject_empty_drafts",
+    "reconcile_draft_totals",
+    "stamp_orders",
+    "reject_reason_counts",
+    "assemble_orders",
+    "publish_orders",
+    "draft_payment_split",
+    "drafts_to_wide_orders",
+]
+
 # Name of the order topic that accepted drafts are published to.
 ORDER_TOPIC = "restaurant-sales"
 

@@ -19,6 +19,22 @@ from tiffin.sources.tables import (
     spread,
 )
 
+
+__all__ = [
+    "verify_latest_orders",
+    "decode_payloads",
+    "parse_payloads",
+    "valid_json_rule_counts",
+    "quarantine_invalid_records",
+    "order_item_quantities",
+    "format_order_times",
+    "off_menu_items",
+    "order_id_collisions",
+    "repeated_deliveries",
+    "approx_distinct_order_ids",
+    "late_arrivals",
+]
+
 # The restaurant's local time zone.
 LOCAL_ZONE = "Asia/Kolkata"
 

@@ -18,6 +18,23 @@ from tiffin.sources.tables import (
     rule_properties,
 )
 
+
+__all__ = [
+    "refresh_wide_orders",
+    "reprice_wide_orders",
+    "total_revenue",
+    "popular_items",
+    "top_items",
+    "payment_split",
+    "latest_orders",
+    "amount_mismatches",
+    "flag_order_domains",
+    "valid_order_id_rule_counts",
+    "encode_orders",
+    "hourly_sales",
+    "revenue_by_table",
+]
+
 # The menu after the price change that reprice_wide_orders applies.
 REPRICED_MENU = DEFAULT_MENU.with_prices({"Tea": 12, "Coffee": 18})
 

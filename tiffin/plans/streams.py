@@ -31,6 +31,19 @@ from tiffin.sources.tables import (
 from tiffin.streaming import jobs, live
 
 
+__all__ = [
+    "land_raw_records",
+    "parse_order_records",
+    "raw_to_wide_orders",
+    "full_refresh_order_tables",
+    "stream_wide_orders",
+    "stream_total_revenue",
+    "stream_popular_items",
+    "stream_payment_split",
+    "stream_valid_json_rule_counts",
+]
+
+
 def feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """order_feed as a stream of topic records."""
     return read_record_stream(spark, table_path(tables_dir, ORDER_FEED))
