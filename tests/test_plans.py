@@ -89,3 +89,20 @@ def test_hot_order_id_is_counted_exactly(spark):
     raw = spark.createDataFrame(rows, RAW_SCHEMA).repartition(7)
     got = order_id_collisions(parse_order_records(raw, keep=["value"], fields=["order_id"]))
     assert [tuple(r) for r in got.collect()] == [(123456, 100, 100)]
+
+
+TIME_JOBS = [history.refresh_wide_orders, history.hourly_sales, feed.late_arrivals, feed.format_order_times]
+
+
+@pytest.mark.parametrize("job", TIME_JOBS, ids=[j.__name__ for j in TIME_JOBS])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, job):
+    def collect():
+        return sorted((tuple(r) for r in job(spark, sf001).collect()), key=repr)
+
+    in_utc = collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        elsewhere = collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert elsewhere == in_utc

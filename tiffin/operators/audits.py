@@ -134,9 +134,11 @@ def late_arrivals(kept: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> Data
     only. ``kept`` has the raw ``timestamp`` (broker time) as ``broker_time``
     and the order's epoch seconds as ``timestamp``.
     """
-    delay = F.unix_seconds(F.col("broker_time")) - F.col("timestamp")
+    broker_seconds = F.unix_seconds(F.col("broker_time"))
+    delay = broker_seconds - F.col("timestamp")
     late = delay > F.lit(late_after)
-    return kept.groupBy(F.date_format(F.col("broker_time"), "yyyy-MM-dd").alias("day")).agg(
+    day = format_epoch(broker_seconds, "UTC", "yyyy-MM-dd")
+    return kept.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(late).alias("late"),
         F.max(F.when(late, delay)).alias("max_delay_seconds"),
