@@ -1,20 +1,39 @@
-"""Rendering epoch seconds as text."""
+"""Rendering epoch seconds as text in an explicit time zone.
+
+Nothing here depends on the session time zone. Epoch seconds become the
+UTC wall clock by plain arithmetic on a zone-less timestamp, are converted
+from UTC (which has no gaps or repeated hours) to the target zone, and are
+written out as text without passing through a zoned timestamp again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-HOUR_FORMAT = "yyyy-MM-dd HH:00:00"
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def wall_clock(seconds: Column, zone: str = "UTC") -> Column:
+    """The wall-clock time in ``zone`` at epoch ``seconds``, as a TIMESTAMP_NTZ."""
+    utc = F.timestamp_add("SECOND", seconds, F.to_timestamp_ntz(F.lit(_EPOCH)))
+    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
+def format_epoch(seconds: Column, zone: str = "UTC") -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` in ``zone`` for epoch seconds. A null stays
+    null; years past 9999 (epoch milliseconds read as seconds) are written
+    with a leading ``+``."""
+    return wall_clock(seconds, zone).cast("string")
+
 
+def format_epoch_hour(seconds: Column, zone: str = "UTC") -> Column:
+    """``yyyy-MM-dd HH:00:00`` in ``zone``: the hour the time falls in."""
+    text = format_epoch(seconds, zone)
+    return F.concat(text.substr(F.lit(1), F.length(text) - 5), F.lit("00:00"))
 
-def format_epoch(seconds: Column, zone: str = "UTC", pattern: str = TIME_FORMAT) -> Column:
-    """Format epoch seconds as ``yyyy-MM-dd HH:mm:ss`` wall-clock time in ``zone``.
 
-    The zone is explicit, so the result does not depend on the session time
-    zone. A null stays null. Values far in the future (epoch milliseconds read
-    as seconds) give five-digit years written with a leading ``+``.
-    """
-    wall_clock = F.convert_timezone(None, F.lit(zone), F.timestamp_seconds(seconds))
-    return F.date_format(wall_clock, pattern)
+def format_epoch_day(seconds: Column, zone: str = "UTC") -> Column:
+    """``yyyy-MM-dd`` in ``zone``: the day the time falls on."""
+    text = format_epoch(seconds, zone)
+    return text.substr(F.lit(1), F.length(text) - 9)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import format_epoch
+from tiffin.functions.times import format_epoch, format_epoch_day
 from tiffin.menu import DEFAULT_MENU, PARTY_SIZE_RANGE, PAYMENT_MODES, TABLE_IDS, Menu
 
 QUANTITY_LIMITS = (1, 50)
@@ -137,7 +137,7 @@ def late_arrivals(kept: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> Data
     broker_seconds = F.unix_seconds(F.col("broker_time"))
     delay = broker_seconds - F.col("timestamp")
     late = delay > F.lit(late_after)
-    day = format_epoch(broker_seconds, "UTC", "yyyy-MM-dd")
+    day = format_epoch_day(broker_seconds, "UTC")
     return kept.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(late).alias("late"),

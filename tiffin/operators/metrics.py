@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import HOUR_FORMAT, format_epoch
+from tiffin.functions.times import format_epoch_hour
 from tiffin.menu import DEFAULT_MENU, Menu
 
 
@@ -106,7 +106,7 @@ def hourly_sales(parsed: DataFrame, zone: str = "UTC") -> DataFrame:
 
     Takes parsed orders, since the wide table keeps only the rendered time.
     """
-    hour = format_epoch(F.col("timestamp"), zone, HOUR_FORMAT)
+    hour = format_epoch_hour(F.col("timestamp"), zone)
     return parsed.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(F.col("amount").cast("bigint")).alias("revenue"),
