@@ -114,3 +114,35 @@ def wide_row(order: tuple) -> tuple:
     for item in DEFAULT_MENU:
         cols += [item_quantity(items, item.name), item.price]
     return tuple(cols + [amount, format_seconds(timestamp)])
+
+
+def drop_reason(value: bytes | None) -> str | None:
+    """Why rule valid_json_parse drops a record, or None when it is kept."""
+    if parse(value)[0] is not None:
+        return None
+    if value is None:
+        return "null_value"
+    if len(value) == 0:
+        return "empty_value"
+    try:
+        text = bytes(value).decode("utf-8")
+    except UnicodeDecodeError:
+        return "not_utf8"
+    try:
+        obj = json.loads(text, parse_constant=_reject_constant)
+    except ValueError:
+        return "not_json"
+    if not isinstance(obj, dict):
+        return "not_object"
+    if "order_id" not in obj:
+        return "order_id_missing"
+    oid = obj["order_id"]
+    if oid is None:
+        return "order_id_null"
+    if isinstance(oid, str):
+        return "order_id_quoted"
+    if isinstance(oid, float):
+        return "order_id_not_whole"
+    if type(oid) is int:
+        return "order_id_out_of_range"
+    return "order_id_wrong_type"

@@ -178,3 +178,9 @@ def test_chain_jobs_keep_every_record(spark, tables_dir, records, kept):
     assert multiset(wide) == multiset([bf.wide_row(order) for _, order in kept])
     rebuilt = rows(streams.full_refresh_order_tables(spark, tables_dir))
     assert multiset(rebuilt) == multiset(wide)
+
+
+def test_quarantine_reasons(spark, tables_dir, records):
+    reasons = Counter(bf.drop_reason(r["value"]) for r in records)
+    reasons.pop(None, None)
+    assert multiset(rows(feed.quarantine_reasons(spark, tables_dir))) == multiset(list(reasons.items()))

@@ -129,3 +129,34 @@ def test_custom_menu_reprices_every_row(spark):
     menu = DEFAULT_MENU.with_prices({"Tea": 12})
     [row] = wide_orders(parse_order_records(raw), menu).collect()
     assert (row["Tea_Q"], row["Tea_P"], row["Coffee_P"]) == (3, 12, 15)
+
+
+def test_drop_reasons_for_each_kind_of_bad_record(spark):
+    from tiffin.operators.audits import drop_reasons
+
+    # made-up message bodies, one per reason
+    bodies = {
+        None: "null_value",
+        "": "empty_value",
+        '{"order_id":6,"items":[{"name":"Te': "not_json",
+        "\ufeff{\"order_id\":5}": "not_json",
+        "{'order_id':22}": "not_json",
+        '{"order_id":19} trailing': "not_json",
+        '[{"order_id":7}]': "not_object",
+        '"just a string"': "not_object",
+        '{"ORDER_ID":8}': "order_id_missing",
+        '{"order_id":null}': "order_id_null",
+        '{"order_id":"4"}': "order_id_quoted",
+        '{"order_id":20.0}': "order_id_not_whole",
+        '{"order_id":1e2}': "order_id_not_whole",
+        '{"order_id":3000000000}': "order_id_out_of_range",
+        '{"order_id":true}': "order_id_wrong_type",
+        '{"order_id":{"a":1}}': "order_id_wrong_type",
+        '{"order_id":1}': None,
+    }
+    raw = _raw(spark, list(bodies))
+    got = {r["offset"]: r["reason"] for r in drop_reasons(raw, keep=["offset"]).collect()}
+    for offset, (body, reason) in enumerate(bodies.items()):
+        assert got.get(offset) == reason, body
+    bad_bytes = spark.createDataFrame([(None, bytearray(b"\xf5\x00\xff\x11"), "t", 0, 0, None, 0)], RAW_SCHEMA)
+    assert [r["reason"] for r in drop_reasons(bad_bytes).collect()] == ["not_utf8"]

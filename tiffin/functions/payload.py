@@ -40,10 +40,20 @@ def is_single_json_object(text: Column) -> Column:
     when ``R`` is blank, so the two counts reject cut-off text and any
     trailing content. The first non-blank character pins ``V`` to an object.
     """
-    first_is_brace = F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
+    return F.coalesce(starts_an_object(text) & is_single_json_value(text), F.lit(False))
+
+
+def is_single_json_value(text: Column) -> Column:
+    """True when ``text`` is exactly one complete JSON value of any kind
+    (see :func:`is_single_json_object`); null for null text."""
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     nothing_after = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.coalesce(first_is_brace & alone & nothing_after, F.lit(False))
+    return F.coalesce(alone & nothing_after, F.lit(False))
+
+
+def starts_an_object(text: Column) -> Column:
+    """True when the first character after JSON white space is ``{``."""
+    return F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
 
 
 def parse_order(text: Column, schema: StructType = ORDER_SCHEMA) -> Column:

@@ -9,8 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.payload import (
+    STRICT_JSON_OPTIONS,
+    decode_payload,
+    is_single_json_value,
+    starts_an_object,
+)
 from tiffin.functions.times import format_epoch, format_epoch_day
 from tiffin.menu import DEFAULT_MENU, PARTY_SIZE_RANGE, PAYMENT_MODES, TABLE_IDS, Menu
+from tiffin.operators.parse import invalid_records
 
 QUANTITY_LIMITS = (1, 50)
 
@@ -143,3 +150,55 @@ def late_arrivals(kept: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> Data
         F.count_if(late).alias("late"),
         F.max(F.when(late, delay)).alias("max_delay_seconds"),
     )
+
+
+# Why rule valid_json_parse drops a record, checked in this order.
+DROP_REASONS = [
+    "null_value",
+    "empty_value",
+    "not_utf8",
+    "not_json",
+    "not_object",
+    "order_id_missing",
+    "order_id_null",
+    "order_id_quoted",
+    "order_id_not_whole",
+    "order_id_out_of_range",
+    "order_id_wrong_type",
+]
+
+
+def drop_reasons(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """For each record rule valid_json_parse drops: ``keep`` raw columns and
+    ``reason``, the first of :data:`DROP_REASONS` that applies.
+
+    The id's JSON type comes from parsing it as a VARIANT; a key that is
+    present but cannot be read strictly (single quotes, NaN) counts as not
+    JSON, as the strict parser rejects the whole text.
+    """
+    keep = keep or []
+    value = F.col("value")
+    text = decode_payload(value)
+    id_as_variant = F.from_json(text, "order_id variant", STRICT_JSON_OPTIONS).getField("order_id")
+    id_type = F.schema_of_variant(id_as_variant)
+    has_id_key = F.array_contains(F.json_object_keys(text), F.lit("order_id"))
+    reason = (
+        F.when(value.isNull(), F.lit("null_value"))
+        .when(F.length(value) == 0, F.lit("empty_value"))
+        .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
+        .when(~is_single_json_value(text), F.lit("not_json"))
+        .when(~starts_an_object(text), F.lit("not_object"))
+        .when(~F.coalesce(has_id_key, F.lit(False)), F.lit("order_id_missing"))
+        .when(id_as_variant.isNull(), F.lit("not_json"))
+        .when(id_type == "VOID", F.lit("order_id_null"))
+        .when(id_type == "STRING", F.lit("order_id_quoted"))
+        .when(id_type.startswith("DECIMAL") | id_type.isin("DOUBLE", "FLOAT"), F.lit("order_id_not_whole"))
+        .when(id_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("order_id_out_of_range"))
+        .otherwise(F.lit("order_id_wrong_type"))
+    )
+    return invalid_records(raw).select(*keep, reason.alias("reason"))
+
+
+def drop_reason_counts(raw: DataFrame) -> DataFrame:
+    """Records dropped by rule valid_json_parse, per reason."""
+    return drop_reasons(raw).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))

@@ -33,6 +33,7 @@ __all__ = [
     "repeated_deliveries",
     "approx_distinct_order_ids",
     "late_arrivals",
+    "quarantine_reasons",
 ]
 
 # The restaurant's local time zone.
@@ -67,6 +68,14 @@ def quarantine_invalid_records(spark: SparkSession, tables_dir: str) -> DataFram
     return tables.read_quarantine(spark)
 
 
+def quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records the parsing stage drops, counted by why: null or empty value,
+    bytes that are not UTF-8, text that is not one JSON value, JSON that is
+    not an object, or an order id that is missing, null, quoted, fractional,
+    out of range or of another type."""
+    return audits.drop_reason_counts(feed(spark, tables_dir))
+
+
 def kept_records(
     spark: SparkSession, tables_dir: str, keep: list[str], fields: list[str] | None = None
 ) -> DataFrame:
