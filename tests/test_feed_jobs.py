@@ -169,6 +169,10 @@ def test_live_metrics_equal_batch_metrics(spark, tables_dir):
     )
     assert rows(streams.stream_popular_items(spark, tables_dir)) == rows(metrics.popular_items(wide))
     assert rows(streams.stream_total_revenue(spark, tables_dir)) == rows(metrics.total_revenue(wide))
+    parsed = feed.kept_records(spark, tables_dir, [], ["amount", "timestamp"])
+    assert multiset(rows(streams.stream_hourly_sales(spark, tables_dir))) == multiset(
+        rows(metrics.hourly_sales(parsed))
+    )
 
 
 def test_chain_jobs_keep_every_record(spark, tables_dir, records, kept):

@@ -41,6 +41,7 @@ __all__ = [
     "stream_popular_items",
     "stream_payment_split",
     "stream_valid_json_rule_counts",
+    "stream_hourly_sales",
 ]
 
 
@@ -192,6 +193,16 @@ def stream_popular_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.orderBy(F.desc("quantity"), F.asc("item"))
 
 
+def stream_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live orders and revenue per hour of the orders' own clock (UTC)."""
+    return _live(
+        spark,
+        tables_dir,
+        "stream_hourly_sales",
+        lambda r: live.live_hourly_sales(_wide_stream(r, ["amount", "timestamp"])),
+    )
+
+
 def stream_valid_json_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running kept and dropped counts of rule valid_json_parse."""
     return _live(spark, tables_dir, "stream_valid_json_rule_counts", live.live_rule_counts)

@@ -50,6 +50,13 @@ def live_item_sales(wide: DataFrame, menu: Menu = DEFAULT_MENU) -> DataFrame:
     return metrics.item_sales(wide, menu)
 
 
+def live_hourly_sales(parsed: DataFrame) -> DataFrame:
+    """Orders and revenue per hour of the orders' own clock (UTC). State is
+    one row per hour, so no watermark is needed and late records always
+    count."""
+    return metrics.hourly_sales(parsed)
+
+
 def live_rule_counts(records: DataFrame, rule: Expectation = VALID_JSON_PARSE) -> DataFrame:
     """Running kept and dropped counts of a parsing rule over topic records.
 
