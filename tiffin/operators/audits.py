@@ -88,9 +88,12 @@ def order_id_collisions(kept: DataFrame) -> DataFrame:
     ``kept`` has ``order_id`` and the raw ``value`` bytes. The first
     aggregation is keyed by (id, body), so a hot id is spread over many
     tasks and exact copies collapse map-side before any shuffle; the second
-    one only counts small rows per id.
+    one only counts small rows per id. Bodies are compared by their SHA-256
+    digest, so the shuffle carries 32 bytes per body instead of the body
+    itself; two different bodies sharing a digest is not a practical concern.
     """
-    per_body = kept.groupBy("order_id", "value").agg(F.count(F.lit(1)).alias("n"))
+    digest = F.unhex(F.sha2(F.col("value"), 256))
+    per_body = kept.groupBy("order_id", digest.alias("body")).agg(F.count(F.lit(1)).alias("n"))
     return (
         per_body.groupBy("order_id")
         .agg(F.sum("n").alias("records"), F.count(F.lit(1)).alias("payloads"))
