@@ -62,6 +62,15 @@ def test_verify_latest_orders(spark, tables_dir, kept):
         w = bf.wide_row(order)
         want.append((w[25], w[3], w[24], w[4], w[18]))
     assert multiset(got) == multiset(want)
+
+    def key(r):
+        return (
+            r[0] is None,
+            tuple(-ord(c) for c in r[0]) if r[0] is not None else (),
+            *[(v is not None, v) for v in r[1:]],
+        )
+
+    assert got == sorted(want, key=key)
     times = [g[0] for g in got]
     present = [t for t in times if t is not None]
     assert times == present + [None] * (len(times) - len(present))

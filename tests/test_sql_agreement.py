@@ -54,8 +54,7 @@ def test_ordered_results_match_sql(spark, tables_dir, name, job, sql):
 
 def test_latest_orders_order_and_rows(spark, tables_dir):
     got = rows(history.latest_orders(spark, tables_dir))
-    want = duck_rows(tables_dir, history_sql.LATEST_ORDERS_SQL)
-    assert multiset(got) == multiset(want)
+    assert got == duck_rows(tables_dir, history_sql.LATEST_ORDERS_SQL)
     times = [r[0] for r in got]
     present = [t for t in times if t is not None]
     assert times == present + [None] * (len(times) - len(present))

@@ -78,10 +78,11 @@ def latest_orders(
     """Time, payment mode, amount and two item quantities of every order,
     newest first by ``timestamp_standard`` compared as text, nulls last.
 
-    Rows with equal times come in no defined order. A hidden tie-breaker
-    joins the sort key so that a time shared by very many rows (nulls, or
-    one busy second) is spread across range partitions instead of landing
-    in one task.
+    Rows with equal times are ordered by the other columns (ascending,
+    nulls first), so the order is fully determined by the values shown. A
+    hidden row id ends the sort key, so that a time shared by very many
+    identical rows (nulls, or one busy second) is still spread across range
+    partitions instead of landing in one task.
 
     A global sort reads its input twice: once to sample range boundaries,
     once to shuffle. With ``materialize`` the few sorted columns are first
@@ -97,27 +98,6 @@ def latest_orders(
     )
     if materialize:
         selected = selected.checkpoint(eager=True)
-    return selected.orderBy(F.desc_nulls_last("timestamp_standard"), F.asc("__tie")).drop("__tie")
-
-
-def hourly_sales(parsed: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Orders and revenue per hour of the order's own clock (``hour`` as
-    ``yyyy-MM-dd HH:00:00`` in ``zone``; null times form their own group).
-
-    Takes parsed orders, since the wide table keeps only the rendered time.
-    """
-    hour = format_epoch_hour(F.col("timestamp"), zone)
-    return parsed.groupBy(hour.alias("hour")).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum(F.col("amount").cast("bigint")).alias("revenue"),
-    )
-
-
-def table_split(wide: DataFrame) -> DataFrame:
-    """Orders, revenue and guests (sum of party sizes) per dining table,
-    compared exactly; null is its own group."""
-    return wide.groupBy("table_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum(F.col("amount").cast("bigint")).alias("revenue"),
-        F.sum(F.col("customer_per_order").cast("bigint")).alias("guests"),
-    )
+    order = [F.desc_nulls_last("timestamp_standard")]
+    order += [F.asc_nulls_first(c) for c in ["payment_mode", "amount", *item_columns]]
+    return selected.orderBy(*order, F.asc("__tie")).drop("__tie")

@@ -90,7 +90,9 @@ FROM wide GROUP BY payment_mode"""
 
 LATEST_ORDERS_SQL = f"""WITH {wide_ctes()}
 SELECT timestamp_standard, payment_mode, amount, Masala_Dosa_Q, Coffee_Q
-FROM wide ORDER BY timestamp_standard DESC NULLS LAST"""
+FROM wide
+ORDER BY timestamp_standard DESC NULLS LAST, payment_mode ASC NULLS FIRST, amount ASC NULLS FIRST,
+  Masala_Dosa_Q ASC NULLS FIRST, Coffee_Q ASC NULLS FIRST"""
 
 _ITEMS_TOTAL = " + ".join(
     f"CAST({i.quantity_column} AS BIGINT) * {i.price_column}" for i in DEFAULT_MENU
