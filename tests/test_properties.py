@@ -95,3 +95,63 @@ def test_accepted_amounts_equal_items_at_menu_prices(spark, drafts):
             assert positions == sorted(positions)
     accepted = accepted_orders(assemble_orders(headers, lines, now=0))
     assert accepted.where(F.col("order_id").isNull() | F.col("timestamp").isNull()).count() == 0
+
+
+JSON_ORDER = st.fixed_dictionaries(
+    {},
+    optional={
+        "order_id": st.one_of(INT32, st.integers(2**31, 2**40), st.none(), st.text(max_size=3), st.floats(allow_nan=False, allow_infinity=False)),
+        "table_id": st.one_of(st.text(max_size=4), st.none()),
+        "amount": st.one_of(INT32, st.none()),
+        "items": st.one_of(
+            st.none(),
+            st.lists(
+                st.one_of(
+                    st.none(),
+                    st.fixed_dictionaries(
+                        {}, optional={"name": NAMES, "quantity": st.one_of(SMALL, st.floats(-3, 3)), "price": SMALL}
+                    ),
+                ),
+                max_size=4,
+            ),
+        ),
+        "timestamp": st.one_of(st.integers(0, 2**40), st.none()),
+        "note": st.text(max_size=6),
+    },
+)
+
+
+def _mutate(text: str, how: int, where: float) -> str:
+    cut = int(len(text) * where)
+    if how == 0:
+        return text
+    if how == 1:
+        return text[:cut]  # cut off
+    if how == 2:
+        return text + [" x", "}", "]}", ",0]}", "{}", " \\n "][cut % 6]  # trailing content or blanks
+    if how == 3:
+        return "\\ufeff" + text  # byte-order mark
+    if how == 4:
+        return text.replace('"', "'")  # single quotes
+    if how == 5:
+        return text.replace("1", "NaN", 1)
+    return " \\t" + text + "\\r\\n"
+
+
+@SETTINGS
+@given(st.lists(st.tuples(JSON_ORDER, st.integers(0, 6), st.floats(0, 1), st.booleans()), min_size=1, max_size=25))
+def test_parsing_matches_a_strict_json_reader(spark, messages):
+    import json
+
+    bodies = []
+    for order, how, where, spaced in messages:
+        text = json.dumps(order, separators=(", ", ": ") if spaced else (",", ":"), ensure_ascii=spaced)
+        bodies.append(_mutate(text, how, where).encode("utf-8"))
+    raw = spark.createDataFrame(
+        [(None, b, "t", 0, i, None, 0) for i, b in enumerate(bodies)], RAW_SCHEMA
+    )
+    got = {r["offset"]: normalize(r) for r in parse_payloads(raw).collect()}
+    for i, body in enumerate(bodies):
+        want = bf.parse(body)
+        assert got[i][3:10] == want, body
+        assert got[i][10] is (want[0] is not None), body
