@@ -123,8 +123,9 @@ def publish_assembled(spark: SparkSession, tables_dir: str, root: str) -> tuple[
     """
     drafts_path = os.path.join(root, "drafts")
     topic_dir = os.path.join(root, "topic")
-    forms.assemble_orders(headers(spark, tables_dir), lines(spark, tables_dir)).write.parquet(drafts_path)
-    register_table(spark, "order_drafts", drafts_path)
+    assembled = forms.assemble_orders(headers(spark, tables_dir), lines(spark, tables_dir))
+    assembled.write.parquet(drafts_path)
+    register_table(spark, "order_drafts", drafts_path, schema=assembled.schema)
     assembled = spark.read.parquet(drafts_path)
     messages = encode_orders(forms.accepted_orders(assembled))
     append_records(as_topic_records(messages, ORDER_TOPIC), topic_dir)

@@ -9,6 +9,7 @@ from tiffin.operators import audits, metrics
 from tiffin.operators import parse as parsing
 from tiffin.operators.quality import VALID_JSON_PARSE, rule_counts
 from tiffin.operators.widen import item_quantities_long, wide_orders, widen_orders
+from tiffin.schemas import RAW_SCHEMA
 from tiffin.sources.tables import (
     ORDER_FEED,
     OrderTables,
@@ -64,7 +65,7 @@ def quarantine_invalid_records(spark: SparkSession, tables_dir: str) -> DataFram
     """Write the records parsing drops, unchanged, to their own table; return it."""
     tables = OrderTables(new_run_dir(spark, "quarantine_invalid_records"))
     parsing.invalid_records(feed(spark, tables_dir)).write.parquet(tables.quarantine)
-    register_table(spark, "sales_quarantine", tables.quarantine)
+    register_table(spark, "sales_quarantine", tables.quarantine, schema=RAW_SCHEMA)
     return tables.read_quarantine(spark)
 
 

@@ -9,6 +9,7 @@ from tiffin.operators import audits, metrics
 from tiffin.operators.encode import encode_orders as encode_order_rows
 from tiffin.operators.quality import VALID_ORDER_ID, expect_or_drop, rule_counts
 from tiffin.operators.widen import wide_orders
+from tiffin.schemas import wide_schema
 from tiffin.sources.tables import (
     ORDER_HISTORY,
     OrderTables,
@@ -55,7 +56,9 @@ def rebuild_wide_table(
     wide_orders(parsed, menu, observation=observation).write.parquet(tables.wide)
     metrics = observation.get  # complete once the write has finished
     counts = {VALID_ORDER_ID.name: (metrics[f"{VALID_ORDER_ID.name}_kept"], metrics[f"{VALID_ORDER_ID.name}_dropped"])}
-    register_table(spark, "sales_transformed_mv", tables.wide, properties=rule_properties(counts))
+    register_table(
+        spark, "sales_transformed_mv", tables.wide, properties=rule_properties(counts), schema=wide_schema(menu)
+    )
     return tables.read_wide(spark)
 
 

@@ -17,7 +17,7 @@ from tiffin.menu import DEFAULT_MENU
 from tiffin.operators import parse as parsing
 from tiffin.operators.quality import VALID_ORDER_ID, expect_or_drop
 from tiffin.operators.widen import wide_orders
-from tiffin.schemas import ORDER_SCHEMA, RAW_SCHEMA
+from tiffin.schemas import ORDER_SCHEMA, RAW_SCHEMA, wide_schema
 from tiffin.sources.files import read_record_stream
 from tiffin.sources.tables import (
     ORDER_FEED,
@@ -59,7 +59,7 @@ def land_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every topic record unchanged in the raw table; return the table."""
     tables = OrderTables(new_run_dir(spark, "land_raw_records"))
     jobs.await_all([jobs.land_raw(feed_stream(spark, tables_dir), tables)])
-    register_table(spark, "kafka_raw_bronze", tables.raw)
+    register_table(spark, "kafka_raw_bronze", tables.raw, schema=RAW_SCHEMA)
     return tables.read_raw(spark)
 
 
@@ -68,7 +68,7 @@ def parse_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     table; return the table."""
     tables = OrderTables(new_run_dir(spark, "parse_order_records"))
     jobs.await_all([jobs.append_parsed(feed_stream(spark, tables_dir), tables, spread_to=cores(spark))])
-    register_table(spark, "sales_raw_delta", tables.parsed)
+    register_table(spark, "sales_raw_delta", tables.parsed, schema=ORDER_SCHEMA)
     return tables.read_parsed(spark)
 
 
@@ -86,12 +86,22 @@ def register_chain_tables(spark: SparkSession, tables: OrderTables, run: jobs.Ch
     the rows each table's quality rule dropped in this run."""
     parse_rule = {k: v for k, v in run.rule_counts.items() if k == jobs.VALID_JSON_PARSE.name}
     wide_rule = {k: v for k, v in run.rule_counts.items() if k == jobs.VALID_ORDER_ID.name}
-    register_table(spark, "kafka_raw_bronze", tables.raw, source=tables.format)
+    register_table(spark, "kafka_raw_bronze", tables.raw, source=tables.format, schema=RAW_SCHEMA)
     register_table(
-        spark, "sales_raw_delta", tables.parsed, source=tables.format, properties=rule_properties(parse_rule)
+        spark,
+        "sales_raw_delta",
+        tables.parsed,
+        source=tables.format,
+        properties=rule_properties(parse_rule),
+        schema=ORDER_SCHEMA,
     )
     register_table(
-        spark, "sales_transformed_mv", run.wide_path, source=tables.format, properties=rule_properties(wide_rule)
+        spark,
+        "sales_transformed_mv",
+        run.wide_path,
+        source=tables.format,
+        properties=rule_properties(wide_rule),
+        schema=wide_schema(DEFAULT_MENU),
     )
 
 
@@ -117,8 +127,22 @@ def full_refresh(
     wide_path, counts[jobs.VALID_ORDER_ID.name] = jobs.refresh_wide(spark, fresh, DEFAULT_MENU)
     parse_rule = {jobs.VALID_JSON_PARSE.name: counts[jobs.VALID_JSON_PARSE.name]}
     wide_rule = {jobs.VALID_ORDER_ID.name: counts[jobs.VALID_ORDER_ID.name]}
-    register_table(spark, "sales_raw_delta", fresh.parsed, source=fresh.format, properties=rule_properties(parse_rule))
-    register_table(spark, "sales_transformed_mv", wide_path, source=fresh.format, properties=rule_properties(wide_rule))
+    register_table(
+        spark,
+        "sales_raw_delta",
+        fresh.parsed,
+        source=fresh.format,
+        properties=rule_properties(parse_rule),
+        schema=ORDER_SCHEMA,
+    )
+    register_table(
+        spark,
+        "sales_transformed_mv",
+        wide_path,
+        source=fresh.format,
+        properties=rule_properties(wide_rule),
+        schema=wide_schema(DEFAULT_MENU),
+    )
     return fresh, wide_path, counts
 
 
@@ -138,7 +162,7 @@ def stream_wide_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = OrderTables(new_run_dir(spark, "stream_wide_orders"))
     parsed = jobs.read_table_stream(spark, table_path(tables_dir, ORDER_HISTORY), ORDER_SCHEMA)
     jobs.await_all([jobs.append_wide(parsed, tables, DEFAULT_MENU)])
-    register_table(spark, "sales_transformed_mv", tables.wide)
+    register_table(spark, "sales_transformed_mv", tables.wide, schema=wide_schema(DEFAULT_MENU))
     return tables.read_wide(spark)
 
 

@@ -13,6 +13,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tiffin.schemas import ORDER_SCHEMA, RAW_SCHEMA
 
@@ -182,24 +183,32 @@ def register_table(
     database: str = "restaurant_sales",
     source: str = "parquet",
     properties: dict[str, str] | None = None,
+    schema: StructType | None = None,
 ) -> str:
     """Expose the table at ``path`` to SQL as ``database.name`` with a description.
 
     The table is external: re-registering or dropping it never touches the
     files. The database, when it has to be created, lives in the shared
     checkpoint folder. ``properties`` become table properties, for example
-    how many rows each quality rule dropped while building the table.
-    Returns the qualified name.
+    how many rows each quality rule dropped while building the table. A
+    known ``schema`` spares reading the files to infer it. Returns the
+    qualified name.
     """
-    location = os.path.join(shared_root(spark), "catalog", f"{database}.db")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    catalog = spark.catalog
+    if not catalog.databaseExists(database):
+        location = os.path.join(shared_root(spark), "catalog", f"{database}.db")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     qualified = f"`{database}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.catalog.createTable(
+    if catalog.tableExists(f"{database}.{name}"):
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    options = {"path": path}
+    if schema is not None:
+        options["schema"] = schema
+    catalog.createTable(
         f"{database}.{name}",
-        path=path,
         source=source,
         description=description or TABLE_DESCRIPTIONS.get(name, ""),
+        **options,
     )
     if properties:
         pairs = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
