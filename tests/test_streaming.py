@@ -148,3 +148,28 @@ def test_registered_tables_carry_descriptions_and_rule_counts(spark, sf001):
     drafts = spark.table("restaurant_sales.order_drafts")
     assert drafts.count() == spark.read.parquet(f"{sf001}/draft_headers.parquet").count()
     assert drafts.where(F.col("reject_reason").isNotNull()).count() > 0
+
+
+def test_continuous_chain_keeps_tables_current(spark, sf001, scratch):
+    topic = os.path.join(scratch, "topic")
+    feed, first, second = _feed_in_two(spark, sf001, topic)
+    first.write.parquet(topic)
+    tables = OrderTables(os.path.join(scratch, "tables"))
+    run = jobs.run_chain(
+        spark, read_record_stream(spark, topic), tables, trigger={"processingTime": "1 second"}, spread_to=4
+    )
+    try:
+        assert len(run.queries) == 3 and all(q.isActive for q in run.queries)
+        second.write.mode("append").parquet(topic)
+        # drain stage by stage: each stage reads the table the previous one writes
+        for q in run.queries:
+            q.processAllAvailable()
+        for q in run.queries:
+            q.processAllAvailable()
+    finally:
+        for q in run.queries:
+            q.stop()
+    batch_parsed = parse_order_records(feed)
+    assert multiset(rows(tables.read_raw(spark))) == multiset(rows(feed))
+    assert multiset(rows(tables.read_parsed(spark))) == multiset(rows(batch_parsed))
+    assert multiset(rows(tables.read_wide(spark))) == multiset(rows(wide_orders(batch_parsed)))
