@@ -48,14 +48,16 @@ def history_wide(spark: SparkSession, tables_dir: str, menu: Menu = DEFAULT_MENU
 def rebuild_wide_table(
     spark: SparkSession, tables_dir: str, menu: Menu = DEFAULT_MENU, job: str = "refresh_wide_orders"
 ) -> DataFrame:
-    """Overwrite the wide table with the wide rows of order_history, count
-    what valid_order_id drops, register the table, and return it."""
+    """Rebuild the wide table from order_history into a fresh folder, count
+    what valid_order_id drops, point the registered table at the new
+    folder (with the counts as table properties), and return it."""
     tables = OrderTables(new_run_dir(spark, job))
     observation = Observation(VALID_ORDER_ID.name)
     parsed = read_table(spark, tables_dir, ORDER_HISTORY)
     wide_orders(parsed, menu, observation=observation).write.parquet(tables.wide)
-    metrics = observation.get  # complete once the write has finished
-    counts = {VALID_ORDER_ID.name: (metrics[f"{VALID_ORDER_ID.name}_kept"], metrics[f"{VALID_ORDER_ID.name}_dropped"])}
+    observed = observation.get  # complete once the write has finished
+    rule = VALID_ORDER_ID.name
+    counts = {rule: (observed[f"{rule}_kept"], observed[f"{rule}_dropped"])}
     register_table(
         spark, "sales_transformed_mv", tables.wide, properties=rule_properties(counts), schema=wide_schema(menu)
     )
