@@ -97,6 +97,7 @@ def test_accepted_amounts_equal_items_at_menu_prices(spark, drafts):
     assert accepted.where(F.col("order_id").isNull() | F.col("timestamp").isNull()).count() == 0
 
 
+# Generated order messages, made up for the test.
 JSON_ORDER = st.fixed_dictionaries(
     {},
     optional={
@@ -122,6 +123,7 @@ JSON_ORDER = st.fixed_dictionaries(
 
 
 def _mutate(text: str, how: int, where: float) -> str:
+    """Corrupt a generated message on purpose; all of it is made up for the test."""
     cut = int(len(text) * where)
     if how == 0:
         return text
