@@ -12,7 +12,7 @@ from tiffin.schemas import DRAFT_HEADER_SCHEMA, DRAFT_LINE_SCHEMA
 
 NOW = 1_750_000_000
 
-# draft_id: (header fields, lines, expected draft_total, expected reason)
+# draft_id: (header fields, lines, expected draft_total, expected reason); drafts made up for the test
 DRAFTS = {
     1: (("T4", 2, "UPI"), [("Coffee", "1"), ("Masala Dosa", "2"), ("Tea", "0")], 155, None),
     2: ((None, None, None), [("Tea", "1")], 10, None),

@@ -8,6 +8,7 @@ from tiffin.operators.metrics import popular_items
 from tiffin.operators.widen import wide_orders
 from tiffin.schemas import DRAFT_HEADER_SCHEMA, DRAFT_LINE_SCHEMA, ORDER_SCHEMA, wide_columns
 
+# A menu made up for the test.
 SMALL_MENU = Menu([("Vada Pav", 30), ("Chai", 12), ("Filter Coffee", 20)])
 
 
