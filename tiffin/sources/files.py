@@ -19,9 +19,12 @@ def stream_path(path: str) -> str:
     """A path the file stream source accepts for ``path``.
 
     The source streams folders and globs. A single file is given as a glob
-    that matches only that file (its last character as a one-letter class).
+    that matches only that file (its last character as a one-letter class),
+    which needs a path free of glob characters.
     """
     if os.path.isfile(path):
+        if any(c in path for c in "*?[]{}\\"):
+            raise ValueError(f"stream a folder instead of a file whose path has glob characters: {path}")
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
