@@ -20,7 +20,8 @@ def stream_path(path: str) -> str:
 
     The source streams folders and globs. A single file is given as a glob
     that matches only that file (its last character as a one-letter class),
-    which needs a path free of glob characters.
+    which needs a local path free of glob characters; on cluster storage,
+    stream the topic's folder.
     """
     if os.path.isfile(path):
         if any(c in path for c in "*?[]{}\\"):
