@@ -173,3 +173,24 @@ def test_continuous_chain_keeps_tables_current(spark, sf001, scratch):
     assert multiset(rows(tables.read_raw(spark))) == multiset(rows(feed))
     assert multiset(rows(tables.read_parsed(spark))) == multiset(rows(batch_parsed))
     assert multiset(rows(tables.read_wide(spark))) == multiset(rows(wide_orders(batch_parsed)))
+
+
+def test_publishing_goes_to_the_given_topic(spark, sf001, scratch):
+    from tiffin.sources.kafka import KafkaTopic, MutualTls
+
+    class CollectingTopic:
+        """A stand-in topic that keeps what is published to it."""
+
+        def __init__(self):
+            self.messages = None
+
+        def publish(self, messages):
+            self.messages = messages.collect()
+
+    target = CollectingTopic()
+    assembled, used = draft_jobs.publish_assembled(spark, sf001, os.path.join(scratch, "run"), target)
+    assert used is target
+    assert len(target.messages) == assembled.where(F.col("reject_reason").isNull()).count()
+    # placeholder PEM text, made up for the test
+    kafka = KafkaTopic("broker:9093", "restaurant-sales", MutualTls("CA", "CHAIN", "SECRET-KEY"))
+    assert "SECRET-KEY" not in repr(kafka)

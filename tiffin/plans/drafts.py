@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.menu import DEFAULT_MENU
 from tiffin.operators import drafts as forms
-from tiffin.operators.encode import as_topic_records, encode_orders
+from tiffin.operators.encode import encode_orders
 from tiffin.plans.streams import register_chain_tables
-from tiffin.sources.files import append_records, read_record_stream
+from tiffin.sources.files import FileTopic, read_record_stream
+from tiffin.sources.kafka import KafkaTopic
 from tiffin.sources.tables import (
     DRAFT_HEADERS,
     DRAFT_LINES,
@@ -111,39 +112,41 @@ def draft_payment_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forms.draft_payment_split(assemble_orders(spark, tables_dir))
 
 
-def publish_assembled(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, str]:
+def publish_assembled(
+    spark: SparkSession, tables_dir: str, root: str, target: FileTopic | KafkaTopic | None = None
+) -> tuple[DataFrame, FileTopic | KafkaTopic]:
     """Assemble drafts and publish the accepted ones as keyless JSON messages.
 
     Every draft is first written with its outcome to ``<root>/drafts`` and
     registered as ``restaurant_sales.order_drafts``, so rejected drafts are
     reported with their reasons instead of being sent, and the assembly runs
-    once. The accepted rows are then encoded from that table and appended
-    to the file-backed topic at ``<root>/topic``. Returns the assembled
-    drafts and the topic folder.
+    once. The accepted rows are then encoded from that table and published
+    to ``target``: a Kafka topic over mutual TLS, or by default the
+    file-backed topic at ``<root>/topic``. Returns the assembled drafts and
+    the target.
     """
     drafts_path = os.path.join(root, "drafts")
-    topic_dir = os.path.join(root, "topic")
+    target = target or FileTopic(os.path.join(root, "topic"), ORDER_TOPIC)
     assembled = forms.assemble_orders(headers(spark, tables_dir), lines(spark, tables_dir))
     assembled.write.parquet(drafts_path)
     register_table(spark, "order_drafts", drafts_path, schema=assembled.schema)
     assembled = spark.read.parquet(drafts_path)
-    messages = encode_orders(forms.accepted_orders(assembled))
-    append_records(as_topic_records(messages, ORDER_TOPIC), topic_dir)
-    return assembled, topic_dir
+    target.publish(encode_orders(forms.accepted_orders(assembled)))
+    return assembled, target
 
 
 def publish_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every accepted draft as one message; return the messages sent."""
-    _, topic_dir = publish_assembled(spark, tables_dir, new_run_dir(spark, "publish_orders"))
-    return spark.read.parquet(topic_dir).select("value")
+    _, topic = publish_assembled(spark, tables_dir, new_run_dir(spark, "publish_orders"))
+    return spark.read.parquet(topic.path).select("value")
 
 
 def drafts_to_wide_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round trip: assemble and publish drafts, then land, parse, validate and
     widen the published messages; return the wide table."""
     root = new_run_dir(spark, "drafts_to_wide_orders")
-    _, topic_dir = publish_assembled(spark, tables_dir, root)
+    _, topic = publish_assembled(spark, tables_dir, root)
     tables = OrderTables(root)
-    run = run_chain(spark, read_record_stream(spark, topic_dir), tables, DEFAULT_MENU)
+    run = run_chain(spark, read_record_stream(spark, topic.path), tables, DEFAULT_MENU)
     register_chain_tables(spark, tables, run)
     return tables.read_wide(spark, run.wide_path)

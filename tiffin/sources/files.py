@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tiffin.operators.encode import as_topic_records
 from tiffin.schemas import RAW_SCHEMA
 
 
@@ -52,3 +53,15 @@ def read_record_stream(
 def append_records(records: DataFrame, path: str) -> None:
     """Publish topic records to a file-backed topic (one new set of files)."""
     records.write.mode("append").parquet(path)
+
+
+class FileTopic:
+    """A file-backed topic: each publish appends keyless records with the
+    raw table's envelope under ``path``."""
+
+    def __init__(self, path: str, topic: str = "restaurant-sales"):
+        self.path = path
+        self.topic = topic
+
+    def publish(self, messages: DataFrame) -> None:
+        append_records(as_topic_records(messages, self.topic), self.path)

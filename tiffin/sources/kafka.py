@@ -102,3 +102,15 @@ def publish_to_topic(messages: DataFrame, servers: str, topic: str, tls: MutualT
         .options(**topic_sink_options(servers, topic, tls))
         .save()
     )
+
+
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A Kafka topic to publish order messages to."""
+
+    servers: str
+    topic: str
+    tls: MutualTls | None = field(default=None, repr=False)
+
+    def publish(self, messages: DataFrame) -> None:
+        publish_to_topic(messages, self.servers, self.topic, self.tls)
