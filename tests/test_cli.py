@@ -16,3 +16,9 @@ def test_writes_the_result(spark, sf001, scratch):
     out = os.path.join(scratch, "revenue")
     assert cli.main(["total_revenue", sf001, "--output", out]) == 0
     assert spark.read.parquet(out).collect() == history.total_revenue(spark, sf001).collect()
+
+
+def test_lists_jobs(capsys):
+    assert cli.main(["--list"]) == 0
+    out = capsys.readouterr().out
+    assert "total_revenue" in out and "raw_to_wide_orders" in out

@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m tiffin JOB TABLES_DIR [--output PATH | --show N]
+    python -m tiffin --list
 
 ``TABLES_DIR`` holds the source tables (``order_feed.parquet`` and so on).
 With ``--output`` the result is written there as Parquet; otherwise the
@@ -28,9 +29,16 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def main(argv: list[str] | None = None) -> int:
     available = jobs()
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv == ["--list"]:
+        for name in sorted(available):
+            doc = " ".join((available[name].__doc__ or "").split())
+            print(f"{name:32s} {doc}")
+        return 0
     parser = argparse.ArgumentParser(prog="python -m tiffin", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(available))
-    parser.add_argument("tables_dir")
+    parser.add_argument("job", metavar="JOB", choices=sorted(available), help="a job name (see --list)")
+    parser.add_argument("tables_dir", metavar="TABLES_DIR", help="folder holding the source tables")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
