@@ -87,3 +87,16 @@ def test_stamps_are_stable(tables):
     again = {r["draft_id"]: r["order_id"] for r in stamp_orders(headers.repartition(3), NOW + 5).collect()}
     assert first == again
     assert all(100000 <= v <= 999999 for v in first.values())
+
+
+def test_stamps_keep_what_headers_supply(spark, sf001):
+    from pyspark.sql import functions as F
+
+    headers = spark.read.parquet(f"{sf001}/draft_headers.parquet")
+    stamped = stamp_orders(headers, NOW).alias("s").join(headers.alias("h"), "draft_id")
+    assert stamped.count() == headers.count()
+    assert stamped.where(F.col("h.order_id").isNotNull() & (F.col("s.order_id") != F.col("h.order_id"))).count() == 0
+    assert stamped.where(F.col("h.timestamp").isNotNull() & (F.col("s.timestamp") != F.col("h.timestamp"))).count() == 0
+    assert stamped.where(F.col("h.timestamp").isNull() & (F.col("s.timestamp") != NOW)).count() == 0
+    assert stamped.where(F.col("s.order_id").isNull() | ~F.col("s.order_id").between(100000, 999999)
+                         & F.col("h.order_id").isNull()).count() == 0
