@@ -118,3 +118,18 @@ def test_spread_only_redistributes_scans_with_too_few_tasks(spark):
     spread_out = spread(few)
     assert spread_out.rdd.getNumPartitions() == cores
     assert sorted(r[0] for r in spread_out.collect()) == list(range(1000))
+
+
+@pytest.mark.parametrize(
+    "job,columns",
+    [
+        (feed.valid_json_rule_counts, "struct<value:binary>"),
+        (feed.off_menu_items, "struct<value:binary>"),
+        (feed.order_id_collisions, "struct<value:binary>"),
+        (feed.format_order_times, "struct<value:binary,partition:int,offset:bigint>"),
+        (history.payment_split, "struct<order_id:int,payment_mode:string,amount:int>"),
+    ],
+    ids=lambda v: getattr(v, "__name__", ""),
+)
+def test_scans_read_only_the_columns_a_job_needs(spark, sf001, job, columns):
+    assert f"ReadSchema: {columns}" in _plan(job(spark, sf001))
