@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import language, phrases, quality, toxicity
+from tiffin.llm import language, passages, phrases, quality, toxicity
 from tiffin.llm.labels import bucket
 
 
@@ -58,3 +58,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 or more words that an
+    earlier document has: word counts and the digest of what is left."""
+    left = passages.remove_repeated_passages(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
