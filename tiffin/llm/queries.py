@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import language, passages, phrases, quality, toxicity
+from tiffin.llm import language, near_copies, passages, phrases, quality, toxicity
 from tiffin.llm.labels import bucket
 
 
@@ -65,3 +65,9 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     earlier document has: word counts and the digest of what is left."""
     left = passages.remove_repeated_passages(_table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of three-word sequences agree to nine
+    tenths, directly or through others."""
+    return near_copies.near_copies(_table(spark, folder, "documents"), size=3, similarity="0.9")
