@@ -7,10 +7,10 @@ runs in three steps:
 1. Documents with equal sets become one. The others are placed in regions.
    Ordinary texts are all at distance 1 from any pivot, where the inequality
    tells nothing, so regions come from parts of the sets: two sets that differ
-   in at most h n-grams agree in one of h + 1 parts. The first document with
-   a part is its pivot, and every document with that part, also one near the
-   border, joins the pivot's region.
-2. In a region, all documents are compared with a pivot. Those within reach
+   in at most h n-grams agree in one of any h + 1 parts. The first document with
+   a part is its pivot, and every document with that part belongs to the
+   pivot's region, so documents on a border belong to several.
+2. In a region, all documents are compared with a central one. Those within reach
    are linked. Each one outside becomes a pivot in turn, against the documents
    that the distances so far leave possible.
 3. Links of all regions make the groups.
@@ -63,27 +63,37 @@ def _set_table(docs: DataFrame, size: int) -> DataFrame:
 
 
 def parts_of(size: int, similarity: Fraction) -> list[tuple[int, int]]:
-    """Size classes of a set of ``size`` and the number of parts in each.
+    """Size classes of a set of ``size``, and in how many elements at most
+    similar sets of each class differ.
 
     Class k covers the sizes from (1/similarity)**k to (1/similarity)**(k+2),
     so similar sets, whose sizes differ by a factor of at most 1/similarity,
-    share a class. Within it, they differ in at most h elements, and h + 1
-    parts suffice.
+    share a class.
     """
     step = math.log(1 / similarity) if similarity < 1 else math.inf
     own = int(math.log(size) / step + 1e-9)
     result = []
     for k in {own - 1, own, int(math.log(size) / step - 1e-9) - 1}:
         largest = math.floor(math.exp((k + 2) * step) * (1 + 1e-9)) if similarity < 1 else size
-        result.append((k, 1 + math.floor(2 * largest * (1 - similarity) / (1 + similarity))))
+        result.append((k, math.floor(2 * largest * (1 - similarity) / (1 + similarity))))
     return result
 
 
-def _part_rows(docs: DataFrame, size: int, similarity: Fraction) -> DataFrame:
-    """Hashed parts of each document's set. Of equal sets that a task reads,
-    only the first counts."""
+KEY_BYTES = 6
+"""Bytes of a part's hash that are compared within a bucket."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _regions(docs: DataFrame, size: int, similarity: Fraction, buckets: int) -> DataFrame:
+    """Documents that share a part with the pivot ``region``: ``region``,
+    ``doc_id``.
+
+    Parts are hashed and dealt to buckets. Tasks send each bucket one packed
+    row for every slice of documents, since rows of single parts would take
+    more room than the texts. Of equal sets that a task reads, only the first
+    counts.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for part in text.slices(batches, "text"):
             sets, at = shingles(part.column("text"), size)
@@ -95,16 +105,53 @@ def _part_rows(docs: DataFrame, size: int, similarity: Fraction) -> DataFrame:
                     continue
                 seen.add(int(high[i]))
                 own = sets[at[i] : at[i + 1]]
-                for k, n in parts_of(len(own), similarity):
+                for k, most in parts_of(len(own), similarity):
+                    n = most + most // 4 + 2
+                    place = (own % np.uint64(n)).astype(np.int64)
                     sums = np.zeros(n, np.uint64)
-                    np.add.at(sums, (own % np.uint64(n)).astype(np.int64), mixed[at[i] : at[i + 1]])
-                    parts.append(text.mixed(sums + text.mixed(np.arange(n, dtype=np.uint64) + np.uint64((k + 2) << 32))))
-                    places.append(np.full(n, i))
-            if parts:
-                doc = np.concatenate(places)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(doc)), pa.array(np.concatenate(parts).view(np.int64))], ["doc_id", "part"])
-
-    return docs.mapInArrow(run, "doc_id long, part long")
+                    np.add.at(sums, place, mixed[at[i] : at[i + 1]])
+                    # Empty parts say nothing. One that is filled must agree if more are filled than can differ.
+                    filled = np.flatnonzero(np.bincount(place, minlength=n))
+                    used = filled if len(filled) > most else np.arange(n)
+                    parts.append(text.mixed(sums[used] + text.mixed(used.astype(np.uint64) + np.uint64((k + 2) << 32))))
+                    places.append(np.full(len(used), i))
+            if not parts:
+                continue
+            doc, hashed = np.concatenate(places), np.concatenate(parts)
+            bucket = (hashed >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            order = np.lexsort((doc, bucket))
+            doc, bucket, hashed = doc[order], bucket[order], hashed[order]
+            run = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (bucket[1:] != bucket[:-1])])
+            row = np.flatnonzero(np.r_[True, bucket[run][1:] != bucket[run][:-1]])
+            lists = pa.array(np.r_[row, len(run)], pa.int32())
+            keys = np.ascontiguousarray(hashed.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
+            ends = (np.r_[run[row], len(doc)] * KEY_BYTES).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(bucket[run[row]].astype(np.int32)),
+                    pa.ListArray.from_arrays(lists, part.column("doc_id").take(pa.array(doc[run]))),
+                    pa.ListArray.from_arrays(lists, pa.array(np.diff(np.r_[run, len(doc)]), pa.int32())),
+                    pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(keys)]),
+                ],
+                ["bucket", "doc_ids", "counts", "parts"],
+            )
+
+    def meet(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids = np.repeat(*(np.concatenate([c.flatten().to_numpy() for c in table[name].chunks]) for name in ("doc_ids", "counts")))
+        keys = np.zeros((len(ids), 8), np.uint8)
+        keys[:, :KEY_BYTES] = np.frombuffer(b"".join(table["parts"].to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
+        keys = keys.view("<u8").ravel()
+        order = np.lexsort((ids, keys))
+        ids, keys = ids[order], keys[order]
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        region = np.repeat(ids[first], np.diff(np.r_[first, len(ids)]))
+        shared = np.repeat(ids[np.r_[first[1:], len(ids)] - 1] != ids[first], np.diff(np.r_[first, len(ids)]))
+        pairs = np.unique(np.c_[region[shared], ids[shared]], axis=0)
+        return pa.table({"region": pairs[:, 0], "doc_id": pairs[:, 1]})
+
+    packed = docs.mapInArrow(pack, "bucket int, doc_ids array<long>, counts array<int>, parts binary")
+    return packed.groupBy("bucket").applyInArrow(meet, "region long, doc_id long")
 
 
 def _region_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -142,13 +189,13 @@ def linked(sets: list[np.ndarray], similarity: Fraction) -> list[tuple[int, int]
             possible &= np.abs(d - d[pivot]) <= reach
         mark = np.zeros(elements.max() + 1, bool)
         mark[elements[at[pivot] : at[pivot + 1]]] = True
-        if len(distances) < 8:
+        others = np.flatnonzero(possible)
+        if len(distances) < 8 or len(others) > len(sets) // 8:
             common = np.add.reduceat(mark[elements], at[:-1], dtype=np.int64)
-            distances.append(1 - common / (n + n[pivot] - common))
-            others = np.flatnonzero(possible)
+            if len(distances) < 8:
+                distances.append(1 - common / (n + n[pivot] - common))
             common = common[others]
         else:
-            others = np.flatnonzero(possible)
             common = np.array([mark[elements[at[i] : at[i + 1]]].sum() for i in others], np.int64)
         near = others[similarity.denominator * common >= similarity.numerator * (n[others] + n[pivot] - common)]
         for i in near:
@@ -183,11 +230,9 @@ def near_copies(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> Data
         sets.where("n_shingles > 0").select("doc_id", F.bitwise_not("high").alias("high_key"), "low").join(copies, ["high_key", "low"]).where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     )
     if least < 1:
-        parts = _part_rows(docs.where("doc_id is not null"), size, least)
-        pivots = parts.groupBy("part").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-        members = parts.withColumn("key", F.bitwise_not("part")).join(pivots.select(F.bitwise_not("part").alias("key"), F.col("first").alias("region")), "key")
-        regions = members.groupBy("doc_id").agg(F.collect_set("region").alias("regions"))
-        placed = _region_sets(docs.join(regions, "doc_id", "left").select("doc_id", "text", "regions"), size)
+        buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        regions = _regions(docs.where("doc_id is not null"), size, least, buckets).groupBy("doc_id").agg(F.collect_set("region").alias("regions"))
+        placed = _region_sets(docs.join(regions, "doc_id").select("doc_id", "text", "regions"), size)
 
         def join(table: pa.Table) -> pa.Table:
             ids = table["doc_id"].to_numpy()
