@@ -39,7 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near copies, once."""
-    groups = near_copies(docs, size=5, similarity="0.8")
+    groups = near_copies(docs, size=5, similarity="0.9")
     return _without(docs, groups.where("component_id != doc_id")).dropDuplicates(["doc_id", "text"])
 
 
