@@ -230,7 +230,7 @@ def near_copies(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> Data
         sets.where("n_shingles > 0").select("doc_id", F.bitwise_not("high").alias("high_key"), "low").join(copies, ["high_key", "low"]).where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     )
     if least < 1:
-        buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         regions = _regions(docs.where("doc_id is not null"), size, least, buckets).groupBy("doc_id").agg(F.collect_set("region").alias("regions"))
         placed = _region_sets(docs.join(regions, "doc_id").select("doc_id", "text", "regions"), size)
 
