@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
+from tiffin.functions.payload import parse_order
 from tiffin.menu import DEFAULT_MENU, Menu
 from tiffin.operators.encode import encode_orders
 from tiffin.operators.parse import parse_order_records, parse_payloads
@@ -68,6 +69,12 @@ def test_payload_cases(spark):
         assert (row["Tea_Q"], row["Idli_Q"], row["amount"], row["Tea_P"]) == (tea, idli, amount, 10), payload
 
 
+def test_invalid_utf8_never_parses(spark):
+    body = F.unhex(F.hex(F.lit('{"order_id":5,"table_id":"T'))).alias("b")
+    text = F.concat(body, F.unhex(F.lit("FF")), F.encode(F.lit('1"}'), "UTF-8")).cast("string")
+    assert spark.range(1).select(parse_order(text)["order_id"].alias("id")).first().id is None
+
+
 def test_wide_columns_and_timestamps(spark):
     raw = _raw(
         spark,

@@ -39,8 +39,9 @@ def is_single_json_object(text: Column) -> Column:
     array only when ``R`` is blank or starts with ``,``. Both hold exactly
     when ``R`` is blank, so the two counts reject cut-off text and any
     trailing content. The first non-blank character pins ``V`` to an object.
+    Bytes that are not UTF-8 never count as JSON.
     """
-    return F.coalesce(starts_an_object(text) & is_single_json_value(text), F.lit(False))
+    return F.coalesce(F.is_valid_utf8(text) & starts_an_object(text) & is_single_json_value(text), F.lit(False))
 
 
 def is_single_json_value(text: Column) -> Column:

@@ -113,6 +113,9 @@ def _line_aggregates(menu: Menu, is_line: Column) -> list[Column]:
         F.bool_or(F.when(is_line, ~F.coalesce(menu.contains(F.col("item")), F.lit(False)))).alias(
             "any_off_menu"
         ),
+        F.bool_or(F.when(is_line, (~bad) & ~F.coalesce(menu.contains(F.col("item")), F.lit(False)))).alias(
+            "any_counted_off_menu"
+        ),
         F.bool_or(F.when(is_line, (~bad) & ((quantity < q_low) | (quantity > q_high)))).alias(
             "any_quantity_out_of_range"
         ),
@@ -147,6 +150,7 @@ def _summary_columns(menu: Menu) -> list[Column]:
     return [
         "any_bad",
         "any_off_menu",
+        "any_counted_off_menu",
         "any_quantity_out_of_range",
         draft_total.alias("draft_total"),
         F.when(has_items, items).cast(T.ArrayType(ITEM_SCHEMA)).alias("items"),
@@ -217,14 +221,15 @@ def reconcile_draft_totals(
 
 def check_draft_domains(headers: DataFrame, lines: DataFrame, menu: Menu = DEFAULT_MENU) -> DataFrame:
     """Per header, never-null flags for values outside the form's closed
-    lists (exact comparison) and its soft numeric limits."""
+    lists (exact comparison) and its soft numeric limits. Lines whose quantity
+    is no number set none of them."""
     low, high = PARTY_SIZE_RANGE
     joined = _headers_with_summary(headers, lines, menu)
     return joined.select(
         "draft_id",
         (~F.col("table_id").isin(TABLE_IDS)).alias("bad_table"),
         (~F.col("payment_mode").isin(PAYMENT_MODES)).alias("bad_payment"),
-        F.coalesce(F.col("any_off_menu"), F.lit(False)).alias("bad_item"),
+        F.coalesce(F.col("any_counted_off_menu"), F.lit(False)).alias("bad_item"),
         (~F.col("customer_per_order").between(low, high)).alias("party_out_of_range"),
         F.coalesce(F.col("any_quantity_out_of_range"), F.lit(False)).alias("quantity_out_of_range"),
     )

@@ -41,6 +41,7 @@ typed AS (
 ),
 flags AS (
   SELECT draft_id, bool_or(bad) AS any_bad, bool_or(item NOT IN ({_NAMES})) AS any_off_menu,
+    bool_or(item NOT IN ({_NAMES}) AND NOT bad) AS any_counted_off_menu,
     bool_or(NOT bad AND (quantity < {_Q_LOW} OR quantity > {_Q_HIGH})) AS any_out_of_range
   FROM typed GROUP BY draft_id
 ),
@@ -56,7 +57,7 @@ totals AS (
   FROM per_item GROUP BY draft_id
 ),
 drafts AS (
-  SELECT h.*, f.any_bad, f.any_off_menu, f.any_out_of_range, t.draft_total, t.amount, t.items
+  SELECT h.*, f.any_bad, f.any_off_menu, f.any_counted_off_menu, f.any_out_of_range, t.draft_total, t.amount, t.items
   FROM headers h LEFT JOIN flags f USING (draft_id) LEFT JOIN totals t USING (draft_id)
 ),
 assembled AS (
@@ -85,7 +86,7 @@ CHECK_DRAFT_DOMAINS_SQL = f"""WITH {_SUMMARY}
 SELECT draft_id,
   table_id NOT IN ({_TABLES}) AS bad_table,
   payment_mode NOT IN ({_PAYMENTS}) AS bad_payment,
-  coalesce(any_off_menu, FALSE) AS bad_item,
+  coalesce(any_counted_off_menu, FALSE) AS bad_item,
   customer_per_order NOT BETWEEN {_P_LOW} AND {_P_HIGH} AS party_out_of_range,
   coalesce(any_out_of_range, FALSE) AS quantity_out_of_range
 FROM drafts"""
