@@ -4,9 +4,12 @@ All texts are made up for these tests.
 """
 
 import collections
+import math
 import random
 import re
+from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from tiffin.llm import language, mixing, near_copies, nearest, passages, personal_data, phrases, quality, shards, toxicity
@@ -53,6 +56,19 @@ def test_repeated_passages_match_brute_force(docs):
         assert (row.n_words, row.n_removed, row.text) == (len(words), len(gone), kept)
 
 
+def test_outlines_keep_every_similar_pair():
+    numbers = np.random.default_rng(1)
+    for n in (1, 5, 40, 700, 5000):
+        base = numbers.integers(0, 1 << 63, 2 * n, np.uint64)
+        changed = np.r_[base[: n - n // 10], base[n : n + n // 10]]
+        other = numbers.integers(0, 1 << 63, n, np.uint64)
+        sets = [base[:n], changed, other, base[: math.ceil(n * 0.8)]]
+        at = np.r_[0, np.cumsum([len(s) for s in sets])]
+        kept = near_copies.with_partner(np.diff(at), near_copies.outlined(np.concatenate(sets), at), Fraction("0.8"))
+        assert kept[[0, 1, 3]].all()
+        assert not kept[2] or n < 40
+
+
 @pytest.mark.parametrize(("size", "similarity"), [(3, "0.9"), (5, "0.8"), (2, "1")])
 def test_near_copies_match_brute_force(docs, size, similarity):
     sets = {}

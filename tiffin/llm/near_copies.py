@@ -2,7 +2,7 @@
 
 The Jaccard distance between sets is a metric, so distances to a pivot bound
 distances between documents: the triangle inequality. The join is exact and
-runs in three steps:
+runs in four steps:
 
 1. Documents with equal sets become one. The others are placed in regions.
    Ordinary texts are all at distance 1 from any pivot, where the inequality
@@ -10,10 +10,13 @@ runs in three steps:
    in at most h n-grams agree in one of any h + 1 parts. The first document with
    a part is its pivot, and every document with that part belongs to the
    pivot's region, so documents on a border belong to several.
-2. In a region, all documents are compared with a central one. Those within reach
+2. Documents that share a part by chance, such as those with a common passage,
+   leave the region again: outlines a tenth the size of the sets give a least
+   distance, and only documents with a possible partner stay.
+3. In a region, all documents are compared with a central one. Those within reach
    are linked. Each one outside becomes a pivot in turn, against the documents
    that the distances so far leave possible.
-3. Links of all regions make the groups.
+4. Links of all regions make the groups.
 """
 
 from __future__ import annotations
@@ -154,6 +157,52 @@ def _regions(docs: DataFrame, size: int, similarity: Fraction, buckets: int) ->
     return packed.groupBy("bucket").applyInArrow(meet, "region long, doc_id long")
 
 
+def outlined(sets: np.ndarray, at: np.ndarray) -> list[bytes]:
+    """How many elements of each set fall in each of 2**k cells, up to 255.
+    A set has between half as many cells as elements and as many."""
+    mixed = text.mixed(sets ^ np.uint64(7))
+    result = []
+    for i in range(len(at) - 1):
+        cells = 1 << max(4, int(at[i + 1] - at[i]).bit_length() - 1)
+        counts = np.bincount((mixed[at[i] : at[i + 1]] & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+        result.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
+    return result
+
+
+def with_partner(sizes: np.ndarray, outlines: list[bytes], similarity: Fraction) -> np.ndarray:
+    """Which sets may have a similar one among the others.
+
+    One element more or less changes one cell by one at most, so sets differ in
+    at least as many elements as their outlines do. Longer outlines are folded
+    to the shortest, which keeps that true.
+    """
+    cells = min(len(o) for o in outlines)
+    folded = np.stack([np.minimum(np.frombuffer(o, np.uint8).reshape(-1, cells).sum(0), 255) for o in outlines]).astype(np.int16)
+    most = float((1 - similarity) / (1 + similarity)) * (1 + 1e-9)
+    step = max(1, (1 << 22) // cells)
+    kept = np.zeros(len(sizes), bool)
+    for i in range(len(sizes)):
+        if kept[i]:
+            continue
+        for first in range(0, len(sizes), step):
+            part = slice(first, first + step)
+            near = np.abs(folded[part] - folded[i]).sum(1) <= most * (sizes[part] + sizes[i])
+            if first <= i < first + step:
+                near[i - first] = False
+            kept[part] |= near
+            kept[i] |= near.any()
+    return kept
+
+
+def _outlines(docs: DataFrame, size: int) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text.slices(batches, "text"):
+            sets, at = shingles(part.column("text"), size)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(at)), pa.array(outlined(sets, at), pa.binary())], ["doc_id", "n", "outline"])
+
+    return docs.mapInArrow(run, "doc_id long, n long, outline binary")
+
+
 def _region_sets(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text.slices(batches, "text"):
@@ -231,7 +280,15 @@ def near_copies(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> Data
     )
     if least < 1:
         buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        regions = _regions(docs.where("doc_id is not null"), size, least, buckets).groupBy("doc_id").agg(F.collect_set("region").alias("regions"))
+        members = _regions(docs.where("doc_id is not null"), size, least, buckets).distinct()
+
+        def prune(table: pa.Table) -> pa.Table:
+            kept = with_partner(table["n"].to_numpy(), table["outline"].to_pylist(), least)
+            return table.select(["region", "doc_id"]).filter(pa.array(kept))
+
+        outlines = _outlines(docs.where("doc_id is not null"), size)
+        possible = members.join(outlines, "doc_id").select("region", "doc_id", "n", "outline").groupBy("region").applyInArrow(prune, "region long, doc_id long")
+        regions = possible.groupBy("doc_id").agg(F.collect_set("region").alias("regions"))
         placed = _region_sets(docs.join(regions, "doc_id").select("doc_id", "text", "regions"), size)
 
         def join(table: pa.Table) -> pa.Table:
