@@ -108,16 +108,9 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, job):
     assert elsewhere == in_utc
 
 
-def test_spread_only_redistributes_scans_with_too_few_tasks(spark):
-    from tiffin.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(many) is many
-    few = spark.range(0, 1000, numPartitions=1)
-    spread_out = spread(few)
-    assert spread_out.rdd.getNumPartitions() == cores
-    assert sorted(r[0] for r in spread_out.collect()) == list(range(1000))
+@pytest.mark.parametrize("job", [feed.decode_payloads, feed.parse_payloads, feed.format_order_times, feed.order_item_quantities])
+def test_messages_are_parsed_where_they_are_read(spark, sf001, job):
+    assert "Exchange" not in _plan(job(spark, sf001))
 
 
 @pytest.mark.parametrize(

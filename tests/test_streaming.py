@@ -40,10 +40,25 @@ def test_chain_restart_equals_one_run(spark, sf001, scratch):
     assert multiset(rows(tables.read_parsed(spark))) == multiset(rows(batch_parsed))
     assert multiset(rows(tables.read_wide(spark))) == multiset(rows(wide_orders(batch_parsed)))
 
-    kept = sum(r.rule_counts["valid_json_parse"][0] for r in (run1, run2, run3))
-    dropped = sum(r.rule_counts["valid_json_parse"][1] for r in (run1, run2, run3))
-    assert (kept, dropped) == (batch_parsed.count(), feed.count() - batch_parsed.count())
-    assert run3.rule_counts["valid_json_parse"] == (0, 0)
+    totals = (batch_parsed.count(), feed.count() - batch_parsed.count())
+    assert run1.rule_counts["valid_json_parse"] == (parse_order_records(first).count(), first.count() - parse_order_records(first).count())
+    assert run2.rule_counts["valid_json_parse"] == run3.rule_counts["valid_json_parse"] == totals
+
+
+def test_rule_counts_cover_every_batch_and_run(spark, sf001, scratch):
+    topic = os.path.join(scratch, "topic")
+    feed, first, second = _feed_in_two(spark, sf001, topic)
+    tables = OrderTables(os.path.join(scratch, "tables"))
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)
+    try:
+        for half in (first, second):
+            half.repartition(5).write.mode("append").parquet(topic)
+            records = read_record_stream(spark, topic, max_files_per_trigger=1)
+            jobs.await_all([jobs.append_parsed(records, tables)])
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    valid = parse_order_records(feed).count()
+    assert jobs.rule_totals(feed, tables.read_parsed(spark)) == (valid, feed.count() - valid)
 
 
 def test_live_metric_resumes_after_restart(spark, sf001, scratch):
@@ -117,9 +132,9 @@ def test_chain_quarantine_and_parsed_partition_the_raw_table(spark, sf001, scrat
     feed, first, second = _feed_in_two(spark, sf001, topic)
     first.write.parquet(topic)
     tables = OrderTables(os.path.join(scratch, "tables"))
-    jobs.run_chain(spark, read_record_stream(spark, topic), tables, quarantine=True, spread_to=4)
+    jobs.run_chain(spark, read_record_stream(spark, topic), tables, quarantine=True)
     second.write.mode("append").parquet(topic)
-    run = jobs.run_chain(spark, read_record_stream(spark, topic), tables, quarantine=True, spread_to=4)
+    run = jobs.run_chain(spark, read_record_stream(spark, topic), tables, quarantine=True)
 
     raw = tables.read_raw(spark)
     quarantined = tables.read_quarantine(spark)
@@ -156,7 +171,7 @@ def test_continuous_chain_keeps_tables_current(spark, sf001, scratch):
     first.write.parquet(topic)
     tables = OrderTables(os.path.join(scratch, "tables"))
     run = jobs.run_chain(
-        spark, read_record_stream(spark, topic), tables, trigger={"processingTime": "1 second"}, spread_to=4
+        spark, read_record_stream(spark, topic), tables, trigger={"processingTime": "1 second"}
     )
     try:
         assert len(run.queries) == 3 and all(q.isActive for q in run.queries)

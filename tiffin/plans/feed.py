@@ -17,7 +17,6 @@ from tiffin.sources.tables import (
     read_table,
     register_table,
     shared_root,
-    spread,
 )
 
 
@@ -42,8 +41,8 @@ LOCAL_ZONE = "Asia/Kolkata"
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """order_feed, spread over all cores when its scan yields too few tasks."""
-    return spread(read_table(spark, tables_dir, ORDER_FEED))
+    """order_feed, parsed where it is read."""
+    return read_table(spark, tables_dir, ORDER_FEED)
 
 
 def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

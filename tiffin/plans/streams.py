@@ -24,6 +24,7 @@ from tiffin.sources.tables import (
     ORDER_HISTORY,
     OrderTables,
     new_run_dir,
+    read_table,
     register_table,
     rule_properties,
     table_path,
@@ -50,11 +51,6 @@ def feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_record_stream(spark, table_path(tables_dir, ORDER_FEED))
 
 
-def cores(spark: SparkSession) -> int:
-    """Tasks to spread each micro-batch of the file-backed topic over."""
-    return spark.sparkContext.defaultParallelism
-
-
 def land_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every topic record unchanged in the raw table; return the table."""
     tables = OrderTables(new_run_dir(spark, "land_raw_records"))
@@ -67,8 +63,10 @@ def parse_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse topic records and append those with an order id to the parsed
     table; return the table."""
     tables = OrderTables(new_run_dir(spark, "parse_order_records"))
-    jobs.await_all([jobs.append_parsed(feed_stream(spark, tables_dir), tables, spread_to=cores(spark))])
-    register_table(spark, "sales_raw_delta", tables.parsed, schema=ORDER_SCHEMA)
+    jobs.await_all([jobs.append_parsed(feed_stream(spark, tables_dir), tables)])
+    counts = jobs.rule_totals(read_table(spark, tables_dir, ORDER_FEED), tables.read_parsed(spark))
+    properties = rule_properties({jobs.VALID_JSON_PARSE.name: counts})
+    register_table(spark, "sales_raw_delta", tables.parsed, properties=properties, schema=ORDER_SCHEMA)
     return tables.read_parsed(spark)
 
 
@@ -76,7 +74,7 @@ def raw_to_wide_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole chain from topic records: land, parse and validate, widen.
     Returns the wide table."""
     tables = OrderTables(new_run_dir(spark, "raw_to_wide_orders"))
-    run = jobs.run_chain(spark, feed_stream(spark, tables_dir), tables, DEFAULT_MENU, spread_to=cores(spark))
+    run = jobs.run_chain(spark, feed_stream(spark, tables_dir), tables, DEFAULT_MENU)
     register_chain_tables(spark, tables, run)
     return tables.read_wide(spark, run.wide_path)
 
@@ -105,9 +103,7 @@ def register_chain_tables(spark: SparkSession, tables: OrderTables, run: jobs.Ch
     )
 
 
-def full_refresh(
-    spark: SparkSession, tables: OrderTables, spread_to: int | None = None
-) -> tuple[OrderTables, str, dict]:
+def full_refresh(spark: SparkSession, tables: OrderTables) -> tuple[OrderTables, str, dict]:
     """Rebuild the parsed and wide tables from scratch out of the raw table.
 
     A new generation of both tables is written with fresh stream
@@ -121,9 +117,9 @@ def full_refresh(
     fresh = tables.next_generation()
     raw_format = "parquet" if tables.raw_path else fresh.format
     raw = jobs.read_table_stream(spark, fresh.raw, RAW_SCHEMA, fmt=raw_format)
-    parse = jobs.append_parsed(raw, fresh, spread_to=spread_to)
+    parse = jobs.append_parsed(raw, fresh)
     jobs.await_all([parse])
-    counts = {jobs.VALID_JSON_PARSE.name: jobs.rule_totals([parse], jobs.VALID_JSON_PARSE)}
+    counts = {jobs.VALID_JSON_PARSE.name: jobs.rule_totals(fresh.read(spark, fresh.raw, RAW_SCHEMA), fresh.read_parsed(spark))}
     wide_path, counts[jobs.VALID_ORDER_ID.name] = jobs.refresh_wide(spark, fresh, DEFAULT_MENU)
     parse_rule = {jobs.VALID_JSON_PARSE.name: counts[jobs.VALID_JSON_PARSE.name]}
     wide_rule = {jobs.VALID_ORDER_ID.name: counts[jobs.VALID_ORDER_ID.name]}
@@ -152,7 +148,7 @@ def full_refresh_order_tables(spark: SparkSession, tables_dir: str) -> DataFrame
     tables = OrderTables(
         new_run_dir(spark, "full_refresh_order_tables"), raw_path=table_path(tables_dir, ORDER_FEED)
     )
-    fresh, wide_path, _ = full_refresh(spark, tables, spread_to=cores(spark))
+    fresh, wide_path, _ = full_refresh(spark, tables)
     return fresh.read_wide(spark, wide_path)
 
 
@@ -162,14 +158,16 @@ def stream_wide_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = OrderTables(new_run_dir(spark, "stream_wide_orders"))
     parsed = jobs.read_table_stream(spark, table_path(tables_dir, ORDER_HISTORY), ORDER_SCHEMA)
     jobs.await_all([jobs.append_wide(parsed, tables, DEFAULT_MENU)])
-    register_table(spark, "sales_transformed_mv", tables.wide, schema=wide_schema(DEFAULT_MENU))
+    counts = jobs.rule_totals(read_table(spark, tables_dir, ORDER_HISTORY), tables.read_wide(spark))
+    properties = rule_properties({VALID_ORDER_ID.name: counts})
+    register_table(spark, "sales_transformed_mv", tables.wide, properties=properties, schema=wide_schema(DEFAULT_MENU))
     return tables.read_wide(spark)
 
 
 def _live(spark: SparkSession, tables_dir: str, job: str, build) -> DataFrame:
     root = new_run_dir(spark, job)
     name = f"{job}_{uuid.uuid4().hex[:8]}"
-    records = jobs.spread_batches(feed_stream(spark, tables_dir), cores(spark))
+    records = feed_stream(spark, tables_dir)
     query = live.start_live_metric(build(records), name, f"{root}/checkpoints/{job}")
     jobs.await_all([query])
     return live.read_live(spark, name)

@@ -31,15 +31,22 @@ def stream_path(path: str) -> str:
     return path
 
 
+BATCH_BYTES = 1 << 40
+"""Bytes of new files that one micro-batch reads, about; a backlog takes several."""
+
+
 def read_parquet_stream(
     spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Rows of Parquet files at ``path`` (a folder, a file or a glob) not yet
     read by this stream, including a table written by a file sink, which is
-    read through the sink's commit log."""
+    read through the sink's commit log. Each micro-batch takes at most
+    ``max_files_per_trigger`` files or, by default, about ``BATCH_BYTES``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(stream_path(path))
 
 

@@ -33,32 +33,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    Parquet splits only at row-group boundaries, so a table written as a
-    few large row groups is read by a few tasks, and CPU-heavy work after
-    the scan (parsing JSON) would run on a few cores. Such a scan is
-    redistributed evenly over all cores (see :func:`spread_evenly`). A
-    large table already yields many more splits than cores and is left
-    alone, so at scale this adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return spread_evenly(df, cores)
-    return df
-
-
-def spread_evenly(df: DataFrame, tasks: int) -> DataFrame:
-    """Deal rows out evenly over ``tasks`` partitions.
-
-    Round-robin, so even a record copied very many times is spread evenly.
-    Spark sorts each task's rows before dealing them out, which keeps the
-    split identical when a lost task is rerun.
-    """
-    return df.repartition(tasks)
-
-
 def shared_root(spark: SparkSession) -> str:
     """The folder jobs write their tables and stream checkpoints under.
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.menu import DEFAULT_MENU, Menu
 from tiffin.operators.parse import invalid_records, parse_order_records
-from tiffin.operators.quality import VALID_JSON_PARSE, VALID_ORDER_ID, Expectation
+from tiffin.operators.quality import VALID_JSON_PARSE, VALID_ORDER_ID
 from tiffin.operators.widen import wide_orders
 from tiffin.schemas import ORDER_SCHEMA, RAW_SCHEMA
 from tiffin.sources.files import read_parquet_stream
@@ -64,26 +64,13 @@ def read_table_stream(
     return spark.readStream.format(fmt).load(path)
 
 
-def spread_batches(records: DataFrame, spread_to: int | None) -> DataFrame:
-    """Redistribute each micro-batch over ``spread_to`` tasks before parsing.
-
-    For sources that deliver few tasks per batch, such as a file-backed
-    topic with one file per batch. A Kafka source is better split at the
-    source with its ``minPartitions`` option, which needs no shuffle.
-    """
-    return records.repartition(spread_to) if spread_to else records
-
-
 def append_parsed(
-    records: DataFrame,
-    tables: OrderTables,
-    trigger: dict = CATCH_UP,
-    spread_to: int | None = None,
+    records: DataFrame, tables: OrderTables, trigger: dict = CATCH_UP
 ) -> StreamingQuery:
     """Parse topic records and append those with an order id to the parsed
     table. Kept and dropped counts of rule valid_json_parse appear in every
     micro-batch's progress report under ``valid_json_parse``."""
-    parsed = parse_order_records(spread_batches(records, spread_to), observation=VALID_JSON_PARSE.name)
+    parsed = parse_order_records(records, observation=VALID_JSON_PARSE.name)
     return _start(parsed, tables.parsed, tables.checkpoint("parse"), trigger, fmt=tables.format)
 
 
@@ -127,17 +114,15 @@ def refresh_wide(
     )
 
 
-def rule_totals(queries: list[StreamingQuery], rule: Expectation) -> tuple[int, int]:
-    """Kept and dropped counts of ``rule`` summed over the micro-batches the
-    queries ran in this session."""
-    kept = dropped = 0
-    for q in queries:
-        for progress in q.recentProgress:
-            metrics = progress.observedMetrics.get(rule.name) if progress.observedMetrics else None
-            if metrics is not None:
-                kept += int(metrics[f"{rule.name}_kept"] or 0)
-                dropped += int(metrics[f"{rule.name}_dropped"] or 0)
-    return kept, dropped
+def rule_totals(read: DataFrame, kept: DataFrame) -> tuple[int, int]:
+    """Kept and dropped counts of the rule between two tables, over all runs.
+
+    ``kept`` is what a stage that has caught up wrote for the rows of
+    ``read``. Progress reports would not do: Spark keeps only the latest of
+    them, and none from before a restart. The counts read no columns.
+    """
+    n = kept.count()
+    return n, read.count() - n
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
@@ -166,7 +151,6 @@ def run_chain(
     trigger: dict = CATCH_UP,
     wide_as_stream: bool = False,
     quarantine: bool = False,
-    spread_to: int | None = None,
 ) -> ChainRun:
     """Land, parse and widen: the whole chain from topic records.
 
@@ -174,8 +158,8 @@ def run_chain(
     the next starts, and the wide table is refreshed from the parsed table
     (or appended to by a third stream with ``wide_as_stream``). With a
     continuous trigger all three stages run as concurrent streams, the wide
-    one appending as the parsed table grows, and the call returns at once. ``spread_to`` is passed to
-    the parsing stage (see :func:`spread_batches`).
+    one appending as the parsed table grows, and the call returns at once.
+    Rule counts cover the whole tables, earlier runs included.
     """
     run = ChainRun(wide_path=tables.wide)
     continuous = "availableNow" not in trigger and "once" not in trigger
@@ -184,21 +168,21 @@ def run_chain(
     if not continuous:
         await_all([land])
     raw_stream = read_table_stream(spark, tables.raw, RAW_SCHEMA, fmt=tables.format)
-    parse = append_parsed(raw_stream, tables, trigger, spread_to)
+    parse = append_parsed(raw_stream, tables, trigger)
     run.queries.append(parse)
     if quarantine:
         raw_again = read_table_stream(spark, tables.raw, RAW_SCHEMA, fmt=tables.format)
         run.queries.append(append_quarantine(raw_again, tables, trigger))
     if not continuous:
         await_all(run.queries[1:])
-        run.rule_counts[VALID_JSON_PARSE.name] = rule_totals([parse], VALID_JSON_PARSE)
+        run.rule_counts[VALID_JSON_PARSE.name] = rule_totals(tables.read_raw(spark), tables.read_parsed(spark))
     if wide_as_stream or continuous:
         parsed_stream = read_table_stream(spark, tables.parsed, ORDER_SCHEMA, fmt=tables.format)
         widen = append_wide(parsed_stream, tables, menu, trigger)
         run.queries.append(widen)
         if not continuous:
             await_all([widen])
-            run.rule_counts[VALID_ORDER_ID.name] = rule_totals([widen], VALID_ORDER_ID)
+            run.rule_counts[VALID_ORDER_ID.name] = rule_totals(tables.read_parsed(spark), tables.read_wide(spark))
     else:
         run.wide_path, run.rule_counts[VALID_ORDER_ID.name] = refresh_wide(spark, tables, menu)
     return run
