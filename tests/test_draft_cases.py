@@ -2,6 +2,7 @@
 
 import pytest
 
+from tiffin.functions.typed import parse_typed_quantity
 from tiffin.operators.drafts import (
     assemble_orders,
     draft_totals,
@@ -100,3 +101,20 @@ def test_stamps_keep_what_headers_supply(spark, sf001):
     assert stamped.where(F.col("h.timestamp").isNull() & (F.col("s.timestamp") != NOW)).count() == 0
     assert stamped.where(F.col("s.order_id").isNull() | ~F.col("s.order_id").between(100000, 999999)
                          & F.col("h.order_id").isNull()).count() == 0
+
+
+def test_quantities_are_truncated_from_their_text(spark):
+    cases = {
+        "2.99999999999": 2, "0.99999999999": 0, "-1.99999999999": -1, "0e400": 0, "1e-400": 0, "1e2": 100,
+        "2147483647.9": 2147483647, "-2147483648": -2147483648, "2147483648": None, "1e99999999999": None,
+        "0.00123e5": 123, "1234e-2": 12, ".5": 0, "007": 7, "+3.": 3, " 3 ": 3, "3\n": None, "": None, "x": None,
+    }
+    lines = spark.createDataFrame([(1, "Tea", text) for text in cases], DRAFT_LINE_SCHEMA)
+    found = {r.typed: (r.parsed.quantity, r.parsed.bad) for r in lines.select(lines.quantity.alias("typed"), parse_typed_quantity(lines.quantity).alias("parsed")).collect()}
+    assert found == {text: (value, value is None) for text, value in cases.items()}
+
+
+def test_orders_beyond_an_int_amount_are_rejected(spark):
+    headers = spark.createDataFrame([(1, None, "T1", 1, "CASH", None)], DRAFT_HEADER_SCHEMA)
+    lines = spark.createDataFrame([(1, "Masala Dosa", "2000000000")], DRAFT_LINE_SCHEMA)
+    assert [r.reject_reason for r in assemble_orders(headers, lines, now=NOW).collect()] == ["total_mismatch"]

@@ -14,6 +14,8 @@ CASES = [
     (1699165800, "2023-11-05 06:30:00", "2023-11-05 01:30:00", "2023-11-05 12:00:00"),
     # a UTC time whose digits fall in New York's spring-forward gap
     (1772937978, "2026-03-08 02:46:18", "2026-03-07 21:46:18", "2026-03-08 08:16:18"),
+    # microseconds, beyond the timestamp type
+    (1700000000000000, "+53872825-06-17 22:13:20", "+53872825-06-17 18:13:20", "+53872825-06-18 03:43:20"),
     (-1, "1969-12-31 23:59:59", "1969-12-31 18:59:59", "1970-01-01 05:29:59"),
     (None, None, None, None),
 ]
@@ -38,3 +40,9 @@ def test_format_epoch(spark, session_zone):
         hour = None if utc is None else utc[:-5] + "00:00"
         day = None if utc is None else utc[:-9]
         assert tuple(row) == (utc, ny, ist, hour, day), seconds
+
+
+def test_every_bigint_has_a_text(spark):
+    df = spark.createDataFrame([(-(1 << 63),), ((1 << 63) - 1,)], "ts long")
+    first, last = (r[0] for r in df.select(format_epoch(F.col("ts"), "Asia/Kolkata")).collect())
+    assert first.startswith("-292277") and last.startswith("+292277")

@@ -37,8 +37,3 @@ def item_quantity_totals(items: Column, menu: Menu = DEFAULT_MENU) -> Column:
         )
 
     return F.aggregate(items, zero, step)
-
-
-def menu_price_columns(menu: Menu = DEFAULT_MENU) -> list[Column]:
-    """The ``<Item>_P`` columns: each item's current menu price as a constant."""
-    return [F.lit(i.price).alias(i.price_column) for i in menu]

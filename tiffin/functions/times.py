@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 _EPOCH = "1970-01-01 00:00:00"
 
+# Seconds in 400 years of the calendar, and a safe bound of the timestamp type.
+_CYCLE_SECONDS = 12_622_780_800
+_TIMESTAMP_SECONDS = 9_000_000_000_000
+
 
 def wall_clock(seconds: Column, zone: str = "UTC") -> Column:
     """The wall-clock time in ``zone`` at epoch ``seconds``, as a TIMESTAMP_NTZ."""
@@ -23,8 +27,19 @@ def wall_clock(seconds: Column, zone: str = "UTC") -> Column:
 def format_epoch(seconds: Column, zone: str = "UTC") -> Column:
     """``yyyy-MM-dd HH:mm:ss`` in ``zone`` for epoch seconds. A null stays
     null; years past 9999 (epoch milliseconds read as seconds) are written
-    with a leading ``+``."""
-    return wall_clock(seconds, zone).cast("string")
+    with a leading ``+``.
+
+    Any bigint has a text. The calendar repeats every 400 years, so a time
+    beyond the timestamp type's range is written as the same time of an early
+    cycle, with its own year.
+    """
+    near = F.when(seconds.between(-_TIMESTAMP_SECONDS, _TIMESTAMP_SECONDS), seconds)
+    in_cycle = F.pmod(seconds, F.lit(_CYCLE_SECONDS))
+    cycles = ((seconds.cast("decimal(20,0)") - in_cycle) / F.lit(_CYCLE_SECONDS)).cast("bigint")
+    early = wall_clock(in_cycle, zone).cast("string")
+    year = early.substr(1, 4).cast("bigint") + 400 * cycles
+    far = F.concat(F.when(year > 0, "+").otherwise(""), year.cast("string"), early.substr(5, 15))
+    return F.coalesce(wall_clock(near, zone).cast("string"), far)
 
 
 def format_epoch_hour(seconds: Column, zone: str = "UTC") -> Column:

@@ -145,7 +145,9 @@ def late_arrivals(kept: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> Data
     and the order's epoch seconds as ``timestamp``.
     """
     broker_seconds = F.unix_seconds(F.col("broker_time"))
-    delay = broker_seconds - F.col("timestamp")
+    # Only an order time far before any calendar makes the difference overflow.
+    longest = F.when(F.col("timestamp").isNotNull() & broker_seconds.isNotNull(), F.lit((1 << 63) - 1))
+    delay = F.coalesce(F.try_subtract(broker_seconds, F.col("timestamp")), longest)
     late = delay > F.lit(late_after)
     day = format_epoch_day(broker_seconds, "UTC")
     return kept.groupBy(day.alias("day")).agg(

@@ -255,7 +255,8 @@ def assemble_orders(
         | F.coalesce(F.col("any_off_menu"), F.lit(False))
     )
     empty = F.col("items").isNull()
-    mismatch = F.col("amount") != F.col("draft_total")
+    # A message's amount is an int; an order beyond that cannot be sent as its total says.
+    mismatch = (F.col("amount") != F.col("draft_total")) | F.col("amount").try_cast("int").isNull()
     reason = (
         F.when(bad_quantity, F.lit(BAD_QUANTITY))
         .when(bad_domain, F.lit(BAD_DOMAIN))
