@@ -29,6 +29,12 @@ def decode_payload(value: Column) -> Column:
     return value.cast("string")
 
 
+def body_digest(value: Column) -> Column:
+    """32 bytes that stand for a message body wherever bodies are compared, so
+    that a shuffle carries no whole message."""
+    return F.unhex(F.sha2(value, 256))
+
+
 def is_single_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one complete JSON object, with optional
     surrounding JSON white space; false for anything else, null included.

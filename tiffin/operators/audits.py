@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.payload import (
     STRICT_JSON_OPTIONS,
+    body_digest,
     decode_payload,
     is_single_json_value,
     starts_an_object,
@@ -92,8 +93,7 @@ def order_id_collisions(kept: DataFrame) -> DataFrame:
     digest, so the shuffle carries 32 bytes per body instead of the body
     itself; two different bodies sharing a digest is not a practical concern.
     """
-    digest = F.unhex(F.sha2(F.col("value"), 256))
-    per_body = kept.groupBy("order_id", digest.alias("body")).agg(F.count(F.lit(1)).alias("n"))
+    per_body = kept.groupBy("order_id", body_digest(F.col("value")).alias("body")).agg(F.count(F.lit(1)).alias("n"))
     return (
         per_body.groupBy("order_id")
         .agg(F.sum("n").alias("records"), F.count(F.lit(1)).alias("payloads"))
@@ -105,21 +105,56 @@ def repeated_deliveries(kept: DataFrame) -> DataFrame:
     """Message bodies (exact bytes) found at two or more distinct positions.
 
     Identical rows at one position (a record landed twice) count once.
+    Positions are counted by the bodies' digests; only the few bodies found
+    repeated are then looked up.
     """
-    positions = kept.select("value", "topic", "partition", "offset").distinct()
-    return (
-        positions.groupBy("value")
-        .agg(F.count(F.lit(1)).alias("deliveries"))
-        .where(F.col("deliveries") >= 2)
-    )
+    body = body_digest(F.col("value")).alias("body")
+    positions = kept.select(body, "topic", "partition", "offset").distinct()
+    repeated = positions.groupBy("body").agg(F.count(F.lit(1)).alias("deliveries")).where(F.col("deliveries") >= 2)
+    return kept.select("value", body).join(repeated, "body").select("value", "deliveries").distinct()
 
 
-def approx_distinct_order_ids(kept: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """records (exact row count) and ids (HyperLogLog++ estimate of the
-    distinct non-null order ids, relative standard deviation ``rsd``)."""
+def approx_distinct_order_ids(kept: DataFrame, log_size: int = 14) -> DataFrame:
+    """records (exact row count) and ids (estimate of the distinct non-null
+    order ids from a HyperLogLog sketch of ``2**log_size`` cells, by default
+    within 1 % or so)."""
+    sketch = F.hll_sketch_agg("order_id", log_size)
     return kept.agg(
         F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("order_id", rsd).alias("ids"),
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("ids"),
+    )
+
+
+def lost_records(raw: DataFrame) -> DataFrame:
+    """Per topic partition, the offsets missing between the first and the last
+    one landed, and in how many unbroken runs (``gaps``) they lie.
+
+    Each record marks its own offset and the next one. A landed offset that no
+    record before it marks begins a run of landed ones, and there is one gap
+    fewer than such runs. Marks are grouped by offset, so a partition that
+    holds most records is spread over all tasks; nothing is sorted.
+    """
+    own = F.struct(F.col("offset"), F.lit(True).alias("landed"), F.lit(False).alias("follows"))
+    following = F.struct(
+        F.try_add(F.col("offset"), F.lit(1)).alias("offset"), F.lit(False).alias("landed"), F.lit(True).alias("follows")
+    )
+    marks = raw.select("topic", "partition", F.inline(F.array(own, following)))
+    offsets = marks.groupBy("topic", "partition", "offset").agg(
+        F.max("landed").alias("landed"), F.max("follows").alias("follows")
+    )
+    runs = (
+        offsets.where("landed")
+        .groupBy("topic", "partition")
+        .agg(
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(~F.col("follows")).alias("runs"),
+        )
+    )
+    missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")
+    return runs.select(
+        "topic", "partition", "first_offset", "last_offset", "records", missing.alias("missing"), (F.col("runs") - 1).alias("gaps")
     )
 
 

@@ -7,7 +7,9 @@ holding most orders) costs one row per task on the wire.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import format_epoch_hour
@@ -62,6 +64,36 @@ def top_items(wide: DataFrame, k: int, menu: Menu = DEFAULT_MENU) -> DataFrame:
     return popular_items(wide, menu, k)
 
 
+def item_pairs(wide: DataFrame, menu: Menu = DEFAULT_MENU) -> DataFrame:
+    """One row per pair of menu items, ``item_a`` before ``item_b``: orders
+    that hold both, and ``lift``, how many times more often than if the two
+    were ordered independently (null when no order holds one of them).
+
+    All counts come from one pass that sends one row per task; no order is
+    turned into pairs.
+    """
+    items = sorted(menu, key=lambda i: i.name)
+    pairs = list(itertools.combinations(range(len(items)), 2))
+    held = [F.col(i.quantity_column) > 0 for i in items]
+    counts = wide.agg(
+        F.count(F.lit(1)).alias("all"),
+        *[F.count_if(held[a]).alias(f"n{a}") for a in range(len(items))],
+        *[F.count_if(held[a] & held[b]).alias(f"n{a}_{b}") for a, b in pairs],
+    )
+
+    def pair(a: int, b: int) -> Column:
+        both = F.col(f"n{a}_{b}")
+        alone = F.col(f"n{a}").cast("double") * F.col(f"n{b}")
+        return F.struct(
+            F.lit(items[a].name).alias("item_a"),
+            F.lit(items[b].name).alias("item_b"),
+            both.alias("orders"),
+            F.try_divide(both.cast("double") * F.col("all"), alone).alias("lift"),
+        )
+
+    return counts.select(F.inline(F.array(*[pair(a, b) for a, b in pairs])))
+
+
 def payment_split(wide: DataFrame) -> DataFrame:
     """Orders and revenue per payment mode, compared exactly (null is a group)."""
     return wide.groupBy("payment_mode").agg(

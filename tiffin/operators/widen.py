@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tiffin.functions.items import item_quantity_totals
+from tiffin.functions.payload import body_digest
 from tiffin.functions.times import format_epoch
 from tiffin.menu import DEFAULT_MENU, Menu
 from tiffin.operators.quality import VALID_ORDER_ID, expect_or_drop
@@ -73,6 +74,18 @@ def wide_orders(
     return widen_orders(expect_or_drop(parsed, [VALID_ORDER_ID], observation), menu, zone)
 
 
+def wide_orders_once(kept: DataFrame, menu: Menu = DEFAULT_MENU, zone: str = "UTC") -> DataFrame:
+    """One wide row per distinct message body, however often the topic or the
+    raw table holds it.
+
+    ``kept`` has the parsed order fields and the raw ``value``. Orders with
+    the same id, or even the same wide row, stay apart if their bodies differ.
+    Copies collapse in the tasks that read them, before anything is shuffled.
+    """
+    orders = kept.withColumn("__body", body_digest(F.col("value")))
+    return widen_orders(orders, menu, zone, keep=["__body"]).distinct().drop("__body")
+
+
 def item_quantities_long(
     parsed: DataFrame, menu: Menu = DEFAULT_MENU, keep: list[str] | None = None
 ) -> DataFrame:

@@ -8,7 +8,8 @@ from tiffin.menu import DEFAULT_MENU
 from tiffin.operators import audits, metrics
 from tiffin.operators import parse as parsing
 from tiffin.operators.quality import VALID_JSON_PARSE, rule_counts
-from tiffin.operators.widen import item_quantities_long, wide_orders, widen_orders
+from tiffin.operators import widen as widening
+from tiffin.operators.widen import item_quantities_long, widen_orders
 from tiffin.schemas import RAW_SCHEMA
 from tiffin.sources.tables import (
     ORDER_FEED,
@@ -34,6 +35,8 @@ __all__ = [
     "approx_distinct_order_ids",
     "late_arrivals",
     "quarantine_reasons",
+    "lost_topic_records",
+    "wide_orders_once",
 ]
 
 # The restaurant's local time zone.
@@ -128,10 +131,21 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.late_arrivals(kept)
 
 
+def lost_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition, how many records between the first and the last
+    landed one are missing: the broker had deleted them before they were read."""
+    return audits.lost_records(feed(spark, tables_dir))
+
+
+def wide_orders_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide rows with each order message counted once, so that messages
+    delivered or landed twice do not inflate sales."""
+    return widening.wide_orders_once(kept_records(spark, tables_dir, ["value"]), DEFAULT_MENU)
+
+
 def feed_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide rows of every kept record, as the streaming chain would write them."""
-    return wide_orders(parsing.parse_order_records(feed(spark, tables_dir)), DEFAULT_MENU)
-
+    return widening.wide_orders(parsing.parse_order_records(feed(spark, tables_dir)), DEFAULT_MENU)
 
 
 def verify_latest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ __all__ = [
     "encode_orders",
     "hourly_sales",
     "revenue_by_table",
+    "items_bought_together",
 ]
 
 # The menu after the price change that reprice_wide_orders applies.
@@ -112,6 +113,12 @@ def revenue_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.table_split(history_wide(spark, tables_dir))
 
 
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair of menu items, the orders that hold both and how much more
+    often than chance, for combo offers and the menu's layout."""
+    return metrics.item_pairs(history_wide(spark, tables_dir))
+
+
 def amount_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide rows whose amount differs from their items at menu prices."""
     return audits.amount_mismatches(history_wide(spark, tables_dir))

@@ -13,9 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.menu import DEFAULT_MENU, Menu
 from tiffin.operators import metrics
-from tiffin.operators.parse import with_parsed_order
+from tiffin.operators.parse import order_ids
 from tiffin.operators.quality import VALID_JSON_PARSE, Expectation
-from tiffin.schemas import ORDER_FIELDS
 
 
 def start_live_metric(
@@ -63,9 +62,7 @@ def live_rule_counts(records: DataFrame, rule: Expectation = VALID_JSON_PARSE) -
     Per-micro-batch counts are also published as observed metrics named
     after the rule in each progress report.
     """
-    parsed = with_parsed_order(records).select(
-        *[F.col("order").getField(f).alias(f) for f in ORDER_FIELDS]
-    )
+    parsed = order_ids(records)
     ok = rule.holds()
     observed = parsed.observe(
         rule.name, F.count_if(ok).alias(f"{rule.name}_kept"), F.count_if(~ok).alias(f"{rule.name}_dropped")
