@@ -165,6 +165,31 @@ def test_registered_tables_carry_descriptions_and_rule_counts(spark, sf001):
     assert drafts.where(F.col("reject_reason").isNotNull()).count() > 0
 
 
+def test_jobs_over_other_sources_leave_the_topic_tables_alone(spark, sf001):
+    from tiffin.plans import history, streams
+
+    wide = streams.raw_to_wide_orders(spark, sf001).count()
+    drafts = draft_jobs.drafts_to_wide_orders(spark, sf001).count()
+    history.refresh_wide_orders(spark, sf001)
+    assert spark.table("restaurant_sales.sales_transformed_mv").count() == wide != drafts
+    assert spark.table("restaurant_sales_drafts_to_wide_orders.sales_transformed_mv").count() == drafts
+
+
+def test_registering_again_points_the_table_at_the_new_files(spark, scratch):
+    from tiffin.sources.tables import register_table
+
+    for name, n in (("one", 1), ("two", 2)):
+        df = spark.range(n)
+        df.write.parquet(f"{scratch}/{name}")
+        register_table(spark, "swapped_test", f"{scratch}/{name}", schema=df.schema)
+        assert spark.table("restaurant_sales.swapped_test").count() == n
+    text = spark.range(3).select(F.col("id").cast("string"))
+    text.write.parquet(f"{scratch}/three")
+    register_table(spark, "swapped_test", f"{scratch}/three", schema=text.schema)
+    assert spark.table("restaurant_sales.swapped_test").dtypes == [("id", "string")]
+    assert spark.table("restaurant_sales.swapped_test").count() == 3
+
+
 def test_continuous_chain_keeps_tables_current(spark, sf001, scratch):
     topic = os.path.join(scratch, "topic")
     feed, first, second = _feed_in_two(spark, sf001, topic)

@@ -16,6 +16,7 @@ from tiffin.sources.tables import (
     DRAFT_HEADERS,
     DRAFT_LINES,
     OrderTables,
+    job_database,
     new_run_dir,
     read_table,
     register_table,
@@ -148,5 +149,5 @@ def drafts_to_wide_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, topic = publish_assembled(spark, tables_dir, root)
     tables = OrderTables(root)
     run = run_chain(spark, read_record_stream(spark, topic.path), tables, DEFAULT_MENU)
-    register_chain_tables(spark, tables, run)
+    register_chain_tables(spark, tables, run, job_database("drafts_to_wide_orders"))
     return tables.read_wide(spark, run.wide_path)

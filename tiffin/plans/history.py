@@ -13,6 +13,7 @@ from tiffin.schemas import wide_schema
 from tiffin.sources.tables import (
     ORDER_HISTORY,
     OrderTables,
+    job_database,
     new_run_dir,
     read_table,
     register_table,
@@ -60,7 +61,12 @@ def rebuild_wide_table(
     rule = VALID_ORDER_ID.name
     counts = {rule: (observed[f"{rule}_kept"], observed[f"{rule}_dropped"])}
     register_table(
-        spark, "sales_transformed_mv", tables.wide, properties=rule_properties(counts), schema=wide_schema(menu)
+        spark,
+        "sales_transformed_mv",
+        tables.wide,
+        database=job_database(job),
+        properties=rule_properties(counts),
+        schema=wide_schema(menu),
     )
     return tables.read_wide(spark)
 

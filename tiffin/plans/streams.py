@@ -20,9 +20,11 @@ from tiffin.operators.widen import wide_orders
 from tiffin.schemas import ORDER_SCHEMA, RAW_SCHEMA, wide_schema
 from tiffin.sources.files import read_record_stream
 from tiffin.sources.tables import (
+    DATABASE,
     ORDER_FEED,
     ORDER_HISTORY,
     OrderTables,
+    job_database,
     new_run_dir,
     read_table,
     register_table,
@@ -79,16 +81,19 @@ def raw_to_wide_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_wide(spark, run.wide_path)
 
 
-def register_chain_tables(spark: SparkSession, tables: OrderTables, run: jobs.ChainRun) -> None:
-    """Register the raw, parsed and wide tables with their descriptions and
-    the rows each table's quality rule dropped in this run."""
+def register_chain_tables(
+    spark: SparkSession, tables: OrderTables, run: jobs.ChainRun, database: str = DATABASE
+) -> None:
+    """Register the raw, parsed and wide tables in ``database`` with their
+    descriptions and the rows each table's quality rule has dropped."""
     parse_rule = {k: v for k, v in run.rule_counts.items() if k == jobs.VALID_JSON_PARSE.name}
     wide_rule = {k: v for k, v in run.rule_counts.items() if k == jobs.VALID_ORDER_ID.name}
-    register_table(spark, "kafka_raw_bronze", tables.raw, source=tables.format, schema=RAW_SCHEMA)
+    register_table(spark, "kafka_raw_bronze", tables.raw, database=database, source=tables.format, schema=RAW_SCHEMA)
     register_table(
         spark,
         "sales_raw_delta",
         tables.parsed,
+        database=database,
         source=tables.format,
         properties=rule_properties(parse_rule),
         schema=ORDER_SCHEMA,
@@ -97,6 +102,7 @@ def register_chain_tables(spark: SparkSession, tables: OrderTables, run: jobs.Ch
         spark,
         "sales_transformed_mv",
         run.wide_path,
+        database=database,
         source=tables.format,
         properties=rule_properties(wide_rule),
         schema=wide_schema(DEFAULT_MENU),
@@ -160,7 +166,14 @@ def stream_wide_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.await_all([jobs.append_wide(parsed, tables, DEFAULT_MENU)])
     counts = jobs.rule_totals(read_table(spark, tables_dir, ORDER_HISTORY), tables.read_wide(spark))
     properties = rule_properties({VALID_ORDER_ID.name: counts})
-    register_table(spark, "sales_transformed_mv", tables.wide, properties=properties, schema=wide_schema(DEFAULT_MENU))
+    register_table(
+        spark,
+        "sales_transformed_mv",
+        tables.wide,
+        database=job_database("stream_wide_orders"),
+        properties=properties,
+        schema=wide_schema(DEFAULT_MENU),
+    )
     return tables.read_wide(spark)
 
 

@@ -149,12 +149,32 @@ TABLE_DESCRIPTIONS = {
 }
 
 
+DATABASE = "restaurant_sales"
+
+
+def job_database(job: str) -> str:
+    """The database of a job that fills the order tables from another source
+    than the topic, so that the topic's own tables stay as they are."""
+    return f"{DATABASE}_{job}"
+
+
+def _is_like(spark: SparkSession, qualified: str, source: str, schema: StructType | None) -> bool:
+    """Whether a registered table has this format and these columns."""
+    if schema is None:
+        return False
+    described = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
+    columns = [(f.name, f.dataType.simpleString()) for f in spark.table(qualified).schema]
+    return described.get("Provider", "").lower() == source.lower() and columns == [
+        (f.name, f.dataType.simpleString()) for f in schema
+    ]
+
+
 def register_table(
     spark: SparkSession,
     name: str,
     path: str,
     description: str | None = None,
-    database: str = "restaurant_sales",
+    database: str = DATABASE,
     source: str = "parquet",
     properties: dict[str, str] | None = None,
     schema: StructType | None = None,
@@ -162,7 +182,9 @@ def register_table(
     """Expose the table at ``path`` to SQL as ``database.name`` with a description.
 
     The table is external: re-registering or dropping it never touches the
-    files. The database, when it has to be created, lives in the shared
+    files. A table that is registered already with the same ``schema`` is
+    pointed at ``path`` in one step, so readers always find it; one with other
+    columns, or without a given schema, is registered anew. The database, when it has to be created, lives in the shared
     checkpoint folder. ``properties`` become table properties, for example
     how many rows each quality rule dropped while building the table. A
     known ``schema`` spares reading the files to infer it. Returns the
@@ -173,17 +195,22 @@ def register_table(
         location = os.path.join(shared_root(spark), "catalog", f"{database}.db")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     qualified = f"`{database}`.`{name}`"
-    if catalog.tableExists(f"{database}.{name}"):
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    options = {"path": path}
-    if schema is not None:
-        options["schema"] = schema
-    catalog.createTable(
-        f"{database}.{name}",
-        source=source,
-        description=description or TABLE_DESCRIPTIONS.get(name, ""),
-        **options,
-    )
+    exists = catalog.tableExists(f"{database}.{name}")
+    if exists and _is_like(spark, qualified, source, schema):
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+        catalog.refreshTable(qualified)
+    else:
+        if exists:
+            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        options = {"path": path}
+        if schema is not None:
+            options["schema"] = schema
+        catalog.createTable(
+            f"{database}.{name}",
+            source=source,
+            description=description or TABLE_DESCRIPTIONS.get(name, ""),
+            **options,
+        )
     if properties:
         pairs = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
         spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({pairs})")
