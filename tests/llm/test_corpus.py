@@ -56,6 +56,13 @@ def test_repeated_passages_match_brute_force(docs):
         assert (row.n_words, row.n_removed, row.text) == (len(words), len(gone), kept)
 
 
+def test_repeated_passages_leave_rows_without_id_alone(spark):
+    shared = prose(60, 1)
+    rows = [(1, shared), (None, shared), (2, f"{shared} end")]
+    found = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r.doc_id: (r.n_removed, r.text) for r in found} == {1: (0, shared), None: (0, shared), 2: (60, "end")}
+
+
 def test_outlines_keep_every_similar_pair():
     numbers = np.random.default_rng(1)
     for n in (1, 5, 40, 700, 5000):

@@ -211,7 +211,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         .groupBy("doc_id", "version")
         .agg(F.collect_list(F.struct("anchor", "parts")).alias("shared"))
     )
-    tree_rows = _grouped_suffixes(docs.join(by_doc, ["doc_id", "version"], "left").select("doc_id", "version", "text", "shared"), length)
+    tree_rows = _grouped_suffixes(docs.where("doc_id is not null").join(by_doc, ["doc_id", "version"], "left").select("doc_id", "version", "text", "shared"), length)
     repeats = tree_rows.repartition("subtree").sortWithinPartitions("subtree", "doc_id").mapInArrow(_repeats, _REPEATS)
     gone = repeats.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     return _without(docs.join(gone, ["doc_id", "version"], "left").select("doc_id", "text", "starts"), length)
