@@ -92,6 +92,15 @@ def test_near_copies_match_brute_force(docs, size, similarity):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_common_passage_does_not_gather_its_documents(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "SAMPLED", 1, raising=False)
+    shared = prose(24, 1)
+    rows = [(i, f"{prose(40, 2 * i)} {shared} {prose(40, 2 * i + 1)}") for i in range(1000)]
+    members = near_copies._regions(spark.createDataFrame(rows, "doc_id long, text string"), 5, Fraction("0.8"), 8).distinct()
+    sizes = collections.Counter(r.region for r in members.collect())
+    assert max(sizes.values(), default=0) < 50
+
+
 def test_phrases_match_brute_force(spark, docs):
     source = texts(docs)
     items = [("a", " ".join(spaced(source[30])[25:45])), ("b", "ONE"), ("c", None), ("d", "no such words"), ("a", " ".join(spaced(source[3])[:10]))]

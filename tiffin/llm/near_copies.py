@@ -10,6 +10,8 @@ runs in four steps:
    in at most h n-grams agree in one of any h + 1 parts. The first document with
    a part is its pivot, and every document with that part belongs to the
    pivot's region, so documents on a border belong to several.
+   Parts of a passage that very many documents have would gather them all, so
+   each document leaves out as many of its most frequent parts as it can spare.
 2. Documents that share a part by chance, such as those with a common passage,
    leave the region again: outlines a tenth the size of the sets give a least
    distance, and only documents with a possible partner stay.
@@ -85,6 +87,67 @@ def parts_of(size: int, similarity: Fraction) -> list[tuple[int, int]]:
 KEY_BYTES = 6
 """Bytes of a part's hash that are compared within a bucket."""
 
+SAMPLED = 16
+"""One in so many documents is read to find frequent parts."""
+FREQUENT = 4
+"""Sampled documents that have a frequent part, at least."""
+MOST_FREQUENT = 1 << 18
+"""Frequent parts that are told apart; any choice of them gives the same links."""
+
+
+def set_parts(own: np.ndarray, similarity: Fraction) -> Iterator[tuple[np.ndarray, int]]:
+    """For each size class of a set, its hashed parts and how many of them it
+    can spare.
+
+    Similar sets differ in ``most`` parts at most. If both leave out all but
+    their first ``most + 1`` parts in an order that holds for all sets, they
+    still have one in common.
+    """
+    mixed = text.mixed(own ^ np.uint64(99))
+    for k, most in parts_of(len(own), similarity):
+        n = most + most // 4 + 2
+        place = (own % np.uint64(n)).astype(np.int64)
+        sums = np.zeros(n, np.uint64)
+        np.add.at(sums, place, mixed)
+        # Empty parts say nothing. One that is filled must agree if more are filled than can differ.
+        filled = np.flatnonzero(np.bincount(place, minlength=n))
+        enough = len(filled) > most
+        used = filled if enough else np.arange(n)
+        # Where empty parts count, the other set may have left them out as empty, so none can be spared.
+        yield text.mixed(sums[used] + text.mixed(used.astype(np.uint64) + np.uint64((k + 2) << 32))), len(filled) - most - 1 if enough else 0
+
+
+def without_frequent(parts: np.ndarray, spare: int, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``parts`` without the ``spare`` most frequent ones, as far as they are
+    among ``frequent`` (ascending, with their ``counts``)."""
+    if not spare or not len(frequent):
+        return parts
+    at = np.minimum(np.searchsorted(frequent, parts), len(frequent) - 1)
+    count = np.where(frequent[at] == parts, counts[at], 0)
+    order = np.lexsort((parts, count))
+    last = order[len(parts) - spare :]
+    return np.delete(parts, last[count[last] > 0])
+
+
+def _frequent_parts(docs: DataFrame, size: int, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """Parts that very many documents have, ascending, and in how many sampled
+    documents each is."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text.slices(batches, "text"):
+            sets, at = shingles(part.column("text"), size)
+            found = [hashed for i in np.flatnonzero(np.diff(at)) for hashed, _ in set_parts(sets[at[i] : at[i + 1]], similarity)]
+            if found:
+                hashed, counts = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(hashed.view(np.int64)), pa.array(counts)], ["part", "n"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
+    counts = sample.mapInArrow(run, "part long, n long").groupBy("part").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT)
+    rows = counts.orderBy(F.desc("n"), "part").limit(MOST_FREQUENT).toArrow()
+    parts, n = rows["part"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+    order = np.argsort(parts)
+    return parts[order], n[order]
+
 
 def _regions(docs: DataFrame, size: int, similarity: Fraction, buckets: int) -> DataFrame:
     """Documents that share a part with the pivot ``region``: ``region``,
@@ -95,29 +158,21 @@ def _regions(docs: DataFrame, size: int, similarity: Fraction, buckets: int) ->
     more room than the texts. Of equal sets that a task reads, only the first
     counts.
     """
+    frequent, frequency = _frequent_parts(docs, size, similarity)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for part in text.slices(batches, "text"):
             sets, at = shingles(part.column("text"), size)
             high, _ = _digests(sets, at)
-            mixed = text.mixed(sets ^ np.uint64(99))
             places, parts = [], []
             for i in np.flatnonzero(np.diff(at)):
                 if int(high[i]) in seen:
                     continue
                 seen.add(int(high[i]))
-                own = sets[at[i] : at[i + 1]]
-                for k, most in parts_of(len(own), similarity):
-                    n = most + most // 4 + 2
-                    place = (own % np.uint64(n)).astype(np.int64)
-                    sums = np.zeros(n, np.uint64)
-                    np.add.at(sums, place, mixed[at[i] : at[i + 1]])
-                    # Empty parts say nothing. One that is filled must agree if more are filled than can differ.
-                    filled = np.flatnonzero(np.bincount(place, minlength=n))
-                    used = filled if len(filled) > most else np.arange(n)
-                    parts.append(text.mixed(sums[used] + text.mixed(used.astype(np.uint64) + np.uint64((k + 2) << 32))))
-                    places.append(np.full(len(used), i))
+                for hashed, spare in set_parts(sets[at[i] : at[i + 1]], similarity):
+                    parts.append(without_frequent(hashed, spare, frequent, frequency))
+                    places.append(np.full(len(parts[-1]), i))
             if not parts:
                 continue
             doc, hashed = np.concatenate(places), np.concatenate(parts)
