@@ -101,6 +101,39 @@ def test_common_passage_does_not_gather_its_documents(spark, monkeypatch):
     assert max(sizes.values(), default=0) < 50
 
 
+def edited(text, edits, pick):
+    words = text.split()
+    for _ in range(edits):
+        words[pick.randrange(len(words))] = pick.choice(WORDS)
+    return " ".join(words)
+
+
+def test_large_regions_are_split_and_keep_their_links(spark, monkeypatch):
+    pick, texts = random.Random(3), [prose(100, 1)]
+    texts += [edited(texts[0], pick.randrange(1, 7), pick) for _ in range(100)]
+    for _ in range(60):
+        texts.append(edited(texts[-1], 1, pick))
+    order = pick.sample(range(len(texts)), len(texts))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (texts[i].split() for i in order)]
+    group = list(range(len(sets)))
+    for i in range(len(sets)):
+        for j in range(i):
+            if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j]):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    sizes, links = [], near_copies._links
+
+    def counted(members, *others):
+        sizes.append(members.groupBy("region").count().agg({"count": "max"}).first()[0])
+        return links(members, *others)
+
+    monkeypatch.setattr(near_copies, "_links", counted)
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 20 * (96 + near_copies.DOCUMENT_SHINGLES))
+    docs = spark.createDataFrame([(k, texts[i]) for k, i in enumerate(order)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_copies.near_copies(docs).collect()} == dict(enumerate(group))
+    assert len(sizes) == 2 and max(sizes) < 80
+
+
 def test_phrases_match_brute_force(spark, docs):
     source = texts(docs)
     items = [("a", " ".join(spaced(source[30])[25:45])), ("b", "ONE"), ("c", None), ("d", "no such words"), ("a", " ".join(spaced(source[3])[:10]))]

@@ -12,13 +12,16 @@ runs in four steps:
    pivot's region, so documents on a border belong to several.
    Parts of a passage that very many documents have would gather them all, so
    each document leaves out as many of its most frequent parts as it can spare.
-2. Documents that share a part by chance, such as those with a common passage,
-   leave the region again: outlines a tenth the size of the sets give a least
-   distance, and only documents with a possible partner stay.
-3. In a region, all documents are compared with a central one. Those within reach
+2. A region too large for one task is split into blocks. Documents that share a
+   part by chance leave their block again: outlines a tenth the size of the sets
+   give a least distance, and only documents with a possible partner stay.
+3. In a block, all documents are compared with a central one. Those within reach
    are linked. Each one outside becomes a pivot in turn, against the documents
    that the distances so far leave possible.
-4. Links of all regions make the groups.
+4. Links within blocks connect nearly all edited copies of one text. In a region
+   of several blocks, only the documents outside its largest group so far can
+   add links, so these meet every block.
+5. All links make the groups.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm import text
 from tiffin.llm.graph import components
+from tiffin.llm.store import stored
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,6 +98,11 @@ FREQUENT = 4
 MOST_FREQUENT = 1 << 18
 """Frequent parts that are told apart; any choice of them gives the same links."""
 
+BLOCK_SHINGLES = 1 << 21
+"""N-grams in one block of a region, about."""
+DOCUMENT_SHINGLES = 256
+"""What each document counts in a block besides its n-grams."""
+
 
 def set_parts(own: np.ndarray, similarity: Fraction) -> Iterator[tuple[np.ndarray, int]]:
     """For each size class of a set, its hashed parts and how many of them it
@@ -313,6 +322,48 @@ def linked(sets: list[np.ndarray], similarity: Fraction) -> list[tuple[int, int]
         pivot = int(left[0])
 
 
+def _links(members: DataFrame, docs: DataFrame, outlines: DataFrame, size: int, similarity: Fraction) -> DataFrame:
+    """Links that connect the similar documents of each ``region`` of
+    ``members``: ``a``, ``b``. Each region is one task's."""
+
+    def prune(table: pa.Table) -> pa.Table:
+        kept = with_partner(table["n"].to_numpy(), table["outline"].to_pylist(), similarity)
+        return table.select(["region", "doc_id"]).filter(pa.array(kept))
+
+    def join(table: pa.Table) -> pa.Table:
+        ids = table["doc_id"].to_numpy()
+        _, first = np.unique(ids, return_index=True)
+        lists = table["shingles"].combine_chunks()
+        links = linked([lists[int(i)].values.to_numpy().view(np.uint64) for i in first], similarity)
+        return pa.table({"a": pa.array([ids[first[x]] for x, _ in links], pa.int64()), "b": pa.array([ids[first[y]] for _, y in links], pa.int64())})
+
+    possible = members.join(outlines, "doc_id").select("region", "doc_id", "n", "outline").groupBy("region").applyInArrow(prune, "region long, doc_id long")
+    regions = possible.groupBy("doc_id").agg(F.collect_set("region").alias("regions"))
+    placed = _region_sets(docs.join(regions, "doc_id").select("doc_id", "text", "regions"), size)
+    return placed.groupBy("region").applyInArrow(join, "a long, b long")
+
+
+def _block(blocks: str) -> F.Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+
+
+def _between_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of blocks in which the documents of split regions meet that links
+    within blocks leave apart: ``region``, ``doc_id``.
+
+    ``members`` has ``region``, ``doc_id``, ``weight`` and ``blocks``. Within
+    the largest group of a region, all documents are connected already. Every
+    other one meets all documents of its region.
+    """
+    grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    largest = grouped.groupBy("region", "component").count().groupBy("region").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    apart = grouped.join(largest, "region").where("component != largest")
+    rows = apart.groupBy("region").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("rows"))
+    apart = apart.join(rows, "region").select("region", "doc_id", _block("rows").alias("row"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    others = members.join(rows, "region").select("region", "doc_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)).alias("row"), _block("blocks").alias("block"))
+    return apart.union(others).select(F.xxhash64("region", "row", "block").alias("region"), "doc_id").distinct()
+
+
 def near_copies(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> DataFrame:
     """The group of near copies that each document belongs to.
 
@@ -327,7 +378,7 @@ def near_copies(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> Data
     """
     least = Fraction(similarity)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = _set_table(docs, size)
+    sets = stored(_set_table(docs, size))
     equal = sets.where("n_shingles > 0 and doc_id is not null").groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     copies = equal.where("first < last").select(F.bitwise_not("high").alias("high_key"), "low", "first")
     same = (
@@ -335,24 +386,17 @@ def near_copies(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> Data
     )
     if least < 1:
         buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        members = _regions(docs.where("doc_id is not null"), size, least, buckets).distinct()
-
-        def prune(table: pa.Table) -> pa.Table:
-            kept = with_partner(table["n"].to_numpy(), table["outline"].to_pylist(), least)
-            return table.select(["region", "doc_id"]).filter(pa.array(kept))
-
-        outlines = _outlines(docs.where("doc_id is not null"), size)
-        possible = members.join(outlines, "doc_id").select("region", "doc_id", "n", "outline").groupBy("region").applyInArrow(prune, "region long, doc_id long")
-        regions = possible.groupBy("doc_id").agg(F.collect_set("region").alias("regions"))
-        placed = _region_sets(docs.join(regions, "doc_id").select("doc_id", "text", "regions"), size)
-
-        def join(table: pa.Table) -> pa.Table:
-            ids = table["doc_id"].to_numpy()
-            _, first = np.unique(ids, return_index=True)
-            lists = table["shingles"].combine_chunks()
-            links = linked([lists[int(i)].values.to_numpy().view(np.uint64) for i in first], least)
-            return pa.table({"a": pa.array([ids[first[x]] for x, _ in links], pa.int64()), "b": pa.array([ids[first[y]] for _, y in links], pa.int64())})
-
-        same = same.union(placed.groupBy("region").applyInArrow(join, "a long, b long"))
+        known = docs.where("doc_id is not null")
+        weights = sets.groupBy("doc_id").agg(F.sum(F.col("n_shingles") + DOCUMENT_SHINGLES).alias("weight"))
+        members = stored(_regions(known, size, least, buckets).distinct().join(weights, "doc_id"))
+        blocks = members.groupBy("region").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("blocks"))
+        split = blocks.where("blocks > 1")
+        outlines = _outlines(known, size)
+        whole = members.join(blocks, "region").select(F.when(F.col("blocks") > 1, F.xxhash64("region", _block("blocks"))).otherwise(F.col("region")).alias("region"), "doc_id")
+        same = same.union(_links(whole, known, outlines, size, least))
+        if not split.isEmpty():
+            same = stored(same)
+            apart = _between_blocks(members.join(split, "region"), components(same))
+            same = same.union(_links(apart, known, outlines, size, least))
     groups = components(same)
     return sets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
