@@ -91,6 +91,9 @@ def parts_of(size: int, similarity: Fraction) -> list[tuple[int, int]]:
 KEY_BYTES = 6
 """Bytes of a part's hash that are compared within a bucket."""
 
+BUCKET_SHINGLES = 1 << 20
+"""N-grams whose parts meet in one bucket, about, so that it fits in memory."""
+
 SAMPLED = 16
 """One in so many documents is read to find frequent parts."""
 FREQUENT = 4
@@ -385,7 +388,8 @@ def near_copies(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> Data
         sets.where("n_shingles > 0").select("doc_id", F.bitwise_not("high").alias("high_key"), "low").join(copies, ["high_key", "low"]).where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     )
     if least < 1:
-        buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+        buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / BUCKET_SHINGLES))
         known = docs.where("doc_id is not null")
         weights = sets.groupBy("doc_id").agg(F.sum(F.col("n_shingles") + DOCUMENT_SHINGLES).alias("weight"))
         members = stored(_regions(known, size, least, buckets).distinct().join(weights, "doc_id"))
