@@ -1,17 +1,20 @@
-"""Removal of passages that repeat across documents, by suffix trees.
+"""Removal of passages that repeat across documents, by hashed windows.
 
 Every word starts a suffix. A passage repeats if its suffixes share their
-first ``length`` words, that is, meet in an internal node of the suffix tree
-at that depth or deeper. The tree is never built whole:
+first ``length`` words, that is, would meet in a node of a suffix tree at that
+depth or deeper. No tree is built: a word is in a repeated passage exactly if
+it is in a repeated window of ``length`` words, so a hash of each suffix's
+first ``length`` words stands for its node, and the longest repeats are not
+needed.
 
 1. A suffix's prefix runs up to its anchor, the smallest hashed word sequence
    among the first ``length`` words, so prefixes vary in length. Anchors that
-   one document alone has are leaves' and drop out.
+   one document alone has can't repeat and drop out.
 2. The remaining suffixes are grouped by anchor. An anchor with more suffixes
    than fit in memory is split further, by the words that follow.
-3. Each group is one subtree, built in a single pass in order of documents:
-   every node of depth ``length`` keeps its first document, and the suffixes
-   that later documents add to it are repeats.
+3. Each group, called a subtree here, is read once in order of documents: every
+   node keeps its first document, and the suffixes that later documents add to
+   it are repeats.
 """
 
 from __future__ import annotations
