@@ -22,11 +22,15 @@ from tiffin.llm.toxicity import score_toxicity
 TOXIC = 0.3
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id ``rejected`` does not list, in the columns of
-    ``docs``. Rows without an id stay."""
-    rejected = rejected.select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, docs["doc_id"] == rejected["rejected_id"], "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that no two rows share, ids or not. It is
+    stored, since numbers given again could differ."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """The texts of ``keyed``, with their keys as ids."""
+    return keyed.select(F.col("row_key").alias("doc_id"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,15 +42,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, once."""
-    groups = near_copies(docs, size=5, similarity="0.8")
-    return _without(docs, groups.where("component_id != doc_id")).dropDuplicates(["doc_id", "text"])
+    """The document with the smallest id of each group of near copies, once.
+    One without an id is kept only if no other of its group has one."""
+    keyed = _keyed(docs)
+    groups = near_copies(_by_key(keyed), size=5, similarity="0.8").select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no ten consecutive words with the benchmark."""
-    found = contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _without(docs, found.where("n_hit > 0"))
+    keyed = _keyed(docs)
+    found = contamination(_by_key(keyed), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    leaked = found.where("n_hit > 0").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(leaked, "row_key", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

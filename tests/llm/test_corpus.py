@@ -12,6 +12,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tiffin.llm import language, mixing, near_copies, nearest, passages, personal_data, phrases, quality, shards, toxicity
 
 WORDS = [a + b + c for a in "bdfglm" for b in "aeiou" for c in ("n", "r", "st", "l")]
@@ -152,6 +153,17 @@ def test_phrases_match_brute_force(spark, docs):
         assert (row.n_words, row.n_hit, row.item_ids) == (len(words), len(hit), sorted(names))
 
 
+def test_stages_reject_rows_without_id_too(spark, scratch):
+    copied, leaked, own = prose(80, 1), prose(80, 2), prose(80, 3)
+    spark.createDataFrame([("a", " ".join(leaked.split()[20:40]))], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, copied), (7, f"{copied} end"), (3, copied), (None, leaked), (5, leaked + " end"), (None, own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = corpus_pipeline.keep_one_copy(spark, docs, scratch)
+    assert {tuple(r) for r in once.collect()} == {(3, copied), (5, leaked + " end"), (None, own)}
+    clean = corpus_pipeline.drop_leaked(spark, docs, scratch)
+    assert collections.Counter(tuple(r) for r in clean.collect()) == collections.Counter([rows[0], rows[1], rows[2], rows[5]])
+
+
 def test_proximity_allows_words_out_of_place(spark):
     index = phrases.index_words(spark.createDataFrame([(1, "red big old house"), (2, "house")], "doc_id long, text string"))
     item = spark.createDataFrame([(7, "red old house")], "item_id long, text string")
