@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import language, mixing, near_copies, nearest, passages, personal_data, phrases, quality, shards, toxicity
+from tiffin.llm import language, mixing, near_copies, nearest, packing, passages, personal_data, phrases, quality, shards, toxicity
 from tiffin.llm.labels import bucket
 
 
@@ -108,3 +108,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
     return found.select("doc_id", *counts, F.sha2(written(sure), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces of at most 2048 tokens and their places in
+    training sequences of that length."""
+    pieces = packing.token_pieces(_table(spark, folder, "documents"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))

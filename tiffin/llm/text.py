@@ -116,3 +116,16 @@ def words(texts: pa.Array, letters: np.ndarray, codes: np.ndarray = AS_IS) -> Wo
     start, end = runs(letters[data], at)
     doc = np.searchsorted(at, start, "right") - 1
     return Words(doc, Rolling(codes[data])(start, end), start, end)
+
+
+def joined(texts: pa.Array, kept: Words) -> pa.Array:
+    """``texts`` with only the words ``kept``, joined by single spaces."""
+    data, _ = text_bytes(texts)
+    last = np.ones(len(kept.doc), bool)
+    last[:-1] = kept.doc[1:] != kept.doc[:-1]
+    size = kept.end - kept.start + ~last
+    after = np.cumsum(size)
+    letters = data[np.repeat(kept.start - after + size, size) + np.arange(size.sum())]
+    letters[after[~last] - 1] = 0x20
+    ends = np.r_[0, np.cumsum(np.bincount(kept.doc, size, len(texts)))].astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(ends), pa.py_buffer(letters)).cast(pa.string())
