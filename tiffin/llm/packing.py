@@ -26,35 +26,70 @@ from tiffin.llm.store import stored
 SALTS = 256
 """Parts in which the pieces of one length are numbered."""
 
-_SLICE_BYTES = 1 << 24
+_KNOWN_WORDS = 1 << 20
+_SLICE_BYTES = 1 << 23
+_LOWERED = np.arange(256, dtype=np.uint8)
+_LOWERED[0x41:0x5B] += 0x20
 _PIECES = "doc_id long, piece int, start long, length long, tokens binary"
 
 
-def _token_ids(texts: pa.Array, tokenizer: Tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in one array and how many each text has, its end
-    id included. Every distinct word is tokenized once; no token of this kind
-    of vocabulary reaches across white space."""
-    lists = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
-    words = lists.flatten().dictionary_encode()
-    encoded = tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
-    ids = [e.ids for e in encoded] + [[end_id]]
-    sizes = np.array([len(i) for i in ids])
-    flat = np.fromiter((i for some in ids for i in some), np.dtype("<u4"), int(sizes.sum()))
-    ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)
-    word = np.insert(words.indices.to_numpy(zero_copy_only=False).astype(np.int64), ends, len(ids) - 1)
-    after = np.r_[0, np.cumsum(sizes[word])]
-    first = (np.cumsum(sizes) - sizes)[word]
-    tokens = flat[np.repeat(first - after[:-1], sizes[word]) + np.arange(after[-1])]
-    return tokens, np.diff(after[np.r_[0, ends + np.arange(1, len(ends) + 1)]])
+class _Words:
+    """Token ids of the words met so far, so that each is tokenized once.
+
+    Texts are cut where tokens of this kind of vocabulary end in any case: at white
+    space and between a letter or digit and punctuation.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
+        self.tokenizer = tokenizer
+        self.ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.words, self.sizes, self.ids = pa.array([None], pa.large_string()), np.ones(1, np.int64), np.array([end_id], "<u4")  # null: a document's end
+
+    def _add(self, words: pa.Array, letters_only: bool) -> None:
+        """Tokenize new words: many at once if they have only letters, as each then
+        ends where a token says so."""
+        sizes, ids = [self.sizes], [self.ids]
+        for first in range(0, len(words), 4096):
+            some = words[first : first + 4096].to_pylist()
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast([" ".join(some)] if letters_only else some, add_special_tokens=False)]
+            ids.append(np.array([i for part in encoded for i in part], "<u4"))
+            sizes.append(np.diff(np.flatnonzero(self.ends_word[ids[-1]]), prepend=-1) if letters_only else np.array([len(i) for i in encoded]))
+        self.words, self.sizes, self.ids = pa.concat_arrays([self.words, words]), np.concatenate(sizes), np.concatenate(ids)
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where each distinct word stands in ``words``; new ones are added."""
+        if len(self.words) > _KNOWN_WORDS:
+            self.words, self.sizes, self.ids = self.words[:1], self.sizes[:1], self.ids[:1]
+        new = words.filter(pc.invert(pc.is_in(words, value_set=self.words)))
+        letters_only = pc.match_substring_regex(new, "^[a-zà-öø-ÿ]+$")
+        self._add(new.filter(letters_only), True)
+        self._add(new.filter(pc.invert(letters_only)), False)
+        return pc.index_in(words, value_set=self.words).to_numpy()
+
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array and how many each text has, its end
+        id included."""
+        data, at = text.text_bytes(texts)
+        lowered = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(at), pa.py_buffer(_LOWERED[data]))
+        lists = pc.ascii_split_whitespace(pc.replace_substring_regex(lowered, "([0-9a-zà-öø-ÿ])([[:punct:]])", r"\1 \2"))
+        words = lists.flatten().dictionary_encode()
+        ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)
+        word = np.insert(self._places(words.dictionary)[words.indices.to_numpy(zero_copy_only=False)], ends, 0)
+        after = np.r_[0, np.cumsum(self.sizes[word])]
+        first = (np.cumsum(self.sizes) - self.sizes)[word]
+        tokens = self.ids[np.repeat(first - after[:-1], self.sizes[word]) + np.arange(after[-1])]
+        return tokens, np.diff(after[np.r_[0, ends + np.arange(1, len(ends) + 1)]])
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, limit: int = 2048, end_id: int = 0) -> DataFrame:
     """Token ids of every document, cut where it has more than ``limit``.
 
     ``docs`` has ``doc_id`` and ``text``. ``tokenizer_file`` is a tokenizer of
-    the ``tokenizers`` library that white space always separates; it defaults to
-    ``word_bpe_49k.json`` in the folder that the environment variable
-    TOKENIZER_DIR names, and every executor must be able to read it. A document
+    the ``tokenizers`` library that ignores case and white space, never joins letters
+    or digits with punctuation and marks a word's last token by ``</w>``; it defaults to ``word_bpe_49k.json`` in the
+    folder that the environment variable TOKENIZER_DIR names, and every executor
+    must be able to read it. A document
     is its ids followed by ``end_id``, so null and empty texts are that id alone.
     Names of special tokens in a text are ordinary text.
 
@@ -65,10 +100,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, limit: int
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         tokenizer = Tokenizer.from_file(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         tokenizer.encode_special_tokens = True
+        words = _Words(tokenizer, end_id)
         for part in text.slices(batches, "text", _SLICE_BYTES):
-            tokens, sizes = _token_ids(part.column("text"), tokenizer, end_id)
+            tokens, sizes = words.tokens(part.column("text"))
             pieces = -(-sizes // limit)
             doc = np.repeat(np.arange(len(sizes)), pieces)
             piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
