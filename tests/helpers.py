@@ -8,7 +8,7 @@ import decimal
 import duckdb
 from pyspark.sql import Row
 
-SOURCE_TABLES = ["order_feed", "order_history", "draft_headers", "draft_lines"]
+SOURCE_TABLES = ["order_feed", "order_history", "draft_headers", "draft_lines", "menu_history"]
 
 
 def normalize(value):

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.menu import DEFAULT_MENU, Menu
 from tiffin.operators import audits, metrics
 from tiffin.operators.encode import encode_orders as encode_order_rows
+from tiffin.operators.prices import at_sale_price, price_calendar
 from tiffin.operators.quality import VALID_ORDER_ID, expect_or_drop, rule_counts
-from tiffin.operators.widen import wide_orders
+from tiffin.operators.widen import wide_orders, widen_orders
 from tiffin.schemas import wide_schema
 from tiffin.sources.tables import (
+    MENU_HISTORY,
     ORDER_HISTORY,
     OrderTables,
     job_database,
@@ -36,6 +39,7 @@ __all__ = [
     "hourly_sales",
     "revenue_by_table",
     "items_bought_together",
+    "wide_orders_at_sale_price",
 ]
 
 # The menu after the price change that reprice_wide_orders applies.
@@ -144,3 +148,15 @@ def valid_order_id_rule_counts(spark: SparkSession, tables_dir: str) -> DataFram
 def encode_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed orders serialized as UTF-8 JSON message bodies."""
     return encode_order_rows(read_table(spark, tables_dir, ORDER_HISTORY))
+
+
+def wide_orders_at_sale_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide rows priced at the menu in force when each order was placed, so that
+    a price change leaves earlier orders as they were."""
+    path = new_run_dir(spark, "price_calendar")
+    price_calendar(read_table(spark, tables_dir, MENU_HISTORY), DEFAULT_MENU).write.parquet(path)
+    # Read back, its size is known: Spark sends it to every task if it is small, and sorts both sides otherwise.
+    calendar = spark.read.parquet(path)
+    orders = expect_or_drop(read_table(spark, tables_dir, ORDER_HISTORY), [VALID_ORDER_ID])
+    wide = widen_orders(orders.withColumn("placed_at", F.col("timestamp")), DEFAULT_MENU, keep=["placed_at"])
+    return at_sale_price(wide, calendar, "placed_at", DEFAULT_MENU)

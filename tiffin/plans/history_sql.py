@@ -142,3 +142,18 @@ REVENUE_BY_TABLE_SQL = f"""WITH {wide_ctes()}
 SELECT table_id, CAST(count(*) AS BIGINT) AS orders, CAST(sum(amount) AS BIGINT) AS revenue,
   CAST(sum(customer_per_order) AS BIGINT) AS guests
 FROM wide GROUP BY table_id"""
+
+
+def _sale_price(item: str, column: str) -> str:
+    """The price of ``item`` when order ``o`` was placed: that of its latest change."""
+    latest = f"SELECT arg_max(price, valid_from) FROM menu_history m WHERE m.item = {_quote(item)} AND m.valid_from <= o.timestamp"
+    return f"({latest}) AS {column}"
+
+
+# refresh_wide_orders with the prices in force when each order was placed.
+WIDE_ORDERS_AT_SALE_PRICE_SQL = f"""WITH {wide_ctes(DEFAULT_MENU)}
+SELECT order_id, table_id, customer_per_order, payment_mode,
+  {", ".join(f"{i.quantity_column}, {i.price_column}" for i in DEFAULT_MENU)},
+  amount, timestamp_standard
+FROM (SELECT rid, timestamp, {", ".join(_sale_price(i.name, i.price_column) for i in DEFAULT_MENU)} FROM h o) prices
+JOIN (SELECT * EXCLUDE ({", ".join(i.price_column for i in DEFAULT_MENU)}) FROM wide) quantities USING (rid)"""

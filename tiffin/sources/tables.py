@@ -22,6 +22,7 @@ ORDER_FEED = "order_feed"
 ORDER_HISTORY = "order_history"
 DRAFT_HEADERS = "draft_headers"
 DRAFT_LINES = "draft_lines"
+MENU_HISTORY = "menu_history"
 
 
 def table_path(tables_dir: str, name: str) -> str:
