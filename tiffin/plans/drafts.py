@@ -136,9 +136,12 @@ def publish_assembled(
     return assembled, target
 
 
-def publish_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish every accepted draft as one message; return the messages sent."""
-    _, topic = publish_assembled(spark, tables_dir, new_run_dir(spark, "publish_orders"))
+def publish_orders(spark: SparkSession, tables_dir: str, broker: KafkaTopic | None = None) -> DataFrame:
+    """Publish every accepted draft as one message, to ``broker`` if given; return
+    the messages sent."""
+    assembled, topic = publish_assembled(spark, tables_dir, new_run_dir(spark, "publish_orders"), broker)
+    if broker:
+        return encode_orders(forms.accepted_orders(assembled))
     return spark.read.parquet(topic.path).select("value")
 
 

@@ -17,8 +17,9 @@ from tiffin.menu import DEFAULT_MENU
 from tiffin.operators import parse as parsing
 from tiffin.operators.quality import VALID_ORDER_ID, expect_or_drop
 from tiffin.operators.widen import wide_orders
-from tiffin.schemas import ORDER_SCHEMA, RAW_SCHEMA, wide_schema
+from tiffin.schemas import ORDER_SCHEMA, RAW_SCHEMA, RECOVERED_SCHEMA, wide_schema
 from tiffin.sources.files import read_record_stream
+from tiffin.sources.kafka import KafkaTopic
 from tiffin.sources.tables import (
     DATABASE,
     ORDER_FEED,
@@ -31,7 +32,7 @@ from tiffin.sources.tables import (
     rule_properties,
     table_path,
 )
-from tiffin.streaming import jobs, live
+from tiffin.streaming import closed_hours, jobs, lasting, live, replay
 
 
 __all__ = [
@@ -45,6 +46,9 @@ __all__ = [
     "stream_payment_split",
     "stream_valid_json_rule_counts",
     "stream_hourly_sales",
+    "update_order_tables",
+    "hourly_sales_closed",
+    "replay_quarantined_orders",
 ]
 
 
@@ -241,3 +245,35 @@ def stream_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_valid_json_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running kept and dropped counts of rule valid_json_parse."""
     return _live(spark, tables_dir, "stream_valid_json_rule_counts", live.live_rule_counts)
+
+
+def update_order_tables(spark: SparkSession, tables_dir: str, root: str | None = None, broker: KafkaTopic | None = None) -> DataFrame:
+    """Bring the raw, parsed and wide tables kept under ``root`` up to date with the
+    topic, continuing where the last run stopped; return the record of all runs.
+
+    Records come from ``broker`` if given, and from order_feed otherwise. Without
+    ``root`` the tables are new and belong to this run alone.
+    """
+    records = broker.records(spark) if broker else feed_stream(spark, tables_dir)
+    database = DATABASE if root else job_database("update_order_tables")
+    tables = lasting.bring_up_to_date(spark, records, root or new_run_dir(spark, "update_order_tables"), database=database)
+    return lasting.read_runs(spark, tables.root)
+
+
+def hourly_sales_closed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue of each hour whose totals can no longer change, written
+    once; orders that arrive over 72 hours late go to a table of their own."""
+    root = new_run_dir(spark, "hourly_sales_closed")
+    jobs.await_all(closed_hours.append_closed_hours(feed_stream(spark, tables_dir), root))
+    hours = closed_hours.read_closed_hours(spark, root)
+    register_table(spark, "sales_hours_closed", f"{root}/hours", schema=hours.schema)
+    return hours
+
+
+def replay_quarantined_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that parsing drops only because of how their id was sent, such as in
+    quotes or under a name in capitals, recovered into the parsed table."""
+    tables = OrderTables(new_run_dir(spark, "replay_quarantined_orders"))
+    jobs.await_all(replay.append_recovered(feed_stream(spark, tables_dir), tables))
+    replay.register_recovered(spark, tables, job_database("replay_quarantined_orders"))
+    return tables.read(spark, tables.recovered, RECOVERED_SCHEMA)

@@ -56,6 +56,9 @@ RAW_SCHEMA = T.StructType(
 )
 RAW_FIELDS = [f.name for f in RAW_SCHEMA.fields]
 
+# An order recovered from a record that parsing dropped, with its place in the topic.
+RECOVERED_SCHEMA = T.StructType([f for f in RAW_SCHEMA.fields if f.name in ("topic", "partition", "offset")] + ORDER_SCHEMA.fields)
+
 DRAFT_HEADER_SCHEMA = T.StructType(
     [
         T.StructField("draft_id", T.LongType(), False),

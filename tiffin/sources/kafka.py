@@ -106,11 +106,15 @@ def publish_to_topic(messages: DataFrame, servers: str, topic: str, tls: MutualT
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic to publish order messages to."""
+    """A Kafka topic to read order messages from and publish them to."""
 
     servers: str
     topic: str
     tls: MutualTls | None = field(default=None, repr=False)
 
+    def records(self, spark: SparkSession, starting_offsets: str = "earliest") -> DataFrame:
+        """The topic as a stream of raw records."""
+        return read_order_topic(spark, self.servers, self.topic, self.tls, starting_offsets)
+
     def publish(self, messages: DataFrame) -> None:
         publish_to_topic(messages, self.servers, self.topic, self.tls)

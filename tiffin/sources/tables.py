@@ -112,6 +112,10 @@ class OrderTables:
     def quarantine(self) -> str:
         return os.path.join(self.root, "tables", self.generation, "quarantine")
 
+    @property
+    def recovered(self) -> str:
+        return os.path.join(self.root, "tables", self.generation, "recovered")
+
     def checkpoint(self, stream: str) -> str:
         if stream == "land_raw":
             return os.path.join(self.root, "checkpoints", stream)
@@ -145,6 +149,8 @@ TABLE_DESCRIPTIONS = {
     "kafka_raw_bronze": "Order topic records, landed unchanged, malformed ones included.",
     "sales_raw_delta": "Parsed orders: one typed row per topic record that has an order id.",
     "sales_transformed_mv": "Wide orders: one flat row per parsed order with a quantity and a price column per menu item.",
+    "sales_recovered": "Orders parsed after all from records that the parsing stage had dropped.",
+    "sales_hours_closed": "Orders and revenue per hour, written once the hour's totals can no longer change.",
     "sales_quarantine": "Topic records the parsing stage drops, unchanged.",
     "order_drafts": "Assembled order-form drafts with their outcome: accepted ones were published, rejected ones carry a reason and were not sent.",
 }
