@@ -234,3 +234,11 @@ def test_publishing_goes_to_the_given_topic(spark, sf001, scratch):
     # placeholder PEM text, made up for the test
     kafka = KafkaTopic("broker:9093", "restaurant-sales", MutualTls("CA", "CHAIN", "SECRET-KEY"))
     assert "SECRET-KEY" not in repr(kafka)
+
+
+def test_a_single_file_in_any_storage_is_a_stream(spark, sf001, scratch):
+    """Not only on a local path: here through a mount that only Spark resolves."""
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shop.link./tables", f"file://{sf001}")
+    tables = OrderTables(scratch)
+    jobs.await_all([jobs.land_raw(read_record_stream(spark, "viewfs://shop/tables/order_feed.parquet"), tables)])
+    assert tables.read_raw(spark).count() == spark.read.parquet(f"{sf001}/order_feed.parquet").count()

@@ -7,8 +7,6 @@ once, and its checkpoint records which files were read.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,15 +14,21 @@ from tiffin.operators.encode import as_topic_records
 from tiffin.schemas import RAW_SCHEMA
 
 
-def stream_path(path: str) -> str:
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, in any storage that Spark reads, is a single file."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    storage = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return storage.exists(target) and storage.getFileStatus(target).isFile()
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts for ``path``.
 
     The source streams folders and globs. A single file is given as a glob
     that matches only that file (its last character as a one-letter class),
-    which needs a local path free of glob characters; on cluster storage,
-    stream the topic's folder.
+    which needs a path free of glob characters.
     """
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         if any(c in path for c in "*?[]{}\\"):
             raise ValueError(f"stream a folder instead of a file whose path has glob characters: {path}")
         return f"{path[:-1]}[{path[-1]}]"
@@ -47,7 +51,7 @@ def read_parquet_stream(
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     else:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))
 
 
 def read_record_stream(
