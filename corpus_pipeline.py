@@ -23,14 +23,19 @@ TOXIC = 0.3
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` that no two rows share, ids or not. It is
-    stored, since numbers given again could differ."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    """Each row of ``docs``, whatever its columns, as ``row`` with a ``row_key`` that
+    no two rows share, ids or not. It is stored, since numbers given again could differ."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*docs.columns).alias("row")))
 
 
-def _by_key(keyed: DataFrame) -> DataFrame:
-    """The texts of ``keyed``, with their keys as ids."""
-    return keyed.select(F.col("row_key").alias("doc_id"), "text")
+def _by_key(keyed: DataFrame, *columns: str) -> DataFrame:
+    """The texts and further ``columns`` of ``keyed``, with their keys as ids."""
+    return keyed.select(F.col("row_key").alias("doc_id"), *(F.col("row")[c].alias(c) for c in ("text", *columns)))
+
+
+def _rows(keyed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` with the columns of ``docs`` again."""
+    return keyed.select(*(F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,28 +48,37 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near copies, once.
-    One without an id is kept only if no other of its group has one."""
+
+    One without an id is kept only if no other of its group has one. Documents
+    without words are copies of nothing but repeated rows of their own.
+    """
     keyed = _keyed(docs)
-    groups = near_copies(_by_key(keyed), size=5, similarity="0.8").select(F.col("doc_id").alias("row_key"), "component_id")
+    groups = near_copies(_by_key(keyed), size=5, similarity="0.8").select(F.col("doc_id").alias("row_key"), "component_id", "n_shingles")
+    # Only keys are compared and grouped; their stored size tells Spark whether texts need a shuffle to meet them.
+    rows = keyed.select("row_key", F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("text")).join(groups, "row_key")
+    blank = F.col("n_shingles") == 0
+    group = [F.when(~blank, F.col("component_id")), F.when(blank, F.col("doc_id")), F.when(blank, F.col("text"))]
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    kept = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
-    return keyed.join(kept, "row_key", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    kept = stored(rows.groupBy(*(g.alias(f"group_{k}") for k, g in enumerate(group))).agg(F.min_by("row_key", order).alias("row_key")).select("row_key"))
+    return _rows(keyed.join(kept, "row_key", "left_semi"), docs)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that share no ten consecutive words with the benchmark."""
+    """Documents that share no ten consecutive words with the benchmark. Those
+    without words stay."""
     keyed = _keyed(docs)
     found = contamination(_by_key(keyed), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    leaked = found.where("n_hit > 0").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(leaked, "row_key", "left_anti").select(docs.columns)
+    leaked = stored(found.where("n_hit > 0").select(F.col("doc_id").alias("row_key")))
+    return _rows(keyed.join(leaked, "row_key", "left_anti"), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
-    copies = mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"]))
-    each = F.explode(F.array_repeat(F.lit(0), copies["copies"])).alias("_")
-    return taken.select(*(docs[c] for c in docs.columns), each).drop("_")
+    """Each document as often as the mix of sources takes it. Null is a source like
+    any other; documents without words are not taken."""
+    keyed = _keyed(docs)
+    copies = stored(mix(_by_key(keyed, "source")).where("copies > 0").select(F.col("doc_id").alias("row_key"), "copies"))
+    taken = keyed.join(copies, "row_key").withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return _rows(taken, docs)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
