@@ -12,6 +12,8 @@ runs in four steps:
    pivot's region, so documents on a border belong to several.
    Parts of a passage that very many documents have would gather them all, so
    each document leaves out as many of its most frequent parts as it can spare.
+   A short outline of each set goes with its parts: a document whose outline is
+   far from those of all others with the part doesn't enter the region.
 2. A region too large for one task is split into blocks. Documents that share a
    part by chance leave their block again: outlines a tenth the size of the sets
    give a least distance, and only documents with a possible partner stay.
@@ -101,6 +103,12 @@ FREQUENT = 4
 MOST_FREQUENT = 1 << 18
 """Frequent parts that are told apart; any choice of them gives the same links."""
 
+SHORT_CELLS = 32
+"""Cells of the short outline that goes with a document's parts."""
+CROWD = 64
+"""Documents with one part whose short outlines are compared pair by pair. Of more
+documents, all stay in the region; its own steps then find who has a partner."""
+
 BLOCK_SHINGLES = 1 << 21
 """N-grams in one block of a region, about."""
 DOCUMENT_SHINGLES = 256
@@ -161,6 +169,38 @@ def _frequent_parts(docs: DataFrame, size: int, similarity: Fraction) -> tuple[n
     return parts[order], n[order]
 
 
+def short_outlines(sets: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """How many elements of each set fall in each of ``SHORT_CELLS`` cells, up to 255."""
+    cell = (text.mixed(sets ^ np.uint64(7)) % np.uint64(SHORT_CELLS)).astype(np.int64)
+    place = np.repeat(np.arange(len(at) - 1) * SHORT_CELLS, np.diff(at)) + cell
+    counts = np.bincount(place, minlength=(len(at) - 1) * SHORT_CELLS)
+    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, SHORT_CELLS)
+
+
+def with_possible_partner(first: np.ndarray, ids: np.ndarray, sizes: np.ndarray, outlines: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """Which rows may have a similar set among the rows of their own group.
+
+    Groups are runs of rows that begin at ``first``. As in :func:`with_partner`, sets
+    differ in at least as many elements as their outlines do.
+    """
+    ends = np.r_[first[1:], len(ids)]
+    length = np.repeat(ends - first, ends - first)
+    end = np.repeat(ends, ends - first)
+    shared = np.repeat(ids[ends - 1] != ids[first], ends - first)
+    kept = shared & (length > CROWD)
+    most = float((1 - similarity) / (1 + similarity)) * (1 + 1e-9)
+    left = np.flatnonzero(shared & (length <= CROWD))
+    for apart in range(1, CROWD):
+        left = left[left + apart < end[left]]
+        for at in range(0, len(left), 1 << 16):
+            a = left[at : at + (1 << 16)]
+            b = a + apart
+            differ = np.abs(outlines[a].astype(np.int16) - outlines[b]).sum(1)
+            near = (differ <= most * (sizes[a] + sizes[b])) & (ids[a] != ids[b])
+            kept[a[near]] = kept[b[near]] = True
+    return kept
+
+
 def _regions(docs: DataFrame, size: int, similarity: Fraction, buckets: int) -> DataFrame:
     """Documents that share a part with the pivot ``region``: ``region``,
     ``doc_id``.
@@ -168,7 +208,8 @@ def _regions(docs: DataFrame, size: int, similarity: Fraction, buckets: int) ->
     Parts are hashed and dealt to buckets. Tasks send each bucket one packed
     row for every slice of documents, since rows of single parts would take
     more room than the texts. Of equal sets that a task reads, only the first
-    counts.
+    counts. Documents that share a part by chance, as short outlines show, are
+    left out.
     """
     frequent, frequency = _frequent_parts(docs, size, similarity)
 
@@ -177,6 +218,7 @@ def _regions(docs: DataFrame, size: int, similarity: Fraction, buckets: int) ->
         for part in text.slices(batches, "text"):
             sets, at = shingles(part.column("text"), size)
             high, _ = _digests(sets, at)
+            outlines = short_outlines(sets, at)
             places, parts = [], []
             for i in np.flatnonzero(np.diff(at)):
                 if int(high[i]) in seen:
@@ -196,31 +238,42 @@ def _regions(docs: DataFrame, size: int, similarity: Fraction, buckets: int) ->
             lists = pa.array(np.r_[row, len(run)], pa.int32())
             keys = np.ascontiguousarray(hashed.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
             ends = (np.r_[run[row], len(doc)] * KEY_BYTES).astype(np.int32)
+            outline_ends = (np.r_[row, len(run)] * SHORT_CELLS).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(bucket[run[row]].astype(np.int32)),
                     pa.ListArray.from_arrays(lists, part.column("doc_id").take(pa.array(doc[run]))),
                     pa.ListArray.from_arrays(lists, pa.array(np.diff(np.r_[run, len(doc)]), pa.int32())),
                     pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(keys)]),
+                    pa.ListArray.from_arrays(lists, pa.array(np.diff(at)[doc[run]], pa.int32())),
+                    pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(outline_ends), pa.py_buffer(outlines[doc[run]])]),
                 ],
-                ["bucket", "doc_ids", "counts", "parts"],
+                ["bucket", "doc_ids", "counts", "parts", "sizes", "outlines"],
             )
 
     def meet(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids = np.repeat(*(np.concatenate([c.flatten().to_numpy() for c in table[name].chunks]) for name in ("doc_ids", "counts")))
-        keys = np.zeros((len(ids), 8), np.uint8)
+        docs_at, counts, sizes = (np.concatenate([c.flatten().to_numpy() for c in table[name].chunks]) for name in ("doc_ids", "counts", "sizes"))
+        outlines = np.frombuffer(b"".join(table["outlines"].to_pylist()), np.uint8).reshape(-1, SHORT_CELLS)
+        which = np.repeat(np.arange(len(docs_at)), counts)
+        keys = np.zeros((len(which), 8), np.uint8)
         keys[:, :KEY_BYTES] = np.frombuffer(b"".join(table["parts"].to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
         keys = keys.view("<u8").ravel()
-        order = np.lexsort((ids, keys))
-        ids, keys = ids[order], keys[order]
-        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        region = np.repeat(ids[first], np.diff(np.r_[first, len(ids)]))
-        shared = np.repeat(ids[np.r_[first[1:], len(ids)] - 1] != ids[first], np.diff(np.r_[first, len(ids)]))
-        pairs = np.unique(np.c_[region[shared], ids[shared]], axis=0)
+        order = np.lexsort((docs_at[which], keys))
+        which, keys = which[order], keys[order]
+        # Most parts are one document's alone.
+        again = keys[1:] == keys[:-1]
+        common = np.r_[False, again] | np.r_[again, False]
+        which, keys = which[common], keys[common]
+        ids = docs_at[which]
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+        kept = with_possible_partner(first, ids, sizes[which], outlines[which], similarity)
+        ids, keys = ids[kept], keys[kept]
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+        pairs = np.unique(np.c_[np.repeat(ids[first], np.diff(np.r_[first, len(ids)])), ids], axis=0)
         return pa.table({"region": pairs[:, 0], "doc_id": pairs[:, 1]})
 
-    packed = docs.mapInArrow(pack, "bucket int, doc_ids array<long>, counts array<int>, parts binary")
+    packed = docs.mapInArrow(pack, "bucket int, doc_ids array<long>, counts array<int>, parts binary, sizes array<int>, outlines binary")
     return packed.groupBy("bucket").applyInArrow(meet, "region long, doc_id long")
 
 
