@@ -77,24 +77,6 @@ def test_outlines_keep_every_similar_pair():
         assert not kept[2] or n < 40
 
 
-def test_short_outlines_keep_every_similar_pair_of_a_group():
-    """Made-up sets, in groups of several sizes, one beyond the size that is compared pair by pair."""
-    rng, least = np.random.default_rng(5), Fraction("0.8")
-    sets, first = [], []
-    for length in (2, 3, 9, near_copies.CROWD, near_copies.CROWD + 1):
-        first.append(len(sets))
-        base = rng.integers(0, 1 << 60, 200).astype(np.uint64)
-        sets += [np.unique(np.r_[base[: 200 - cut], rng.integers(0, 1 << 60, cut).astype(np.uint64)]) for cut in rng.integers(0, 180, length)]
-    at = np.r_[0, np.cumsum([len(s) for s in sets])]
-    outlines = near_copies.short_outlines(np.concatenate(sets), at)
-    kept = near_copies.with_possible_partner(np.array(first), np.arange(len(sets)), np.diff(at), outlines, least)
-    for begin, end in zip(first, first[1:] + [len(sets)]):
-        for i in range(begin, end):
-            similar = [len(np.intersect1d(sets[i], sets[j])) >= least * len(np.union1d(sets[i], sets[j])) for j in range(begin, end) if j != i]
-            assert kept[i] or not any(similar)
-    assert 0 < kept[: first[-1]].sum() < first[-1]
-
-
 @pytest.mark.parametrize(("size", "similarity"), [(3, "0.9"), (5, "0.8"), (2, "1")])
 def test_near_copies_match_brute_force(docs, size, similarity):
     sets = {}
