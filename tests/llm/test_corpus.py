@@ -93,6 +93,16 @@ def test_near_copies_match_brute_force(docs, size, similarity):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_equal_sets_of_many_tasks_enter_a_region_once(spark):
+    """Made-up texts: copies of one, read by eight tasks, and one edited copy."""
+    words = [f"w{i}" for i in range(120)]
+    rows = [(i, " ".join(words)) for i in range(10, 90)] + [(5, " ".join(words[:-1] + ["other"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    members = near_copies._regions(docs, 5, Fraction("0.8"), 4).distinct().collect()
+    assert len({r.doc_id for r in members}) == 2 and 5 in {r.doc_id for r in members}
+    assert {r.component_id for r in near_copies.near_copies(docs).collect()} == {5}
+
+
 def test_common_passage_does_not_gather_its_documents(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "SAMPLED", 1, raising=False)
     shared = prose(24, 1)

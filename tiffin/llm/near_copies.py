@@ -167,8 +167,8 @@ def _regions(docs: DataFrame, size: int, similarity: Fraction, buckets: int) ->
 
     Parts are hashed and dealt to buckets. Tasks send each bucket one packed
     row for every slice of documents, since rows of single parts would take
-    more room than the texts. Of equal sets that a task reads, only the first
-    counts.
+    more room than the texts. A task sends equal sets once. Those of several
+    tasks meet in the same buckets, where only the smallest ``doc_id`` stays.
     """
     frequent, frequency = _frequent_parts(docs, size, similarity)
 
@@ -202,16 +202,24 @@ def _regions(docs: DataFrame, size: int, similarity: Fraction, buckets: int) ->
                     pa.ListArray.from_arrays(lists, part.column("doc_id").take(pa.array(doc[run]))),
                     pa.ListArray.from_arrays(lists, pa.array(np.diff(np.r_[run, len(doc)]), pa.int32())),
                     pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(keys)]),
+                    pa.ListArray.from_arrays(lists, pa.array(high.view(np.int64)[doc[run]])),
                 ],
-                ["bucket", "doc_ids", "counts", "parts"],
+                ["bucket", "doc_ids", "counts", "parts", "sets"],
             )
 
     def meet(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids = np.repeat(*(np.concatenate([c.flatten().to_numpy() for c in table[name].chunks]) for name in ("doc_ids", "counts")))
+        docs_at, counts, sets = (np.concatenate([c.flatten().to_numpy() for c in table[name].chunks]) for name in ("doc_ids", "counts", "sets"))
+        ids = np.repeat(docs_at, counts)
         keys = np.zeros((len(ids), 8), np.uint8)
         keys[:, :KEY_BYTES] = np.frombuffer(b"".join(table["parts"].to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
         keys = keys.view("<u8").ravel()
+        by_set = np.lexsort((docs_at, sets))
+        begins = np.flatnonzero(np.r_[True, np.diff(sets[by_set]) != 0])
+        smallest = np.empty_like(docs_at)
+        smallest[by_set] = np.repeat(docs_at[by_set][begins], np.diff(np.r_[begins, len(sets)]))
+        stays = np.repeat(docs_at == smallest, counts)
+        ids, keys = ids[stays], keys[stays]
         order = np.lexsort((ids, keys))
         ids, keys = ids[order], keys[order]
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
@@ -220,7 +228,7 @@ def _regions(docs: DataFrame, size: int, similarity: Fraction, buckets: int) ->
         pairs = np.unique(np.c_[region[shared], ids[shared]], axis=0)
         return pa.table({"region": pairs[:, 0], "doc_id": pairs[:, 1]})
 
-    packed = docs.mapInArrow(pack, "bucket int, doc_ids array<long>, counts array<int>, parts binary")
+    packed = docs.mapInArrow(pack, "bucket int, doc_ids array<long>, counts array<int>, parts binary, sets array<long>")
     return packed.groupBy("bucket").applyInArrow(meet, "region long, doc_id long")
 
 
