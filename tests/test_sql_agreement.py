@@ -26,6 +26,7 @@ UNORDERED = [
     ("draft_payment_split", drafts.draft_payment_split, drafts_sql.DRAFT_PAYMENT_SPLIT_SQL),
     ("hourly_sales", history.hourly_sales, history_sql.HOURLY_SALES_SQL),
     ("wide_orders_at_sale_price", history.wide_orders_at_sale_price, history_sql.WIDE_ORDERS_AT_SALE_PRICE_SQL),
+    ("table_sittings", history.table_sittings, history_sql.TABLE_SITTINGS_SQL),
     ("revenue_by_table", history.revenue_by_table, history_sql.REVENUE_BY_TABLE_SQL),
 ]
 

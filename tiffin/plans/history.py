@@ -9,7 +9,9 @@ from tiffin.menu import DEFAULT_MENU, Menu
 from tiffin.operators import audits, metrics
 from tiffin.operators.encode import encode_orders as encode_order_rows
 from tiffin.operators.prices import at_sale_price, price_calendar
+from tiffin.operators.quantiles import amount_quantiles, day_of, hourly_amounts
 from tiffin.operators.quality import VALID_ORDER_ID, expect_or_drop, rule_counts
+from tiffin.operators.sittings import table_sittings as sittings_of
 from tiffin.operators.widen import wide_orders, widen_orders
 from tiffin.schemas import wide_schema
 from tiffin.sources.tables import (
@@ -40,6 +42,8 @@ __all__ = [
     "revenue_by_table",
     "items_bought_together",
     "wide_orders_at_sale_price",
+    "table_sittings",
+    "order_amount_quantiles",
 ]
 
 # The menu after the price change that reprice_wide_orders applies.
@@ -160,3 +164,17 @@ def wide_orders_at_sale_price(spark: SparkSession, tables_dir: str) -> DataFrame
     orders = expect_or_drop(read_table(spark, tables_dir, ORDER_HISTORY), [VALID_ORDER_ID])
     wide = widen_orders(orders.withColumn("placed_at", F.col("timestamp")), DEFAULT_MENU, keep=["placed_at"])
     return at_sale_price(wide, calendar, "placed_at", DEFAULT_MENU)
+
+
+def table_sittings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders of each dining table grouped into sittings, parted by more than half
+    an hour without an order: how long guests stay and what they spend."""
+    return sittings_of(read_table(spark, tables_dir, ORDER_HISTORY))
+
+
+def order_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 95th percentile order amount per UTC day, from stored hourly summaries."""
+    path = new_run_dir(spark, "hourly_amounts")
+    hourly_amounts(read_table(spark, tables_dir, ORDER_HISTORY)).write.parquet(path)
+    days = amount_quantiles(spark.read.parquet(path), day_of(F.col("hour")), {"median": 0.5, "p95": 0.95})
+    return days.withColumnRenamed("period", "day")

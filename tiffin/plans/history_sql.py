@@ -138,6 +138,16 @@ HOURLY_SALES_SQL = f"""SELECT
   CAST(count(*) AS BIGINT) AS orders, CAST(sum(amount) AS BIGINT) AS revenue
 FROM order_history WHERE order_id IS NOT NULL GROUP BY 1"""
 
+TABLE_SITTINGS_SQL = """WITH taken AS (
+  SELECT *, timestamp - lag(timestamp) OVER (PARTITION BY table_id ORDER BY timestamp) > 1800 AS apart
+  FROM order_history WHERE order_id IS NOT NULL AND table_id IS NOT NULL AND timestamp IS NOT NULL
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE apart) OVER (PARTITION BY table_id ORDER BY timestamp) AS sitting FROM taken
+)
+SELECT table_id, min(timestamp) AS started, max(timestamp) AS ended, count(*) AS orders,
+  max(customer_per_order) AS guests, CAST(sum(amount) AS BIGINT) AS revenue
+FROM numbered GROUP BY table_id, sitting"""
+
 REVENUE_BY_TABLE_SQL = f"""WITH {wide_ctes()}
 SELECT table_id, CAST(count(*) AS BIGINT) AS orders, CAST(sum(amount) AS BIGINT) AS revenue,
   CAST(sum(customer_per_order) AS BIGINT) AS guests
