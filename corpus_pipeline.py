@@ -25,7 +25,7 @@ TOXIC = 0.3
 def _keyed(docs: DataFrame) -> DataFrame:
     """Each row of ``docs``, whatever its columns, as ``row`` with a ``row_key`` that
     no two rows share, ids or not. It is stored, since numbers given again could differ."""
-    return stored(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*docs.columns).alias("row")))
+    return stored(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*docs.columns).alias("row")), compression="zstd")
 
 
 def _by_key(keyed: DataFrame, *columns: str) -> DataFrame:
@@ -99,5 +99,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to ``documents`` of ``folder``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, folder))
+        docs = stored(stage(spark, docs, folder), compression="zstd")
     return docs
