@@ -5,15 +5,18 @@ All texts are made up for these tests.
 
 import collections
 import math
+import os
 import random
 import re
 from fractions import Fraction
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tiffin.llm import language, mixing, near_copies, nearest, passages, personal_data, phrases, quality, shards, toxicity
+from tiffin.llm import language, mixing, near_copies, nearest, passages, personal_data, phrases, quality, shards, store, toxicity
 
 WORDS = [a + b + c for a in "bdfglm" for b in "aeiou" for c in ("n", "r", "st", "l")]
 
@@ -163,6 +166,32 @@ def test_phrases_match_brute_force(spark, docs):
         assert (row.n_words, row.n_hit, row.item_ids) == (len(words), len(hit), sorted(names))
 
 
+def test_phrases_are_found_without_storing_more_than_counts(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(phrases, "stored", lambda df, **options: tables.append(store.stored(df, **options)) or tables[-1])
+    docs = spark.createDataFrame([(k, prose(2000, k)) for k in range(40)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", " ".join(prose(2000, 3).split()[50:70]))], "item_id string, text string")
+    assert [(r.doc_id, r.n_hit) for r in phrases.contamination(docs, items).where("n_hit > 0").collect()] == [(3, 20)]
+    size = sum(os.path.getsize(f.removeprefix("file:")) for table in tables for f in table.inputFiles())
+    assert size < 0.2 * sum(len(r.text) for r in docs.collect())
+
+
+def test_phrases_of_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "BLOCK_WORDS", 20)
+    docs = spark.createDataFrame([(k % 9, prose(60, k)) for k in range(10)], "doc_id long, text string")
+    items = spark.createDataFrame([(k, " ".join(prose(60, k).split()[:15])) for k in range(8)], "item_id long, text string")
+    found = sorted((r.doc_id, r.n_words, r.n_hit, r.item_ids) for r in phrases.contamination(docs, items).collect())
+    assert found == sorted((k % 9, 60, 15 if k % 9 < 8 else 0, [str(k % 9)] if k % 9 < 8 else []) for k in range(10))
+
+
+def test_stored_index_is_read_in_small_parts(spark):
+    words = F.transform(F.sequence(F.lit(0), F.lit(299_999)), lambda k: F.substring(F.md5((k * 16 + F.col("id")).cast("string")), 1, 6))
+    docs = spark.range(0, 16, 1, 1).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    parts = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in phrases.index_words(docs).inputFiles()]
+    assert sum(p.num_rows for p in parts) == 16
+    assert max(p.row_group(k).num_rows for p in parts for k in range(p.num_row_groups)) <= 5
+
+
 def test_stages_reject_rows_without_id_too(spark, scratch):
     copied, leaked, own = prose(80, 1), prose(80, 2), prose(80, 3)
     spark.createDataFrame([("a", " ".join(leaked.split()[20:40]))], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")

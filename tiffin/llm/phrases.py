@@ -1,20 +1,25 @@
 """Phrases of a test set found in a corpus, by a positional inverted index.
 
-The index is a stored table. Each row indexes a slice of whole documents: its
-terms (64-bit hashes of words) with their postings, the positions where each
-one stands. A phrase is found by taking the postings of the term that is
-rarest in the slice, moving each back by the term's offset in the phrase, and
-intersecting with the other terms' postings from the next rarest on. With a
-``slop``, a term may stand that many words from its place.
-
-Test phrases come in blocks of bounded size, each sent to all rows of the
-index, so neither the corpus nor the test set is shuffled.
+Each entry of the index covers a slice of whole documents: its terms (64-bit
+hashes of words) with their postings, the positions where each one stands. A
+phrase is found by taking the postings of the term that is rarest in the slice,
+moving each back by the term's offset in the phrase, and intersecting with the
+other terms' postings from the next rarest on. With a ``slop``, a term may stand
+that many words from its place.
+
+Test phrases come in blocks of bounded size, each sent to all slices, so neither
+the corpus nor the test set is shuffled. A slice's entry is larger than its
+texts. :func:`contamination` therefore searches each one in the task that builds
+it, and holds one at a time. :func:`index_words` stores the entries for a corpus
+that is searched again and again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +35,38 @@ GAP = 1024
 BLOCK_WORDS = 500_000
 """Words of test texts that one pass over the index looks for, about."""
 
+STEP = 1 << 14
+"""Phrases that are looked up in a slice at once."""
+
+RANGES = "doc_id long, item_id string, first int, last int"
 INDEX = "doc_ids array<long>, n_words array<int>, terms array<long>, counts array<int>, postings array<int>"
 
 
+ROW_GROUP_BYTES = 8 << 20
+"""Bytes of a stored index that are read at once, about."""
+
+
+class Entry(NamedTuple):
+    """The index of one slice: its documents with their number of words, and its
+    terms, ascending, with the number of their postings and all postings."""
+
+    doc_ids: pa.Array
+    n_words: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+    postings: np.ndarray
+
+
+def indexed(part: pa.RecordBatch) -> Entry:
+    """The index of the documents in ``part``."""
+    found = text.words(part.column("text"), text.ALPHANUMERIC, text.LOWERED)
+    place = np.arange(len(found.doc)) + found.doc * GAP
+    order = np.argsort(found.hash, kind="stable")
+    terms = found.hash[order]
+    first = np.flatnonzero(np.r_[True, terms[1:] != terms[:-1]][: len(terms)])
+    return Entry(part.column("doc_id"), np.bincount(found.doc, minlength=part.num_rows), terms[first], np.diff(np.r_[first, len(terms)]), place[order].astype(np.int32))
+
+
 def index_words(docs: DataFrame) -> DataFrame:
     """Store the index of ``docs`` (``doc_id`` and ``text``).
 
@@ -42,21 +76,13 @@ def index_words(docs: DataFrame) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text.slices(batches, "text"):
-            found = text.words(part.column("text"), text.ALPHANUMERIC, text.LOWERED)
-            place = np.arange(len(found.doc)) + found.doc * GAP
-            order = np.argsort(found.hash, kind="stable")
-            terms = found.hash[order]
-            first = np.flatnonzero(np.r_[True, terms[1:] != terms[:-1]][: len(terms)])
-            row = [
-                part.column("doc_id"),
-                pa.array(np.bincount(found.doc, minlength=part.num_rows), pa.int32()),
-                pa.array(terms[first].view(np.int64)),
-                pa.array(np.diff(np.r_[first, len(terms)]), pa.int32()),
-                pa.array(place[order], pa.int32()),
-            ]
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(x)], x) for x in row], ["doc_ids", "n_words", "terms", "counts", "postings"])
-
-    return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(build, INDEX))
+            entry = indexed(part)
+            row = [entry.doc_ids, pa.array(entry.n_words, pa.int32()), pa.array(entry.terms.view(np.int64)), pa.array(entry.counts, pa.int32()), pa.array(entry.postings)]
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(x)], x) for x in row], list(Entry._fields))
+
+    # Rows are large. Unless told to look at each one, Parquet gathers a hundred before it ends a row group.
+    small = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 1}
+    return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(build, INDEX), **small)
 
 
 @dataclass(frozen=True)
@@ -92,16 +118,20 @@ def match(terms: np.ndarray, counts: np.ndarray, postings: np.ndarray, phrases:
     if not len(terms) or not len(phrases.length):
         return none
     width = phrases.terms.shape[1]
-    rank = np.minimum(np.searchsorted(terms, phrases.terms), len(terms) - 1)
-    inside = np.arange(width) < phrases.length[:, None]
-    size = np.where(inside, np.where(terms[rank] == phrases.terms, counts[rank], 0), np.iinfo(np.int32).max)
-    alive = np.flatnonzero((size > 0).all(1))
+    complete = []
+    for first in range(0, len(phrases.length), STEP):
+        part = phrases.terms[first : first + STEP]
+        there = terms[np.minimum(np.searchsorted(terms, part), len(terms) - 1)] == part
+        complete.append((there | (np.arange(width) >= phrases.length[first : first + STEP, None])).all(1))
+    alive = np.flatnonzero(np.concatenate(complete))
     if not len(alive):
         return none
-    order = np.argsort(size[alive], axis=1, kind="stable")
+    rank = np.minimum(np.searchsorted(terms, phrases.terms[alive]), len(terms) - 1)
+    size = np.where(np.arange(width) < phrases.length[alive, None], counts[rank], np.iinfo(np.int32).max)
+    order = np.argsort(size, axis=1, kind="stable")
     begin = np.cumsum(counts, dtype=np.int64) - counts
     keys = np.repeat(np.arange(len(terms)), counts) << 32 | postings
-    rarest = rank[alive, order[:, 0]]
+    rarest = rank[np.arange(len(alive)), order[:, 0]]
     n = counts[rarest]
     phrase = np.repeat(np.arange(len(alive)), n)
     each = np.arange(len(phrase)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(begin[rarest], n)
@@ -109,7 +139,7 @@ def match(terms: np.ndarray, counts: np.ndarray, postings: np.ndarray, phrases:
     for k in range(1, width):
         column = order[phrase, k]
         wanted = start + column
-        key = rank[alive[phrase], column] << 32
+        key = rank[phrase, column] << 32
         low = np.searchsorted(keys, key | np.maximum(wanted - slop, 0), "left")
         high = np.searchsorted(keys, key | np.maximum(wanted + slop, 0), "right") if slop else low + (keys[np.minimum(low, len(keys) - 1)] == key | np.maximum(wanted, 0))
         keep = (high > low) & (wanted >= -slop) | (k >= phrases.length[alive[phrase]])
@@ -117,8 +147,41 @@ def match(terms: np.ndarray, counts: np.ndarray, postings: np.ndarray, phrases:
     return alive[phrase], start
 
 
+def ranges(entry: Entry, phrases: Phrases, slop: int) -> pa.RecordBatch:
+    """Where ``phrases`` occur in one slice: ``doc_id``, ``item_id``, ``first``
+    and ``last``."""
+    which, start = match(entry.terms, entry.counts, entry.postings, phrases, slop)
+    begins = np.cumsum(entry.n_words, dtype=np.int64) - entry.n_words + np.arange(len(entry.n_words)) * GAP
+    doc = np.maximum(np.searchsorted(begins, start, "right") - 1, 0)
+    first = np.maximum(start - begins[doc], 0)
+    last = np.minimum(first + phrases.length[which], entry.n_words[doc])
+    item = phrases.item[which]
+    order = np.lexsort((first, item, doc))
+    doc, item, first, last = (x[order] for x in (doc, item, first, last))
+    fresh = np.r_[True, (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (first[1:] > last[:-1])][: len(doc)]
+    head = np.flatnonzero(fresh)
+    tail = np.r_[head[1:], len(doc)][: len(head)] - 1
+    return pa.RecordBatch.from_arrays(
+        [entry.doc_ids.take(pa.array(doc[head])), pa.array([phrases.items[i] for i in item[head]], pa.string()), pa.array(first[head], pa.int32()), pa.array(last[tail], pa.int32())],
+        ["doc_id", "item_id", "first", "last"],
+    )
+
+
+def _blocks(items: DataFrame, width: int, slop: int, block_words: int) -> Iterator[Phrases]:
+    """The windows of all items, in blocks of about ``block_words`` words."""
+    if width + slop >= GAP:
+        raise ValueError(f"width and slop must add up to less than {GAP}")
+    items = items.select("item_id", "text")
+    n_blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // (6 * block_words)
+    for k in range(n_blocks):
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == k).toArrow()
+        texts = block["text"].combine_chunks()
+        yield Phrases.windows(block["item_id"].to_pylist(), texts if isinstance(texts, pa.Array) else pa.array([], pa.string()), width)
+
+
 def find_phrases(index: DataFrame, items: DataFrame, width: int = 10, slop: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Where windows of ``width`` words of the items' texts occur.
+    """Where windows of ``width`` words of the items' texts occur in a stored
+    ``index``.
 
     ``items`` has ``item_id`` and ``text``. Returns ``doc_id``, ``item_id``
     (as text), and the word range ``first`` to ``last`` (exclusive) in the
@@ -128,43 +191,34 @@ def find_phrases(index: DataFrame, items: DataFrame, width: int = 10, slop: int
     window's place. Items without words match nothing; equal windows of
     several items count for each of them.
     """
-    if width + slop >= GAP:
-        raise ValueError(f"width and slop must add up to less than {GAP}")
-    items = items.select("item_id", "text")
-    n_blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // (6 * block_words)
-    found = [_find(index, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == k).toArrow(), width, slop) for k in range(n_blocks)]
-    result = found[0]
-    for more in found[1:]:
-        result = result.union(more)
-    return result
-
-
-def _find(index: DataFrame, items: pa.Table, width: int, slop: int) -> DataFrame:
-    texts = items["text"].combine_chunks()
-    phrases = Phrases.windows(items["item_id"].to_pylist(), texts if isinstance(texts, pa.Array) else pa.array([], pa.string()), width)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                doc_ids, n_words, terms, counts, postings = (batch.column(c)[k].values.to_numpy(zero_copy_only=False) for c in range(5))
-                which, start = match(terms.view(np.uint64), counts, postings, phrases, slop)
-                first_word = np.cumsum(n_words, dtype=np.int64) - n_words
-                begins = first_word + np.arange(len(n_words)) * GAP
-                doc = np.searchsorted(begins, start, "right") - 1
-                first = np.maximum(start - begins[np.maximum(doc, 0)], 0)
-                last = np.minimum(first + phrases.length[which], n_words[np.maximum(doc, 0)])
-                item = phrases.item[which]
-                order = np.lexsort((first, item, doc))
-                doc, item, first, last = (x[order] for x in (np.maximum(doc, 0), item, first, last))
-                fresh = np.r_[True, (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (first[1:] > last[:-1])][: len(doc)]
-                head = np.flatnonzero(fresh)
-                tail = np.r_[head[1:], len(doc)][: len(head)] - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(batch.column(0)[k].values.take(pa.array(doc[head]))), pa.array([phrases.items[i] for i in item[head]], pa.string()), pa.array(first[head], pa.int32()), pa.array(last[tail], pa.int32())],
-                    ["doc_id", "item_id", "first", "last"],
-                )
-
-    return index.mapInArrow(search, "doc_id long, item_id string, first int, last int")
+
+    def search(phrases: Phrases) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for k in range(batch.num_rows):
+                    doc_ids, *others = (batch.column(name)[k].values for name in Entry._fields)
+                    n_words, terms, counts, postings = (x.to_numpy(zero_copy_only=False) for x in others)
+                    yield ranges(Entry(doc_ids, n_words, terms.view(np.uint64), counts, postings), phrases, slop)
+
+        return index.mapInArrow(run, RANGES)
+
+    return reduce(DataFrame.union, map(search, _blocks(items, width, slop, block_words)))
+
+
+def _counted(docs: DataFrame, phrases: Phrases, slop: int, sizes: bool) -> DataFrame:
+    """The ranges of ``phrases`` in ``docs``, and with ``sizes`` also a row per
+    document that has only ``doc_id`` and ``n_words``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text.slices(batches, "text"):
+            entry = indexed(part)
+            found = ranges(entry, phrases, slop)
+            yield found.append_column("n_words", pa.nulls(found.num_rows, pa.int64()))
+            if sizes:
+                none = [pa.nulls(part.num_rows, t) for t in (pa.string(), pa.int32(), pa.int32())]
+                yield pa.RecordBatch.from_arrays([entry.doc_ids, *none, pa.array(entry.n_words, pa.int64())], [*found.schema.names, "n_words"])
+
+    return docs.mapInArrow(run, f"{RANGES}, n_words long")
 
 
 def contamination(docs: DataFrame, items: DataFrame, width: int = 10, slop: int = 0) -> DataFrame:
@@ -175,11 +229,13 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10, slop: int
     windows, as text in ascending order. Null, empty and wordless texts have 0
     words and no hits. Rows that share a ``doc_id`` share their hits; hits of
     items without an id count as words only. Other columns are left out.
+    Texts are read once for each ``BLOCK_WORDS`` words of the test set.
     """
-    index = index_words(docs)
-    ranges = find_phrases(index, items, width, slop).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("first", "last"))).alias("ranges"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    )
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    passes = (_counted(docs, phrases, slop, sizes=k == 0) for k, phrases in enumerate(_blocks(items, width, slop, BLOCK_WORDS)))
+    found = stored(reduce(DataFrame.union, passes))
+    sizes = found.where("n_words is not null").select("doc_id", "n_words")
+    hit = found.where("n_words is null").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("ranges"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     covered = F.aggregate(
         "ranges",
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("upto")),
@@ -188,8 +244,7 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10, slop: int
         ),
         lambda done: done.n,
     )
-    hits = ranges.select(F.col("doc_id").alias("hit_id"), covered.alias("n_hit"), "item_ids")
-    sizes = index.select(F.explode(F.arrays_zip("doc_ids", "n_words")).alias("d")).select(F.col("d.doc_ids").alias("doc_id"), F.col("d.n_words").cast("long").alias("n_words"))
+    hits = hit.select(F.col("doc_id").alias("hit_id"), covered.alias("n_hit"), "item_ids")
     return sizes.join(hits, sizes.doc_id.eqNullSafe(hits.hit_id), "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")
     )
