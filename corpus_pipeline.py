@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.llm.bitmaps import picked
 from tiffin.llm.mixing import mix
 from tiffin.llm.near_copies import near_copies
 from tiffin.llm.phrases import contamination
@@ -33,9 +34,11 @@ def _by_key(keyed: DataFrame, *columns: str) -> DataFrame:
     return keyed.select(F.col("row_key").alias("doc_id"), *(F.col("row")[c].alias(c) for c in ("text", *columns)))
 
 
-def _rows(keyed: DataFrame, docs: DataFrame) -> DataFrame:
-    """The rows of ``keyed`` with the columns of ``docs`` again."""
-    return keyed.select(*(F.col("row")[c].alias(c) for c in docs.columns))
+def _rows(keyed: DataFrame, taken: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose ``row_key`` is in ``taken``, once for each
+    ``copy``, with the columns of ``docs`` again. Texts are not shuffled."""
+    rows = picked(keyed, F.col("row_key"), taken.select(F.col("row_key").alias("number"), "copy"))
+    return rows.select(*(F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,13 +57,13 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """
     keyed = _keyed(docs)
     groups = near_copies(_by_key(keyed), size=5, similarity="0.8").select(F.col("doc_id").alias("row_key"), "component_id", "n_shingles")
-    # Only keys are compared and grouped; their stored size tells Spark whether texts need a shuffle to meet them.
+    # Only keys are compared and grouped.
     rows = keyed.select("row_key", F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("text")).join(groups, "row_key")
     blank = F.col("n_shingles") == 0
     group = [F.when(~blank, F.col("component_id")), F.when(blank, F.col("doc_id")), F.when(blank, F.col("text"))]
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    kept = stored(rows.groupBy(*(g.alias(f"group_{k}") for k, g in enumerate(group))).agg(F.min_by("row_key", order).alias("row_key")).select("row_key"))
-    return _rows(keyed.join(kept, "row_key", "left_semi"), docs)
+    kept = rows.groupBy(*(g.alias(f"group_{k}") for k, g in enumerate(group))).agg(F.min_by("row_key", order).alias("row_key"))
+    return _rows(keyed, kept.select("row_key", F.lit(1).alias("copy")), docs)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -68,17 +71,15 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     without words stay."""
     keyed = _keyed(docs)
     found = contamination(_by_key(keyed), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    leaked = stored(found.where("n_hit > 0").select(F.col("doc_id").alias("row_key")))
-    return _rows(keyed.join(leaked, "row_key", "left_anti"), docs)
+    return _rows(keyed, found.where("n_hit = 0").select(F.col("doc_id").alias("row_key"), F.lit(1).alias("copy")), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix of sources takes it. Null is a source like
     any other; documents without words are not taken."""
     keyed = _keyed(docs)
-    copies = stored(mix(_by_key(keyed, "source")).where("copies > 0").select(F.col("doc_id").alias("row_key"), "copies"))
-    taken = keyed.join(copies, "row_key").withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-    return _rows(taken, docs)
+    mixed = mix(_by_key(keyed, "source")).where("copies > 0")
+    return _rows(keyed, mixed.select(F.col("doc_id").alias("row_key"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy")), docs)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

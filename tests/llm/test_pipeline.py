@@ -1,10 +1,13 @@
 """Pipeline stages on small tables with odd rows."""
 
+import collections
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tiffin.llm import bitmaps
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row_key string, row string, copies int"
 
@@ -39,6 +42,16 @@ def test_texts_are_not_shuffled_to_find_copies(spark, docs, tables):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_one_copy, corpus_pipeline.drop_leaked, corpus_pipeline.mix_sources])
+def test_texts_stay_where_they_are_when_keys_are_many(spark, docs, tables, stage):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "hashpartitioning" not in stage(spark, docs, tables)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_clean_documents_pass(spark, docs, tables):
     leak = spark.read.parquet(f"{tables}/benchmark.parquet").selectExpr("max_by(text, length(text)) as text").first().text
     leaked = spark.createDataFrame([(None, f"see {leak}", "en", "src1", 1, "leak", "x", 9)], SCHEMA)
@@ -54,6 +67,15 @@ def test_each_row_is_taken_for_itself(spark, tables):
     assert abs(words[0] - 3600 * 5 / 7) <= 60 and abs(words[1] - 3600 * 2 / 7) <= 60
 
 
+def test_rows_are_picked_as_often_as_wanted(spark):
+    rows = spark.range(0, 200_000, 1, 5).withColumn("row_key", F.monotonically_increasing_id())
+    wanted = {0: 1, 7: 2, 8: 1, 32767: 1, 32768: 3, 32769: 1, 199_999: 2}
+    keys = rows.where(F.col("id").isin(*wanted)).collect()
+    copies = [(r.row_key, c) for r in keys for c in range(wanted[r.id])]
+    found = bitmaps.picked(rows, F.col("row_key"), spark.createDataFrame(copies, "number long, copy int"))
+    assert found.columns == rows.columns and collections.Counter(r.id for r in found.collect()) == wanted
+
+
 def test_empty_table(spark, docs, tables):
     empty = docs.where("false")
     for name, stage in corpus_pipeline.STAGES[1:]:

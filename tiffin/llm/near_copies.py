@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm import text
+from tiffin.llm import bitmaps, text
 from tiffin.llm.graph import components
 from tiffin.llm.store import stored
 
@@ -106,6 +106,9 @@ BLOCK_SHINGLES = 1 << 21
 DOCUMENT_SHINGLES = 256
 """What each document counts in a block besides its n-grams."""
 
+SPREAD = 16
+"""Bits for each document that is looked for among all texts."""
+
 
 def set_parts(own: np.ndarray, similarity: Fraction) -> Iterator[tuple[np.ndarray, int]]:
     """For each size class of a set, its hashed parts and how many of them it
@@ -349,8 +352,12 @@ def _links(members: DataFrame, docs: DataFrame, outlines: DataFrame, size: int,
         return pa.table({"a": pa.array([ids[first[x]] for x, _ in links], pa.int64()), "b": pa.array([ids[first[y]] for _, y in links], pa.int64())})
 
     possible = members.join(outlines, "doc_id").select("region", "doc_id", "n", "outline").groupBy("region").applyInArrow(prune, "region long, doc_id long")
-    regions = possible.groupBy("doc_id").agg(F.collect_set("region").alias("regions"))
-    placed = _region_sets(docs.join(regions, "doc_id").select("doc_id", "text", "regions"), size)
+    regions = stored(possible.groupBy("doc_id").agg(F.collect_set("region").alias("regions")))
+    # Few texts have a region left. The others, but for one in SPREAD, are left out before the join can move them.
+    spread = min(SPREAD * (regions.count() + 1), bitmaps.MOST * bitmaps.BITS)
+    number = F.pmod(F.xxhash64("doc_id"), F.lit(spread))
+    texts = bitmaps.picked(docs, number, regions.select(number.alias("number"), F.lit(1).alias("copy")))
+    placed = _region_sets(texts.join(regions, "doc_id").select("doc_id", "text", "regions"), size)
     return placed.groupBy("region").applyInArrow(join, "a long, b long")
 
 
