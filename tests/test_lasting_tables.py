@@ -62,6 +62,10 @@ def test_later_runs_feed_rebuilt_tables(spark, odd, scratch):
 def test_tables_have_names_before_their_first_rows(spark, scratch):
     topic, root, database = os.path.join(scratch, "topic"), os.path.join(scratch, "tables"), "lasting_names_test"
     append_records(spark.createDataFrame([], "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"), topic)
+    # Live metrics leave views in the session, which every database lists.
+    for view in spark.catalog.listTables():
+        if view.isTemporary:
+            spark.catalog.dropTempView(view.name)
     run = lasting.keep_up_to_date(spark, read_record_stream(spark, topic), root, database=database, every="1 second")
     try:
         assert {t.name for t in spark.catalog.listTables(database)} == set(lasting.SQL_NAMES.values())
