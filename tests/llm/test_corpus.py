@@ -80,6 +80,29 @@ def test_outlines_keep_every_similar_pair():
         assert not kept[2] or n < 40
 
 
+def test_a_short_set_does_not_make_long_ones_alike():
+    numbers = np.random.default_rng(2)
+    sets = [numbers.integers(0, 1 << 63, n, np.uint64) for n in (9000, 10, 9100)]
+    sets += [np.r_[sets[0][:8900], sets[2][:100]]]
+    at = np.r_[0, np.cumsum([len(s) for s in sets])]
+    kept = near_copies.with_partner(np.diff(at), near_copies.outlined(np.concatenate(sets), at), Fraction("0.8"))
+    assert not kept[1] and not kept[2] and kept[0] == kept[3] > 0
+
+
+def test_similar_sets_share_one_of_few_first_shingles():
+    numbers = np.random.default_rng(3)
+    for n in (1, 4, 5, 9, 100, 1001):
+        base, other = np.unique(numbers.integers(0, 1 << 63, n, np.uint64)), numbers.integers(0, 1 << 63, n, np.uint64)
+        frequent = np.sort(base[: n // 2])
+        changed = n // 9
+        sets = [base, np.sort(np.r_[base[changed:], other[:changed]]), base[n // 5 :]]
+        at = np.r_[0, np.cumsum([len(s) for s in sets])]
+        found, doc = near_copies.first_shingles(np.concatenate(sets), at, Fraction("0.8"), frequent, np.arange(1, len(frequent) + 1))
+        first = [set(found[doc == i].tolist()) for i in range(3)]
+        assert [len(f) for f in first] == [len(s) // 5 + 1 for s in sets]
+        assert first[0] & first[1] and first[0] & first[2]
+
+
 @pytest.mark.parametrize(("size", "similarity"), [(3, "0.9"), (5, "0.8"), (2, "1")])
 def test_near_copies_match_brute_force(docs, size, similarity):
     sets = {}

@@ -6,14 +6,15 @@ runs in four steps:
 
 1. Documents with equal sets become one. The others are placed in regions.
    Ordinary texts are all at distance 1 from any pivot, where the inequality
-   tells nothing, so regions come from parts of the sets: two sets that differ
-   in at most h n-grams agree in one of any h + 1 parts. The first document with
-   a part is its pivot, and every document with that part belongs to the
+   tells nothing, so regions come from the n-grams themselves: a set lacks few
+   of a similar set's n-grams, so in any order that holds for all sets, one of
+   each set's first n-grams is among the first of the other. One of the sets
+   with such an n-gram is its pivot, and every set with it belongs to the
    pivot's region, so documents on a border belong to several.
-   Parts of a passage that very many documents have would gather them all, so
-   each document leaves out as many of its most frequent parts as it can spare.
-2. A region too large for one task is split into blocks. Documents that share a
-   part by chance leave their block again: outlines a tenth the size of the sets
+   N-grams of a passage that very many documents have would gather them all, so
+   the most frequent n-grams come last in the order.
+2. A region too large for one task is split into blocks. Documents that share an
+   n-gram by chance leave their block again: outlines a tenth the size of the sets
    give a least distance, and only documents with a possible partner stay.
 3. In a block, all documents are compared with a central one. Those within reach
    are linked. Each one outside becomes a pivot in turn, against the documents
@@ -32,7 +33,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.llm import bitmaps, text
@@ -71,35 +72,15 @@ def _set_table(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, high long, low long")
 
 
-def parts_of(size: int, similarity: Fraction) -> list[tuple[int, int]]:
-    """Size classes of a set of ``size``, and in how many elements at most
-    similar sets of each class differ.
-
-    Class k covers the sizes from (1/similarity)**k to (1/similarity)**(k+2),
-    so similar sets, whose sizes differ by a factor of at most 1/similarity,
-    share a class.
-    """
-    step = math.log(1 / similarity) if similarity < 1 else math.inf
-    own = int(math.log(size) / step + 1e-9)
-    result = []
-    for k in {own - 1, own, int(math.log(size) / step - 1e-9) - 1}:
-        largest = math.floor(math.exp((k + 2) * step) * (1 + 1e-9)) if similarity < 1 else size
-        result.append((k, math.floor(2 * largest * (1 - similarity) / (1 + similarity))))
-    return result
-
-
-KEY_BYTES = 6
-"""Bytes of a part's hash that are compared within a bucket."""
-
-BUCKET_SHINGLES = 1 << 20
-"""N-grams whose parts meet in one bucket, about, so that it fits in memory."""
+BUCKET_SHINGLES = 1 << 22
+"""N-grams of the documents whose first n-grams meet in one bucket, about, so that it fits in memory."""
 
 SAMPLED = 16
-"""One in so many documents is read to find frequent parts."""
+"""One in so many documents is read to find frequent n-grams."""
 FREQUENT = 4
-"""Sampled documents that have a frequent part, at least."""
+"""Sampled documents that have a frequent n-gram, at least."""
 MOST_FREQUENT = 1 << 18
-"""Frequent parts that are told apart; any choice of them gives the same links."""
+"""Frequent n-grams that are told apart; any choice of them gives the same links."""
 
 BLOCK_SHINGLES = 1 << 21
 """N-grams in one block of a region, about."""
@@ -110,173 +91,150 @@ SPREAD = 16
 """Bits for each document that is looked for among all texts."""
 
 
-def set_parts(own: np.ndarray, similarity: Fraction) -> Iterator[tuple[np.ndarray, int]]:
-    """For each size class of a set, its hashed parts and how many of them it
-    can spare.
+def first_shingles(sets: np.ndarray, at: np.ndarray, similarity: Fraction, frequent: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams by which each set finds all similar ones, and whose they are.
 
-    Similar sets differ in ``most`` parts at most. If both leave out all but
-    their first ``most + 1`` parts in an order that holds for all sets, they
-    still have one in common.
+    Of n elements, at most (1 - similarity) * n are missing in a similar set. If
+    every set keeps one more than that, the first in an order that holds for
+    all sets, then the first common element of two similar sets is kept by both.
+    Those among ``frequent`` (ascending, with their ``counts``) come last.
     """
-    mixed = text.mixed(own ^ np.uint64(99))
-    for k, most in parts_of(len(own), similarity):
-        n = most + most // 4 + 2
-        place = (own % np.uint64(n)).astype(np.int64)
-        sums = np.zeros(n, np.uint64)
-        np.add.at(sums, place, mixed)
-        # Empty parts say nothing. One that is filled must agree if more are filled than can differ.
-        filled = np.flatnonzero(np.bincount(place, minlength=n))
-        enough = len(filled) > most
-        used = filled if enough else np.arange(n)
-        # Where empty parts count, the other set may have left them out as empty, so none can be spared.
-        yield text.mixed(sums[used] + text.mixed(used.astype(np.uint64) + np.uint64((k + 2) << 32))), len(filled) - most - 1 if enough else 0
-
-
-def without_frequent(parts: np.ndarray, spare: int, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """``parts`` without the ``spare`` most frequent ones, as far as they are
-    among ``frequent`` (ascending, with their ``counts``)."""
-    if not spare or not len(frequent):
-        return parts
-    at = np.minimum(np.searchsorted(frequent, parts), len(frequent) - 1)
-    count = np.where(frequent[at] == parts, counts[at], 0)
-    order = np.lexsort((parts, count))
-    last = order[len(parts) - spare :]
-    return np.delete(parts, last[count[last] > 0])
-
-
-def _frequent_parts(docs: DataFrame, size: int, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Parts that very many documents have, ascending, and in how many sampled
+    n = np.diff(at)
+    doc = np.repeat(np.arange(len(n)), n)
+    order = np.arange(len(sets))
+    if len(frequent):
+        place = np.minimum(np.searchsorted(frequent, sets), len(frequent) - 1)
+        order = np.lexsort((np.where(frequent[place] == sets, counts[place], 0), doc))
+    missing = n * (similarity.denominator - similarity.numerator) // similarity.denominator
+    kept = np.arange(len(sets)) - at[:-1][doc] <= missing[doc]
+    return sets[order[kept]], doc[kept]
+
+
+def _frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams that very many documents have, ascending, and in how many sampled
     documents each is."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text.slices(batches, "text"):
-            sets, at = shingles(part.column("text"), size)
-            found = [hashed for i in np.flatnonzero(np.diff(at)) for hashed, _ in set_parts(sets[at[i] : at[i + 1]], similarity)]
-            if found:
-                hashed, counts = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(hashed.view(np.int64)), pa.array(counts)], ["part", "n"])
+            found, counts = np.unique(shingles(part.column("text"), size)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["shingle", "n"])
 
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
-    counts = sample.mapInArrow(run, "part long, n long").groupBy("part").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT)
-    rows = counts.orderBy(F.desc("n"), "part").limit(MOST_FREQUENT).toArrow()
-    parts, n = rows["part"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-    order = np.argsort(parts)
-    return parts[order], n[order]
-
-
-def _regions(docs: DataFrame, size: int, similarity: Fraction, buckets: int) -> DataFrame:
-    """Documents that share a part with the pivot ``region``: ``region``,
-    ``doc_id``.
-
-    Parts are hashed and dealt to buckets. Tasks send each bucket one packed
-    row for every slice of documents, since rows of single parts would take
-    more room than the texts. A task sends equal sets once. Those of several
-    tasks meet in the same buckets, where only the smallest ``doc_id`` stays.
+    counts = sample.mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT)
+    rows = counts.orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).toArrow()
+    found, n = rows["shingle"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+    order = np.argsort(found)
+    return found[order], n[order]
+
+
+def _regions(docs: DataFrame, size: int, similarity: Fraction, buckets: int, sets: DataFrame | None = None) -> DataFrame:
+    """Documents that share one of their first n-grams with the pivot of
+    ``region``: ``region``, ``doc_id``.
+
+    N-grams are hashed and dealt to buckets. Tasks send each bucket one packed
+    row for every slice of documents, since rows of single n-grams would take
+    more room than the texts. Digests stand for the sets, so equal ones are one
+    set wherever they meet. Its smallest ``doc_id`` is looked up in ``sets``,
+    the set table of ``docs``, which is made here if it isn't given.
     """
-    frequent, frequency = _frequent_parts(docs, size, similarity)
+    frequent, frequency = _frequent_shingles(docs, size)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+        seen = np.zeros(0, np.uint64)
         for part in text.slices(batches, "text"):
-            sets, at = shingles(part.column("text"), size)
-            high, _ = _digests(sets, at)
-            places, parts = [], []
-            for i in np.flatnonzero(np.diff(at)):
-                if int(high[i]) in seen:
-                    continue
-                seen.add(int(high[i]))
-                for hashed, spare in set_parts(sets[at[i] : at[i + 1]], similarity):
-                    parts.append(without_frequent(hashed, spare, frequent, frequency))
-                    places.append(np.full(len(parts[-1]), i))
-            if not parts:
-                continue
-            doc, hashed = np.concatenate(places), np.concatenate(parts)
-            bucket = (hashed >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            order = np.lexsort((doc, bucket))
-            doc, bucket, hashed = doc[order], bucket[order], hashed[order]
-            run = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (bucket[1:] != bucket[:-1])])
-            row = np.flatnonzero(np.r_[True, bucket[run][1:] != bucket[run][:-1]])
-            lists = pa.array(np.r_[row, len(run)], pa.int32())
-            keys = np.ascontiguousarray(hashed.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
-            ends = (np.r_[run[row], len(doc)] * KEY_BYTES).astype(np.int32)
+            found, at = shingles(part.column("text"), size)
+            digests, _ = _digests(found, at)
+            kept, doc = first_shingles(found, at, similarity, frequent, frequency)
+            fresh = np.zeros(len(digests), bool)
+            fresh[np.unique(digests, return_index=True)[1]] = True
+            fresh &= ~np.isin(digests, seen)
+            seen = np.r_[seen, digests[fresh]]
+            hashed, owner = text.mixed(kept[fresh[doc]]), digests[doc[fresh[doc]]]
+            order = np.argsort(hashed)
+            hashed, owner = hashed[order], owner[order]
+            bucket = ((hashed >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+            first = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][: len(bucket)])
+            lists = pa.array(np.r_[first, len(bucket)], pa.int32())
+            # Within a bucket, half of the hash tells n-grams apart. If it doesn't, documents meet for nothing.
+            keys = pa.array(hashed.astype(np.uint32).view(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(bucket[run[row]].astype(np.int32)),
-                    pa.ListArray.from_arrays(lists, part.column("doc_id").take(pa.array(doc[run]))),
-                    pa.ListArray.from_arrays(lists, pa.array(np.diff(np.r_[run, len(doc)]), pa.int32())),
-                    pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(keys)]),
-                    pa.ListArray.from_arrays(lists, pa.array(high.view(np.int64)[doc[run]])),
-                ],
-                ["bucket", "doc_ids", "counts", "parts", "sets"],
+                [pa.array(bucket[first]), pa.ListArray.from_arrays(lists, keys), pa.ListArray.from_arrays(lists, pa.array(owner.view(np.int64)))],
+                ["bucket", "shingles", "sets"],
             )
 
     def meet(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        docs_at, counts, sets = (np.concatenate([c.flatten().to_numpy() for c in table[name].chunks]) for name in ("doc_ids", "counts", "sets"))
-        ids = np.repeat(docs_at, counts)
-        keys = np.zeros((len(ids), 8), np.uint8)
-        keys[:, :KEY_BYTES] = np.frombuffer(b"".join(table["parts"].to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
-        keys = keys.view("<u8").ravel()
-        by_set = np.lexsort((docs_at, sets))
-        begins = np.flatnonzero(np.r_[True, np.diff(sets[by_set]) != 0])
-        smallest = np.empty_like(docs_at)
-        smallest[by_set] = np.repeat(docs_at[by_set][begins], np.diff(np.r_[begins, len(sets)]))
-        stays = np.repeat(docs_at == smallest, counts)
-        ids, keys = ids[stays], keys[stays]
-        order = np.lexsort((ids, keys))
-        ids, keys = ids[order], keys[order]
+        keys, owner = (np.concatenate([c.flatten().to_numpy() for c in table[name].chunks]) for name in ("shingles", "sets"))
+        order = np.lexsort((owner, keys))
+        keys, owner = keys[order], owner[order]
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        region = np.repeat(ids[first], np.diff(np.r_[first, len(ids)]))
-        shared = np.repeat(ids[np.r_[first[1:], len(ids)] - 1] != ids[first], np.diff(np.r_[first, len(ids)]))
-        pairs = np.unique(np.c_[region[shared], ids[shared]], axis=0)
-        return pa.table({"region": pairs[:, 0], "doc_id": pairs[:, 1]})
+        last = np.r_[first[1:], len(keys)] - 1
+        shared = np.repeat(owner[first] != owner[last], last - first + 1)
+        pairs = np.unique(np.c_[np.repeat(owner[first], last - first + 1)[shared], owner[shared]], axis=0)
+        return pa.table({"region": pairs[:, 0], "high": pairs[:, 1]})
 
-    packed = docs.mapInArrow(pack, "bucket int, doc_ids array<long>, counts array<int>, parts binary, sets array<long>")
-    return packed.groupBy("bucket").applyInArrow(meet, "region long, doc_id long")
+    packed = docs.mapInArrow(pack, "bucket int, shingles array<int>, sets array<long>")
+    members = packed.groupBy("bucket").applyInArrow(meet, "region long, high long").distinct()
+    sets = _set_table(docs, size) if sets is None else sets
+    return members.join(sets.where("n_shingles > 0").groupBy("high").agg(F.min("doc_id").alias("doc_id")), "high").select("region", "doc_id")
 
 
-def outlined(sets: np.ndarray, at: np.ndarray) -> list[bytes]:
+def outlined(sets: np.ndarray, at: np.ndarray, similarity: Fraction = Fraction("0.8")) -> list[bytes]:
     """How many elements of each set fall in each of 2**k cells, up to 255.
-    A set has between half as many cells as elements and as many."""
+
+    A set has at most as many cells as elements. The higher the ``similarity``,
+    the fewer cells tell chance partners apart.
+    """
+    share = 16 * float((1 - similarity) / (1 + similarity)) ** 2
     mixed = text.mixed(sets ^ np.uint64(7))
     result = []
     for i in range(len(at) - 1):
-        cells = 1 << max(4, int(at[i + 1] - at[i]).bit_length() - 1)
+        n = int(at[i + 1] - at[i])
+        cells = 1 << max(4, min(n.bit_length() - 1, int(n * share).bit_length()))
         counts = np.bincount((mixed[at[i] : at[i + 1]] & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
         result.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
     return result
 
 
 def with_partner(sizes: np.ndarray, outlines: list[bytes], similarity: Fraction) -> np.ndarray:
-    """Which sets may have a similar one among the others.
+    """Which sets may have a similar one among the others: 0 if none, else the
+    number of the group that possible partners make.
 
     One element more or less changes one cell by one at most, so sets differ in
-    at least as many elements as their outlines do. Longer outlines are folded
-    to the shortest, which keeps that true.
+    at least as many elements as their outlines do. Only sets of similar size
+    are compared. Longer outlines are folded to the shortest of them, which keeps
+    that true.
     """
-    cells = min(len(o) for o in outlines)
-    folded = np.stack([np.minimum(np.frombuffer(o, np.uint8).reshape(-1, cells).sum(0), 255) for o in outlines]).astype(np.int16)
+    order = np.argsort(sizes, kind="stable")
+    n, ordered = sizes[order], [outlines[i] for i in order]
+    first = np.searchsorted(n, n * float(similarity) * (1 - 1e-9))
+    last = np.searchsorted(n, n / float(similarity) * (1 + 1e-9), "right")
+    cells = np.array([len(ordered[i]) for i in first])
+    folded = {}
+    for c in np.unique(cells):
+        start, end = first[cells == c].min(), last[cells == c].max()
+        folded[c] = start, np.stack([np.minimum(np.frombuffer(o, np.uint8).reshape(-1, c).sum(0), 255) for o in ordered[start:end]]).astype(np.int16)
     most = float((1 - similarity) / (1 + similarity)) * (1 + 1e-9)
-    step = max(1, (1 << 22) // cells)
-    kept = np.zeros(len(sizes), bool)
-    for i in range(len(sizes)):
-        if kept[i]:
+    groups, free = np.zeros(len(n), np.int64), np.ones(len(n), bool)
+    for i in range(len(n)):
+        if not free[i]:
             continue
-        for first in range(0, len(sizes), step):
-            part = slice(first, first + step)
-            near = np.abs(folded[part] - folded[i]).sum(1) <= most * (sizes[part] + sizes[i])
-            if first <= i < first + step:
-                near[i - first] = False
-            kept[part] |= near
-            kept[i] |= near.any()
-    return kept
-
-
-def _outlines(docs: DataFrame, size: int) -> DataFrame:
+        free[i], found = False, [i]
+        for member in found:
+            start, rows = folded[cells[member]]
+            others = first[member] + np.flatnonzero(free[first[member] : last[member]])
+            near = others[np.abs(rows[others - start] - rows[member - start]).sum(1) <= most * (n[others] + n[member])]
+            free[near] = False
+            found.extend(near.tolist())
+        if len(found) > 1:
+            groups[order[found]] = i + 1
+    return groups
+
+
+def _outlines(docs: DataFrame, size: int, similarity: Fraction) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text.slices(batches, "text"):
             sets, at = shingles(part.column("text"), size)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(at)), pa.array(outlined(sets, at), pa.binary())], ["doc_id", "n", "outline"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(at)), pa.array(outlined(sets, at, similarity), pa.binary())], ["doc_id", "n", "outline"])
 
     return docs.mapInArrow(run, "doc_id long, n long, outline binary")
 
@@ -336,13 +294,26 @@ def linked(sets: list[np.ndarray], similarity: Fraction) -> list[tuple[int, int]
         pivot = int(left[0])
 
 
-def _links(members: DataFrame, docs: DataFrame, outlines: DataFrame, size: int, similarity: Fraction) -> DataFrame:
+def _of_similar_size(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """``members`` without those that are too long or short for all others of their ``region``."""
+    by_size = Window.partitionBy("region").orderBy("n_shingles")
+    n, least, whole = F.col("n_shingles"), F.lit(similarity.numerator), F.lit(similarity.denominator)
+    similar = (F.lag(n).over(by_size) * whole >= n * least) | (n * whole >= F.lead(n).over(by_size) * least)
+    sized = members.join(sets.select("doc_id", "n_shingles"), "doc_id")
+    return sized.withColumn("similar", similar).where("similar").select("region", "doc_id").distinct()
+
+
+def _links(members: DataFrame, docs: DataFrame, sets: DataFrame, size: int, similarity: Fraction) -> DataFrame:
     """Links that connect the similar documents of each ``region`` of
-    ``members``: ``a``, ``b``. Each region is one task's."""
+    ``members``: ``a``, ``b``. Each region is one task's. ``sets`` is the set
+    table of ``docs``."""
 
     def prune(table: pa.Table) -> pa.Table:
-        kept = with_partner(table["n"].to_numpy(), table["outline"].to_pylist(), similarity)
-        return table.select(["region", "doc_id"]).filter(pa.array(kept))
+        groups = with_partner(table["n"].to_numpy(), table["outline"].to_pylist(), similarity)
+        # Named by their documents, groups that several regions have are compared once.
+        names = np.zeros(len(groups) + 1, np.uint64)
+        np.add.at(names, groups, text.mixed(table["doc_id"].to_numpy().view(np.uint64) ^ np.uint64(5)))
+        return pa.table({"region": names[groups].view(np.int64), "doc_id": table["doc_id"]}).filter(pa.array(groups > 0))
 
     def join(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
@@ -351,7 +322,7 @@ def _links(members: DataFrame, docs: DataFrame, outlines: DataFrame, size: int,
         links = linked([lists[int(i)].values.to_numpy().view(np.uint64) for i in first], similarity)
         return pa.table({"a": pa.array([ids[first[x]] for x, _ in links], pa.int64()), "b": pa.array([ids[first[y]] for _, y in links], pa.int64())})
 
-    possible = members.join(outlines, "doc_id").select("region", "doc_id", "n", "outline").groupBy("region").applyInArrow(prune, "region long, doc_id long")
+    possible = _of_similar_size(members, sets, similarity).join(_outlines(docs, size, similarity), "doc_id").select("region", "doc_id", "n", "outline").groupBy("region").applyInArrow(prune, "region long, doc_id long")
     regions = stored(possible.groupBy("doc_id").agg(F.collect_set("region").alias("regions")))
     # Few texts have a region left. The others, but for one in SPREAD, are left out before the join can move them.
     spread = min(SPREAD * (regions.count() + 1), bitmaps.MOST * bitmaps.BITS)
@@ -407,15 +378,14 @@ def near_copies(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> Data
         buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / BUCKET_SHINGLES))
         known = docs.where("doc_id is not null")
         weights = sets.groupBy("doc_id").agg(F.sum(F.col("n_shingles") + DOCUMENT_SHINGLES).alias("weight"))
-        members = stored(_regions(known, size, least, buckets).distinct().join(weights, "doc_id"))
+        members = stored(_regions(known, size, least, buckets, sets).distinct().join(weights, "doc_id"))
         blocks = members.groupBy("region").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("blocks"))
         split = blocks.where("blocks > 1")
-        outlines = _outlines(known, size)
         whole = members.join(blocks, "region").select(F.when(F.col("blocks") > 1, F.xxhash64("region", _block("blocks"))).otherwise(F.col("region")).alias("region"), "doc_id")
-        same = same.union(_links(whole, known, outlines, size, least))
+        same = same.union(_links(whole, known, sets, size, least))
         if not split.isEmpty():
             same = stored(same)
             apart = _between_blocks(members.join(split, "region"), components(same))
-            same = same.union(_links(apart, known, outlines, size, least))
+            same = same.union(_links(apart, known, sets, size, least))
     groups = components(same)
     return sets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
